@@ -15,13 +15,14 @@ import html
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 COMMENT = r"(?s)<!--.*?(?:-->|$)"
 SCRIPT_OR_STYLE = r"(?is)<(script|style)\b[^>]*>.*?(?:</\1\s*>|$)"
 TAG = r"""(?s)<[A-Za-z/!?][^>"']*(?:(?:"[^"]*"|'[^']*')[^>"']*)*>"""
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def decode_entities(text: pd.Series) -> pd.Series:
     """HTML5 entity decoding, applied once, per Arrow batch."""
     return text.map(lambda s: html.unescape(s) if isinstance(s, str) and "&" in s else s)
@@ -36,4 +37,9 @@ def strip_markup(text: Column) -> Column:
 
 def visible_text(text: Column) -> Column:
     """Visible text of an HTML body; null stays null."""
+    from pyspark.sql import SparkSession
+    from clickwise.session import ship_package
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
     return decode_entities(strip_markup(text))

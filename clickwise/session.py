@@ -75,3 +75,30 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unique path below the shared folder (one per call)."""
     return work_path(spark, *parts, uuid.uuid4().hex)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``clickwise`` importable in Python workers (once per context).
+
+    Pandas UDFs run in executor Python processes; the package is zipped
+    into the shared folder and added with ``addPyFile``, as
+    ``spark-submit --py-files`` would do.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import zipfile
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    local_dir = tempfile.mkdtemp(prefix="clickwise-pkg-")
+    archive = os.path.join(local_dir, "clickwise.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
