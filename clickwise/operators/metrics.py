@@ -140,13 +140,18 @@ def classification_report(pairs: DataFrame, label: str = "label", probability: s
     s1, s0 = tp + fn, tn + fp
     total = s0 + s1
     w = lambda a, b: F.coalesce(F.try_divide(a * s0 + b * s1, total.cast("double")), F.lit(0.0))
+    def row(name, precision, recall, f1, support):
+        return F.struct(F.lit(name).alias("row"), precision.cast("double").alias("precision"),
+                        recall.cast("double").alias("recall"), f1.cast("double").alias("f1"),
+                        support.cast("bigint").alias("support"))
+
+    none = F.lit(None).cast("double")
     rows = F.array(
-        F.struct(F.lit("0").alias("row"), p0.alias("precision"), r0.alias("recall"), f0.alias("f1"), s0.alias("support")),
-        F.struct(F.lit("1"), p1, r1, f1, s1),
-        F.struct(F.lit("accuracy"), F.lit(None).cast("double"), F.lit(None).cast("double"),
-                 F.try_divide((tp + tn).cast("double"), total.cast("double")), total),
-        F.struct(F.lit("macro avg"), (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, total),
-        F.struct(F.lit("weighted avg"), w(p0, p1), w(r0, r1), w(f0, f1), total),
+        row("0", p0, r0, f0, s0),
+        row("1", p1, r1, f1, s1),
+        row("accuracy", none, none, F.try_divide((tp + tn).cast("double"), total.cast("double")), total),
+        row("macro avg", (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, total),
+        row("weighted avg", w(p0, p1), w(r0, r1), w(f0, f1), total),
     )
     return c.select(F.inline(rows)).select("row", "precision", "recall", "f1",
                                            F.col("support").cast("bigint").alias("support"))
