@@ -48,6 +48,10 @@ def _plan_blocks(queries: DataFrame, items: DataFrame, width: int, block_bytes:
 
 
 def _assign(queries: DataFrame, items: DataFrame, groups: int, blocks: int):
+    # Fresh names on both sides: the two inputs often share lineage.
+    queries = queries.select(*[F.col(c).alias(c if c in ("qkey", "part") else f"q_{c}")
+                               for c in queries.columns])
+    items = items.select(*[F.col(c).alias(c if c in ("cid", "part") else f"i_{c}") for c in items.columns])
     q = (queries.withColumn("_g", F.pmod(F.xxhash64("qkey"), F.lit(groups)).cast("int"))
          .withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
     i = (items.withColumn("_b", F.pmod(F.xxhash64("cid"), F.lit(blocks)).cast("int"))
@@ -75,10 +79,12 @@ def top_k_scores(queries: DataFrame, items: DataFrame, k: int | None, metric: st
         raise ValueError(f"unknown seen-item mode {seen!r}; use 'mask', 'drop' or 'keep'")
     ship_package(queries.sparkSession)
     key_type = queries.schema["qkey"].dataType
-    q_cols = ["qkey", "vector"]
+    parted = "part" in queries.columns and "part" in items.columns
+    q_cols = ["qkey", "vector"] + (["part"] if parted else [])
     q_cols += ["bias"] if "bias" in queries.columns else []
     q_cols += ["seen"] if seen != "keep" else []
     i_cols = ["cid", "vector"] + (["bias"] if "bias" in items.columns else [])
+    i_cols += ["part"] if parted else []
     queries, items = queries.select(*q_cols), items.select(*i_cols)
     width = items.agg(F.max(F.size("vector"))).first()[0] or 0
     groups, blocks = _plan_blocks(queries, items, width, block_bytes, query_rows)
@@ -92,23 +98,23 @@ def top_k_scores(queries: DataFrame, items: DataFrame, k: int | None, metric: st
             return empty
         ipdf = ipdf.sort_values("cid", kind="stable")
         cids = ipdf["cid"].to_numpy(dtype=np.int64)
-        qm = _matrix(qpdf["vector"], width)
-        im = _matrix(ipdf["vector"], width)
+        qm = _matrix(qpdf["q_vector"], width)
+        im = _matrix(ipdf["i_vector"], width)
         if metric == "cosine":
             qn = np.linalg.norm(qm, axis=1, keepdims=True)
             inn = np.linalg.norm(im, axis=1, keepdims=True)
             qm = np.divide(qm, qn, out=np.zeros_like(qm), where=qn > 0)
             im = np.divide(im, inn, out=np.zeros_like(im), where=inn > 0)
         scores = qm @ im.T
-        if "bias" in qpdf.columns:
-            scores = scores + qpdf["bias"].fillna(0.0).to_numpy()[:, None]
-        if "bias" in ipdf.columns:
-            scores = scores + ipdf["bias"].fillna(0.0).to_numpy()[None, :]
+        if "q_bias" in qpdf.columns:
+            scores = scores + qpdf["q_bias"].fillna(0.0).to_numpy()[:, None]
+        if "i_bias" in ipdf.columns:
+            scores = scores + ipdf["i_bias"].fillna(0.0).to_numpy()[None, :]
         if transform == "sigmoid":
             scores = 1.0 / (1.0 + np.exp(-scores))
         scores = np.round(scores, 9)
         if seen != "keep":
-            lists = [np.asarray(s if s is not None else [], dtype=np.int64) for s in qpdf["seen"].values]
+            lists = [np.asarray(s if s is not None else [], dtype=np.int64) for s in qpdf["q_seen"].values]
             lens = np.array([len(s) for s in lists])
             if lens.sum() > 0:
                 rows = np.repeat(np.arange(len(lists)), lens)
@@ -129,7 +135,10 @@ def top_k_scores(queries: DataFrame, items: DataFrame, k: int | None, metric: st
 
     schema = T.StructType([T.StructField("qkey", key_type), T.StructField("cid", T.LongType()),
                            T.StructField("score", T.DoubleType())])
-    scored = q.groupBy("_g", "_b").cogroup(i.groupBy("_g", "_b")).applyInPandas(score_block, schema)
+    keys = ["part", "_g", "_b"] if parted else ["_g", "_b"]
+    scored = q.groupBy(*keys).cogroup(i.groupBy(*keys)).applyInPandas(score_block, schema)
+    if parted:
+        scored = scored.dropDuplicates(["qkey", "cid"])
     ranking = Window.partitionBy("qkey").orderBy(F.desc("score"), F.asc("cid"))
     ranked = scored.withColumn("rank", F.row_number().over(ranking))
     if k is not None:
@@ -148,9 +157,7 @@ def hash_order_top_k(queries: DataFrame, items: DataFrame, k: int, seed,
     ship_package(queries.sparkSession)
     groups = max(1, math.ceil(queries.count() / query_rows))
     blocks = max(1, math.ceil(items.count() / block_rows))
-    q, i = _assign(queries.select("qkey").withColumn("vector", F.lit(None)),
-                   items.select("cid"), groups, blocks)
-    q = q.drop("vector")
+    q, i = _assign(queries.select("qkey"), items.select("cid"), groups, blocks)
     prefix = f"{seed}:"
 
     def pick(qpdf: pd.DataFrame, ipdf: pd.DataFrame) -> pd.DataFrame:
