@@ -1,0 +1,46 @@
+"""Jobs against independent DuckDB statements of what they return."""
+
+import pytest
+
+from compare import assert_same, data_dir, duck
+from clickwise.plans import jobs
+from clickwise.plans import reference_sql as R
+
+CASES = {
+    "clean_click_events": R.CLEAN_CLICK_EVENTS_SQL,
+    "event_params": R.EVENT_PARAMS_SQL,
+    "encode_ids": R.ENCODE_IDS_SQL,
+    "event_features": R.EVENT_FEATURES_SQL,
+    "daily_interactions": R.DAILY_INTERACTIONS_SQL,
+    "interaction_context": R.INTERACTION_CONTEXT_SQL,
+    "user_context_vectors": R.USER_CONTEXT_VECTORS_SQL,
+    "holdout_split": R.HOLDOUT_SPLIT_SQL,
+    "build_requests": R.BUILD_REQUESTS_SQL,
+    "warm_requests": R.WARM_REQUESTS_SQL,
+    "slice_requests": R.SLICE_REQUESTS_SQL,
+    "bucket_rare": R.BUCKET_RARE_SQL,
+    "engagement_histogram": R.ENGAGEMENT_HISTOGRAM_SQL,
+    "load_click_export": R.LOAD_CLICK_EXPORT_SQL,
+    "dedup_click_export": R.DEDUP_CLICK_EXPORT_SQL,
+    "catalog_with_ids": R.CATALOG_WITH_IDS_SQL,
+    "item_one_hot": R.ITEM_ONE_HOT_SQL,
+    "item_vectors": R.ITEM_VECTORS_SQL,
+    "seen_matrix": R.SEEN_MATRIX_SQL,
+    "onehot_recommend": R.ONEHOT_RECOMMEND_SQL,
+    "embedding_recommend": R.EMBEDDING_RECOMMEND_SQL,
+    "collect_recommendations": R.COLLECT_RECOMMENDATIONS_SQL,
+    "request_metrics": R.REQUEST_METRICS_SQL,
+    "evaluation_report": R.ONEHOT_REPORT_SQL,
+    "embedding_evaluation_run": R.EMBEDDING_REPORT_SQL,
+    "target_position": R.TARGET_POSITION_SQL,
+    "position_mass": R.POSITION_MASS_SQL,
+    "item_neighbours": R.ITEM_NEIGHBOURS_SQL,
+    "heavy_hitter_items": R.HEAVY_HITTER_ITEMS_SQL,
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_sql(spark, name, scale):
+    folder = data_dir(scale)
+    assert_same(getattr(jobs, name)(spark, folder), duck(folder), CASES[name])
