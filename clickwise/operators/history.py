@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.functions.ordering import with_global_position
@@ -11,21 +11,23 @@ from clickwise.functions.ordering import with_global_position
 def build_requests(test_rows: DataFrame) -> DataFrame:
     """One request per test interaction with ``prev_resp`` and ``future_resp``.
 
-    Within a browser, rows are ordered by (Date, cid). The browser's whole
-    ordered list is built once per window partition (an unbounded frame is
-    computed once, not per row) and sliced at each row's position:
-    earlier items go to ``prev_resp``; this and later items to ``future_resp``.
+    Within a browser, rows are ordered by (Date, cid). Each browser's
+    ordered item list is aggregated once (partial lists combine before the
+    shuffle) and joined back to its rows; each row slices the list at its
+    own position: earlier items go to ``prev_resp``, this and later items
+    to ``future_resp``. The join is on uid, so adaptive execution splits
+    the rows of a very active browser over several tasks instead of one
+    window partition holding them all.
     """
-    ordered = Window.partitionBy("uid").orderBy("Date", "cid")
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = test_rows.select(
-        "eid", "uid", "cid", "Date",
-        F.row_number().over(ordered).alias("_pos"),
-        F.collect_list("cid").over(whole).alias("_all"))
+    lists = test_rows.groupBy("uid").agg(
+        F.array_sort(F.collect_list(F.struct("Date", "cid"))).alias("_all"))
+    rows = test_rows.select("eid", "uid", "cid", "Date").join(lists, "uid")
+    pos = F.array_position("_all", F.struct("Date", "cid"))
+    items = F.transform("_all", lambda s: s["cid"])
     return rows.select(
         "eid", "uid", "cid", "Date",
-        F.slice("_all", F.lit(1), F.col("_pos") - 1).alias("prev_resp"),
-        F.slice("_all", F.col("_pos"), F.size("_all") - F.col("_pos") + 1).alias("future_resp"))
+        F.slice(items, F.lit(1), (pos - 1).cast("int")).alias("prev_resp"),
+        F.slice(items, pos.cast("int"), (F.size("_all") - pos + 1).cast("int")).alias("future_resp"))
 
 
 def warm_requests(requests: DataFrame) -> DataFrame:
@@ -37,16 +39,18 @@ def event_history(events: DataFrame) -> DataFrame:
     """Each browser's earlier raw item ids at event-time grain (older form).
 
     Rows are ordered by (EventTimestamp, ContentItemId nulls first) within
-    a browser; ``items`` lists the strictly earlier non-null item ids.
+    a browser; ``items`` lists the strictly earlier non-null item ids. As in
+    :func:`build_requests`, the browser's ordered list is built once and
+    joined back, so no task holds a hot browser's rows in one window.
     """
-    ordered = Window.partitionBy("UserId").orderBy(
-        F.col("EventTimestamp").asc(), F.col("ContentItemId").asc_nulls_first())
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = events.select(
+    keyed = events.select(
         "UserId", "ContentItemId", "EventTimestamp",
-        F.row_number().over(ordered).alias("_pos"),
-        F.collect_list(F.struct("ContentItemId")).over(whole).alias("_all"))
-    earlier = F.filter(F.transform(F.slice("_all", F.lit(1), F.col("_pos") - 1),
+        F.struct("EventTimestamp", F.col("ContentItemId").isNotNull().alias("_has"),
+                 "ContentItemId").alias("_key"))
+    lists = keyed.groupBy("UserId").agg(F.array_sort(F.collect_list("_key")).alias("_all"))
+    rows = keyed.join(lists, "UserId")
+    pos = F.array_position("_all", F.col("_key"))
+    earlier = F.filter(F.transform(F.slice("_all", F.lit(1), (pos - 1).cast("int")),
                                    lambda s: s["ContentItemId"]), lambda v: v.isNotNull())
     return rows.select(
         F.concat_ws("_", "UserId", "ContentItemId", F.col("EventTimestamp").cast("string"))

@@ -157,7 +157,7 @@ def fit_click_model(train: DataFrame, factor_size: int = 16, max_iter: int = 30,
     return shell
 
 
-def training_history(train: DataFrame, validation: DataFrame, max_epochs: int = 30, patience: int = 5,
+def training_history(train: DataFrame, validation: DataFrame, max_epochs: int = 12, patience: int = 5,
                      factor_size: int = 16, step: float = 0.05, reg: float = 0.01,
                      seed: int = 42) -> tuple[DataFrame, ClickModel]:
     """Per-epoch train and validation loss and accuracy, with early stopping.

@@ -28,7 +28,9 @@ from clickwise.session import ship_package
 
 SEEN_SCORE = -10.0
 DEFAULT_BLOCK_BYTES = 64 << 20
-DEFAULT_QUERY_ROWS = 2048
+DEFAULT_QUERY_ROWS = 256
+# Entries of one score matrix chunk inside a task (8 bytes each).
+CHUNK_ENTRIES = 1 << 22
 
 
 def _matrix(series: pd.Series, width: int) -> np.ndarray:
@@ -39,11 +41,23 @@ def _matrix(series: pd.Series, width: int) -> np.ndarray:
 
 
 def _plan_blocks(queries: DataFrame, items: DataFrame, width: int, block_bytes: int,
-                 query_rows: int) -> tuple[int, int]:
+                 min_query_rows: int) -> tuple[int, int]:
+    """Numbers of query groups and item blocks.
+
+    Each side is cut into pieces of about ``block_bytes`` of vectors, so a
+    task holds one query piece and one item piece whatever the totals. The
+    item table is copied once per query group and the queries once per item
+    block, the communication cost of a blocked matrix product. Groups are
+    added, down to ``min_query_rows`` queries each, until there are enough
+    tasks for the cluster's cores.
+    """
+    row_bytes = max(width, 1) * 8 + 64
     n_items = items.count()
     n_queries = queries.count()
-    blocks = max(1, math.ceil(n_items * max(width, 1) * 8 / block_bytes))
-    groups = max(1, math.ceil(n_queries / query_rows))
+    blocks = max(1, math.ceil(n_items * row_bytes / block_bytes))
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    groups = max(math.ceil(n_queries * row_bytes / block_bytes), math.ceil(cores / blocks))
+    groups = max(1, min(groups, math.ceil(n_queries / min_query_rows)))
     return groups, blocks
 
 
@@ -91,25 +105,16 @@ def top_k_scores(queries: DataFrame, items: DataFrame, k: int | None, metric: st
     q, i = _assign(queries, items, groups, blocks)
     keep_n = k
 
-    def score_block(qpdf: pd.DataFrame, ipdf: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"qkey": pd.Series([], dtype=object), "cid": pd.Series([], dtype="int64"),
-                              "score": pd.Series([], dtype="float64")})
-        if len(qpdf) == 0 or len(ipdf) == 0:
-            return empty
-        ipdf = ipdf.sort_values("cid", kind="stable")
-        cids = ipdf["cid"].to_numpy(dtype=np.int64)
+    def score_chunk(qpdf: pd.DataFrame, cids: np.ndarray, im: np.ndarray, ibias) -> pd.DataFrame:
         qm = _matrix(qpdf["q_vector"], width)
-        im = _matrix(ipdf["i_vector"], width)
         if metric == "cosine":
             qn = np.linalg.norm(qm, axis=1, keepdims=True)
-            inn = np.linalg.norm(im, axis=1, keepdims=True)
             qm = np.divide(qm, qn, out=np.zeros_like(qm), where=qn > 0)
-            im = np.divide(im, inn, out=np.zeros_like(im), where=inn > 0)
         scores = qm @ im.T
         if "q_bias" in qpdf.columns:
             scores = scores + qpdf["q_bias"].fillna(0.0).to_numpy()[:, None]
-        if "i_bias" in ipdf.columns:
-            scores = scores + ipdf["i_bias"].fillna(0.0).to_numpy()[None, :]
+        if ibias is not None:
+            scores = scores + ibias[None, :]
         if transform == "sigmoid":
             scores = 1.0 / (1.0 + np.exp(-scores))
         scores = np.round(scores, 9)
@@ -124,6 +129,8 @@ def top_k_scores(queries: DataFrame, items: DataFrame, k: int | None, metric: st
                 hit = cids[cols_c] == wanted
                 scores[rows[hit], cols_c[hit]] = SEEN_SCORE if seen == "mask" else -np.inf
         n_take = scores.shape[1] if keep_n is None else min(keep_n, scores.shape[1])
+        # Stable sort over items in ascending cid order: equal scores keep
+        # the lower cid first, the same rule as the final merge.
         order = np.argsort(-scores, axis=1, kind="stable")[:, :n_take]
         picked = np.take_along_axis(scores, order, axis=1)
         out = pd.DataFrame({
@@ -133,6 +140,22 @@ def top_k_scores(queries: DataFrame, items: DataFrame, k: int | None, metric: st
         })
         return out[np.isfinite(out["score"].to_numpy())]
 
+    def score_block(qpdf: pd.DataFrame, ipdf: pd.DataFrame) -> pd.DataFrame:
+        empty = pd.DataFrame({"qkey": pd.Series([], dtype=object), "cid": pd.Series([], dtype="int64"),
+                              "score": pd.Series([], dtype="float64")})
+        if len(qpdf) == 0 or len(ipdf) == 0:
+            return empty
+        ipdf = ipdf.sort_values("cid", kind="stable")
+        cids = ipdf["cid"].to_numpy(dtype=np.int64)
+        im = _matrix(ipdf["i_vector"], width)
+        if metric == "cosine":
+            inn = np.linalg.norm(im, axis=1, keepdims=True)
+            im = np.divide(im, inn, out=np.zeros_like(im), where=inn > 0)
+        ibias = ipdf["i_bias"].fillna(0.0).to_numpy() if "i_bias" in ipdf.columns else None
+        step = max(1, CHUNK_ENTRIES // max(len(cids), 1))
+        parts = [score_chunk(qpdf.iloc[s:s + step], cids, im, ibias) for s in range(0, len(qpdf), step)]
+        return pd.concat(parts, ignore_index=True) if parts else empty
+
     schema = T.StructType([T.StructField("qkey", key_type), T.StructField("cid", T.LongType()),
                            T.StructField("score", T.DoubleType())])
     keys = ["part", "_g", "_b"] if parted else ["_g", "_b"]

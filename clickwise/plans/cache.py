@@ -10,13 +10,17 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 import os
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickwise.sources.tables import committed, load_table, save_table
 
+log = logging.getLogger(__name__)
+
 _CODE_VERSION: str | None = None
 
 
@@ -69,4 +73,7 @@ def load_or_build(spark: SparkSession, folder: str, name: str, build: Callable[[
             table = load_table(spark, path)
             if table is not None:
                 return table
-    return save_table(build(), path, meta=json.loads(json.dumps(meta, default=str)))
+    start = time.time()
+    table = save_table(build(), path, meta=json.loads(json.dumps(meta, default=str)))
+    log.info("built %s in %.1fs", name, time.time() - start)
+    return table

@@ -24,7 +24,7 @@ from clickwise.operators import (approx, catalog, embedding, encoding, events, f
                                  sampling, splits)
 from clickwise.plans.cache import load_or_build
 from clickwise.plans.pipeline import Pipeline
-from clickwise.session import work_path
+from clickwise.session import tables_root
 from clickwise.sources import readers
 from clickwise.sources.tables import load_table, save_table, write_requests_text
 from clickwise.streaming import clicks as streaming
@@ -34,14 +34,15 @@ _PIPELINES: dict[tuple, Pipeline] = {}
 
 def pipeline(spark: SparkSession, input_dir: str) -> Pipeline:
     """The (per-session) pipeline of one input folder."""
-    key = (spark.sparkContext.applicationId, input_dir.rstrip("/"))
+    folder = tables_root(spark)
+    key = (spark.sparkContext.applicationId, input_dir.rstrip("/"), folder)
     if key not in _PIPELINES:
-        _PIPELINES[key] = Pipeline(spark, input_dir)
+        _PIPELINES[key] = Pipeline(spark, input_dir, folder)
     return _PIPELINES[key]
 
 
 def _out(spark: SparkSession, p: Pipeline, name: str) -> str:
-    return work_path(spark, "jobs", name, p.version)
+    return f"{p.folder}/jobs/{name}/{p.version}"
 
 
 # -- ingestion ----------------------------------------------------------------------
@@ -225,7 +226,7 @@ def vector_cache(spark: SparkSession, input_dir: str) -> DataFrame:
     """One-hot item vectors through the build-or-reuse cache."""
     p = pipeline(spark, input_dir)
     params = {"job": "item_one_hot", "input": p.input_dir, "version": p.version}
-    return load_or_build(spark, work_path(spark, "vector_cache"), "item_one_hot",
+    return load_or_build(spark, f"{p.folder}/vector_cache", "item_one_hot",
                          lambda: features.item_one_hot(p.items()), params).select("cid", "vector")
 
 

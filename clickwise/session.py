@@ -67,11 +67,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Optional session setting naming the folder for a run's stage tables and
+# job outputs; by default they live below the shared checkpoint folder.
+TABLES_DIR_CONF = "clickwise.tables.dir"
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, for a job's written tables."""
     return "/".join([checkpoint_root(spark), "clickwise", *parts])
 
 
+def tables_root(spark: SparkSession) -> str:
+    """Folder of stage tables: the ``clickwise.tables.dir`` setting, else a
+    folder below the shared checkpoint folder."""
+    chosen = spark.conf.get(TABLES_DIR_CONF, None)
+    if chosen:
+        checkpoint_root(spark)
+        return chosen.rstrip("/")
+    return work_path(spark, "tables")
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unique path below the shared folder (one per call)."""
     return work_path(spark, *parts, uuid.uuid4().hex)
@@ -83,22 +98,31 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``clickwise`` importable in Python workers (once per context).
 
-    Pandas UDFs run in executor Python processes; the package is zipped
-    into the shared folder and added with ``addPyFile``, as
-    ``spark-submit --py-files`` would do.
+    Pandas UDFs run in executor Python processes. The package is zipped in
+    memory, written to the shared folder and added with ``addPyFile``, as
+    ``spark-submit --py-files`` would do; no machine-local folder is used.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
+    import io
     import zipfile
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    local_dir = tempfile.mkdtemp(prefix="clickwise-pkg-")
-    archive = os.path.join(local_dir, "clickwise.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as zf:
         for root, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
+    target = work_path(spark, "packages", uuid.uuid4().hex, "clickwise.zip")
+    jvm = sc._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(target)
+    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
