@@ -6,13 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.functions.hashing import unit_uniform
-from clickwise.operators.recommend import collect_recommendations
 
 DEFAULT_KS = (10, 20, 50, 100, 200)
 METRIC_COLUMNS = ["model", "segment", "k", "requests", "precision", "recall", "mrr", "map",
                   "hit_rate", "coverage"]
 
 
+def first_positions(recs: DataFrame) -> DataFrame:
+    """Per request, ``_firsts``: each recommended cid with its 1-based first position.
+
+    The list is the request's rows in rank order; a cid listed twice keeps
+    its first position. Built from at most k entries per request.
+    """
+    ordered = recs.groupBy("eid").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "cid"))).alias("_r"))
+    numbered = ordered.select("eid", F.array_sort(F.transform(
+        "_r", lambda r, i: F.struct(r["cid"].alias("cid"), (i + 1).alias("pos")))).alias("_z"))
+    firsts = F.filter("_z", lambda x, i: (i == 0) | (F.element_at(F.col("_z"), i)["cid"] != x["cid"]))
+    return numbered.select("eid", firsts.alias("_firsts"))
+
+
 def request_metrics(requests: DataFrame, recs: DataFrame, ks=DEFAULT_KS) -> DataFrame:
     """Per request and cut-off: hits, their mean position and reciprocal ranks.
 
@@ -20,21 +33,34 @@ def request_metrics(requests: DataFrame, recs: DataFrame, ks=DEFAULT_KS) -> Data
     recommended ids; its position is the 1-based first occurrence. Requests
     without recommendations are left out (inner join). Also returns
     ``warm`` (non-empty history) for segmenting.
+
+    Future entries are exploded and equi-joined to the recommendation
+    positions on (eid, cid), then summed per request: linear work however
+    long a browser's future list is, spread over tasks by request.
     """
-    lists = collect_recommendations(recs).select("eid", "recommended_ids")
-    joined = requests.select("eid", "prev_resp", "future_resp").join(lists, "eid")
-    positions = F.transform("future_resp", lambda f: F.array_position(F.col("recommended_ids"), f))
-    rows = joined.select("eid", (F.size("prev_resp") > 0).alias("warm"),
-                         F.size("future_resp").alias("future_len"), positions.alias("_pos"),
-                         F.explode(F.array(*[F.lit(int(k)) for k in ks])).alias("k"))
-    hits = F.filter("_pos", lambda p: (p > 0) & (p <= F.col("k")))
-    n_hits = F.size(hits)
-    total_pos = F.aggregate(hits, F.lit(0.0), lambda acc, p: acc + p)
-    total_rr = F.aggregate(hits, F.lit(0.0), lambda acc, p: acc + F.lit(1.0) / p)
+    ks = sorted(int(k) for k in ks)
+    lists = first_positions(recs).checkpoint()
+    positions = lists.select("eid", F.inline("_firsts")).where(F.col("pos") <= ks[-1])
+    joined = requests.select("eid", "prev_resp", "future_resp").join(lists.select("eid"), "eid")
+    future = joined.select("eid", F.explode("future_resp").alias("cid"))
+    found = future.join(positions, ["eid", "cid"])
+    sums = found.groupBy("eid").agg(*[
+        agg for k in ks for agg in (
+            F.count_if(F.col("pos") <= k).alias(f"_n{k}"),
+            F.sum(F.when(F.col("pos") <= k, F.col("pos").cast("double"))).alias(f"_p{k}"),
+            F.sum(F.when(F.col("pos") <= k, F.lit(1.0) / F.col("pos"))).alias(f"_r{k}"))])
+    per_k = F.explode(F.array(*[F.struct(
+        F.lit(k).alias("k"), F.coalesce(F.col(f"_n{k}"), F.lit(0)).alias("n"),
+        F.col(f"_p{k}").alias("p"), F.col(f"_r{k}").alias("r")) for k in ks]))
+    rows = (joined.select("eid", (F.size("prev_resp") > 0).alias("warm"),
+                          F.size("future_resp").alias("future_len"))
+            .join(sums, "eid", "left")
+            .select("eid", "warm", "future_len", per_k.alias("_m")))
+    n_hits = F.col("_m.n")
     return rows.select(
-        "eid", F.col("k").cast("int").alias("k"), n_hits.cast("bigint").alias("num_correct"),
-        F.when(n_hits > 0, total_pos / n_hits).alias("avg_position"),
-        F.when(n_hits > 0, total_rr / n_hits).otherwise(F.lit(0.0)).alias("rr"),
+        "eid", F.col("_m.k").cast("int").alias("k"), n_hits.cast("bigint").alias("num_correct"),
+        F.when(n_hits > 0, F.col("_m.p") / n_hits).alias("avg_position"),
+        F.when(n_hits > 0, F.col("_m.r") / n_hits).otherwise(F.lit(0.0)).alias("rr"),
         F.col("future_len").cast("int").alias("future_len"), "warm")
 
 
@@ -58,7 +84,8 @@ def evaluation_report(metrics: DataFrame, recs: DataFrame, model: str, ks=DEFAUL
         F.avg("rr").alias("mrr"),
         F.avg(F.try_divide(F.col("rr"), F.col("future_len"))).alias("map"),
         F.avg((F.col("num_correct") > 0).cast("double")).alias("hit_rate"))
-    warm = metrics.select("eid", "warm").distinct()
+    first_k = min(int(k) for k in ks)
+    warm = metrics.where(F.col("k") == first_k).select("eid", "warm")
     best = (recs.join(warm, "eid").select("cid", "rank", _segments(F.col("warm")).alias("segment"))
             .groupBy("segment", "cid").agg(F.min("rank").alias("_best")))
     cover = (best.select("segment", "_best", F.explode(F.array(*[F.lit(int(k)) for k in ks])).alias("k"))

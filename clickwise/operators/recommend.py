@@ -19,7 +19,7 @@ def content_recommend(requests: DataFrame, vectors: DataFrame, k: int = 200,
     score -10 and stay candidates), 'drop' or 'keep'.
     Returns ``eid, cid, score, rank``.
     """
-    sets = seen_sets(requests, vectors)
+    sets = seen_sets(requests, vectors).checkpoint()
     profiles = set_profiles(sets, vectors)
     queries = profiles.select(F.col("set_key").alias("qkey"), F.col("profile").alias("vector"), "seen")
     ranked = top_k_scores(queries, vectors.select("cid", "vector"), k, metric=metric, seen=seen)

@@ -99,7 +99,9 @@ def top_k_scores(queries: DataFrame, items: DataFrame, k: int | None, metric: st
     q_cols += ["seen"] if seen != "keep" else []
     i_cols = ["cid", "vector"] + (["bias"] if "bias" in items.columns else [])
     i_cols += ["part"] if parted else []
-    queries, items = queries.select(*q_cols), items.select(*i_cols)
+    # Queries are usually derived (profiles, towers); one reliable checkpoint
+    # keeps the planning counts and the scoring from recomputing them.
+    queries, items = queries.select(*q_cols).checkpoint(), items.select(*i_cols)
     width = items.agg(F.max(F.size("vector"))).first()[0] or 0
     groups, blocks = _plan_blocks(queries, items, width, block_bytes, query_rows)
     q, i = _assign(queries, items, groups, blocks)
