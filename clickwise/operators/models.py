@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -159,34 +160,43 @@ def fit_click_model(train: DataFrame, factor_size: int = 16, max_iter: int = 30,
 
 def training_history(train: DataFrame, validation: DataFrame, max_epochs: int = 12, patience: int = 5,
                      factor_size: int = 16, step: float = 0.05, reg: float = 0.01,
-                     seed: int = 42) -> tuple[DataFrame, ClickModel]:
+                     seed: int = 42, concurrent: int = 4) -> tuple[DataFrame, ClickModel]:
     """Per-epoch train and validation loss and accuracy, with early stopping.
 
     The solver is full-batch and seeded, so the fit with ``maxIter = e``
-    is the model after epoch ``e``. Training stops after ``patience``
-    epochs without a lower validation loss; ``best`` marks the kept epoch.
+    is the model after epoch ``e``; fits of different epochs are independent
+    and run as concurrent Spark jobs, ``concurrent`` at a time. Training
+    stops after ``patience`` epochs without a lower validation loss;
+    ``best`` marks the kept epoch.
     """
     user_width, item_width = _widths(train.unionByName(validation))
     shell = ClickModel(None, user_width, item_width)
     train_data = shell.features(train).select("eid", "uid", "cid", "label", "features").checkpoint()
     val_data = shell.features(validation).select("eid", "uid", "cid", "label", "features").checkpoint()
-    rows, best, best_loss, since, best_model = [], 0, math.inf, 0, None
 
     def evaluate(model, data):
         scored = model.transform(data).select("label", vector_to_array("probability")[1].alias("probability"))
         r = loss_and_accuracy(scored).first()
         return float(r["loss"]), float(r["accuracy"])
 
-    for epoch in range(1, max_epochs + 1):
+    def run_epoch(epoch):
         model = _fm(factor_size, epoch, step, reg, seed).fit(train_data)
-        tl, ta = evaluate(model, train_data)
-        vl, va = evaluate(model, val_data)
-        rows.append([epoch, tl, ta, vl, va])
-        if vl < best_loss:
-            best, best_loss, since, best_model = epoch, vl, 0, model
-        else:
-            since += 1
-            if since >= patience:
+        return epoch, model, evaluate(model, train_data), evaluate(model, val_data)
+
+    rows, best, best_loss, since, best_model, stopped = [], 0, math.inf, 0, None, False
+    with ThreadPoolExecutor(max_workers=max(1, concurrent)) as pool:
+        for start in range(1, max_epochs + 1, max(1, concurrent)):
+            wave = range(start, min(start + max(1, concurrent), max_epochs + 1))
+            for epoch, model, (tl, ta), (vl, va) in pool.map(run_epoch, wave):
+                rows.append([epoch, tl, ta, vl, va])
+                if vl < best_loss:
+                    best, best_loss, since, best_model = epoch, vl, 0, model
+                else:
+                    since += 1
+                    if since >= patience:
+                        stopped = True
+                        break
+            if stopped:
                 break
     spark = train.sparkSession
     table = spark.createDataFrame([r + [r[0] == best] for r in rows],

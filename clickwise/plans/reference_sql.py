@@ -109,7 +109,7 @@ lookups AS (
   FROM interactions
 )"""
 
-REQUESTS = SPLIT + """,
+REQUESTS_CTE = """
 requests AS (
   SELECT eid, uid, cid, Date,
     coalesce(list(cid) OVER (PARTITION BY uid ORDER BY Date, cid
@@ -119,6 +119,20 @@ requests AS (
   FROM lookups WHERE split = 'test'
 )"""
 
+REQUESTS = SPLIT + "," + REQUESTS_CTE
+
+# Learned models keep a development set: the test set holds at most half
+# of the interactions.
+SPLIT_LEARNED = INTERACTIONS + """,
+lookups AS (
+  SELECT eid, uid, cid, Date,
+    CASE WHEN row_number() OVER (ORDER BY md5('42:' || eid), eid)
+              <= least(50000, (SELECT count(*) FROM interactions) // 2) THEN 'test' ELSE 'dev' END AS split
+  FROM interactions
+)"""
+
+REQUESTS_LEARNED = SPLIT_LEARNED + "," + REQUESTS_CTE
+
 CATALOG_CTES = """
 latest AS (
   SELECT * FROM catalog_items
@@ -360,7 +374,7 @@ SELECT row_number, key,
              CAST(list_filter(event_params, lambda p: p.key = key)[1].value.double_value AS VARCHAR),
              '') END AS value
 FROM numbered, keys"""
-USER_CONTEXT_VECTORS_SQL = "WITH " + GROUPS + """,
+USER_VECTOR_CTES = """
 firsts AS (
   SELECT uid,
     arg_min(Region, eid) FILTER (WHERE Region IS NOT NULL) AS Region,
@@ -380,9 +394,251 @@ held AS (
 levels AS (
   SELECT ci, col, value, row_number() OVER (ORDER BY ci, value) - 1 AS idx FROM (SELECT DISTINCT ci, col, value FROM held)
 ),
-names AS (SELECT list(col || '_' || value ORDER BY idx) AS features, count(*) AS n FROM levels)
+names AS (SELECT list(col || '_' || value ORDER BY idx) AS features, count(*) AS n FROM levels),
+user_vecs AS (
 SELECT f.uid, names.features,
   list_transform(range(names.n), lambda j: CASE WHEN list_contains(coalesce(h.ids, []), j) THEN 1.0 ELSE 0.0 END)
     AS vector
 FROM firsts f CROSS JOIN names
-LEFT JOIN (SELECT uid, list(idx) AS ids FROM held JOIN levels USING (ci, col, value) GROUP BY uid) h USING (uid)"""
+LEFT JOIN (SELECT uid, list(idx) AS ids FROM held JOIN levels USING (ci, col, value) GROUP BY uid) h USING (uid)
+)"""
+
+USER_CONTEXT_VECTORS_SQL = "WITH " + GROUPS + "," + USER_VECTOR_CTES + "\nSELECT * FROM user_vecs"
+
+
+EVENT_HISTORY_SQL = "WITH " + PARSED_CLICK_EXPORT + """,
+dedup AS (
+  SELECT DISTINCT nullif(UserId, '') AS UserId, nullif(ContentItemId, '') AS ContentItemId, ts AS EventTimestamp
+  FROM parsed WHERE ts IS NOT NULL)
+SELECT concat_ws('_', UserId, ContentItemId, CAST(EventTimestamp AS VARCHAR)) AS RecId, UserId,
+  list_filter(coalesce(list(ContentItemId) OVER (
+    PARTITION BY UserId ORDER BY EventTimestamp, ContentItemId NULLS FIRST
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), []), lambda x: x IS NOT NULL) AS items
+FROM dedup"""
+
+LOAD_STOP_WORDS_SQL = "SELECT DISTINCT word FROM stop_words WHERE word <> ''"
+
+CATALOG_UPSERT_SQL = """
+SELECT ItemId, Heading, Category, Exported FROM catalog_items
+QUALIFY row_number() OVER (PARTITION BY ItemId ORDER BY Exported DESC, Heading DESC) = 1"""
+
+STREAM_CLEAN_EVENTS_SQL = "WITH " + CLEAN_EVENTS + """
+SELECT EventTimestamp, UserId, ContentItemId, EngagementTimeMsec FROM clean"""
+
+STREAM_DAILY_ENGAGEMENT_SQL = "WITH " + CLEAN_EVENTS + """
+SELECT UserId, ContentItemId, CAST(EventTimestamp AS DATE) AS Date, count(*) AS clicks,
+       coalesce(sum(EngagementTimeMsec), 0.0) AS engagement_ms
+FROM clean GROUP BY UserId, ContentItemId, CAST(EventTimestamp AS DATE)"""
+
+REQUESTS_ROUNDTRIP_SQL = BUILD_REQUESTS_SQL
+
+NORMALIZE_VECTORS_SQL = "WITH " + CATALOG + "," + EMBEDDING_CTES + """
+SELECT cid, CASE WHEN list_dot_product(vector, vector) > 0
+                 THEN list_transform(vector, lambda x: x / sqrt(list_dot_product(vector, vector)))
+                 ELSE list_transform(vector, lambda x: 0.0) END AS vector
+FROM item_vecs"""
+
+ITEM_SIMILARITY_SQL = "WITH " + CATALOG + "," + EMBEDDING_CTES + """
+SELECT a.cid AS cid_a, b.cid AS cid_b,
+  CASE WHEN list_dot_product(a.vector, a.vector) = 0 OR list_dot_product(b.vector, b.vector) = 0 THEN 0.0
+       ELSE round(list_dot_product(a.vector, b.vector)
+            / sqrt(list_dot_product(a.vector, a.vector) * list_dot_product(b.vector, b.vector)), 9) END AS similarity
+FROM vecs a CROSS JOIN vecs b"""
+
+MEAN_PROFILE_SQL = CONTENT_EMBEDDING + "\nSELECT eid, profile FROM profiles"
+
+PREPARE_MODEL_TABLES_SQL = "WITH " + REQUESTS + """
+SELECT 'clean_events' AS table_name, count(*) AS rows FROM clean
+UNION ALL SELECT 'user_dictionary', count(*) FROM codes WHERE kind = 'user'
+UNION ALL SELECT 'item_dictionary', count(*) FROM codes WHERE kind = 'item'
+UNION ALL SELECT 'event_features', count(*) FROM features
+UNION ALL SELECT 'interactions', count(*) FROM interactions
+UNION ALL SELECT 'users', count(*) FROM scaled
+UNION ALL SELECT 'user_vectors', count(DISTINCT uid) FROM scaled
+UNION ALL SELECT 'dev_lookup', count(*) FROM lookups WHERE split = 'dev'
+UNION ALL SELECT 'test_lookup', count(*) FROM lookups WHERE split = 'test'
+UNION ALL SELECT 'requests', count(*) FROM requests"""
+
+EXPORT_VALIDATION_SQL = """
+WITH numbered AS (SELECT row_number() OVER () AS rn, * FROM page_events),
+texts AS (
+  SELECT rn, event_name, hashed_user_pseudo_id,
+    make_timestamp(event_timestamp) AS EventTimestamp,
+    nullif(to_base64(hashed_user_pseudo_id), '') AS UserId,
+    list_transform(['label', 'engagement_time_msec', 'page_title', 'page_location', 'page_referrer'],
+      lambda k: CASE WHEN len(list_filter(event_params, lambda p: p.key = k)) = 0 THEN NULL ELSE
+        coalesce(list_filter(event_params, lambda p: p.key = k)[1].value.string_value,
+                 CAST(list_filter(event_params, lambda p: p.key = k)[1].value.int_value AS VARCHAR),
+                 CAST(list_filter(event_params, lambda p: p.key = k)[1].value.float_value AS VARCHAR),
+                 CAST(list_filter(event_params, lambda p: p.key = k)[1].value.double_value AS VARCHAR),
+                 '') END) AS t,
+    len(list_transform(event_params, lambda p: p.key))
+      <> len(list_distinct(list_transform(event_params, lambda p: p.key))) AS repeated_key,
+    geo, device
+  FROM numbered
+),
+rows AS (
+  SELECT rn, event_name, hashed_user_pseudo_id, EventTimestamp, UserId,
+    nullif(t[1], '') AS ContentItemId, t[2] AS engagement_text,
+    TRY_CAST(nullif(t[2], '') AS DOUBLE) AS EngagementTimeMsec,
+    nullif(t[3], '') AS PageTitle, nullif(t[4], '') AS PageLocation, nullif(t[5], '') AS PageReferrer,
+    nullif(geo.city, '') AS City, nullif(geo.region, '') AS Region, nullif(geo.country, '') AS Country,
+    nullif(device.language, '') AS DeviceLang, nullif(device.operating_system, '') AS DeviceOS, repeated_key
+  FROM texts
+),
+clicks AS (
+  SELECT *, row_number() OVER (PARTITION BY EventTimestamp, UserId, ContentItemId, EngagementTimeMsec,
+    PageTitle, PageLocation, PageReferrer, City, Region, Country, DeviceLang, DeviceOS ORDER BY rn) AS copy
+  FROM rows WHERE event_name = 'page_click_op' AND hashed_user_pseudo_id IS NOT NULL
+),
+classified AS (
+  SELECT CASE WHEN copy > 1 THEN 'duplicate' ELSE 'kept' END AS reason, ContentItemId, engagement_text,
+         EngagementTimeMsec, repeated_key FROM clicks
+  UNION ALL
+  SELECT CASE WHEN event_name IS DISTINCT FROM 'page_click_op' THEN 'other_event' ELSE 'no_user' END,
+         NULL, NULL, NULL, false
+  FROM rows WHERE NOT (event_name = 'page_click_op' AND hashed_user_pseudo_id IS NOT NULL)
+     OR event_name IS NULL
+)
+SELECT 'other_event' AS reason, count(*) FILTER (WHERE reason = 'other_event') AS rows FROM classified
+UNION ALL SELECT 'no_user', count(*) FILTER (WHERE reason = 'no_user') FROM classified
+UNION ALL SELECT 'duplicate', count(*) FILTER (WHERE reason = 'duplicate') FROM classified
+UNION ALL SELECT 'kept', count(*) FILTER (WHERE reason = 'kept') FROM classified
+UNION ALL SELECT 'no_item', count(*) FILTER (WHERE reason = 'kept' AND ContentItemId IS NULL) FROM classified
+UNION ALL SELECT 'bad_engagement', count(*) FILTER (WHERE reason = 'kept' AND engagement_text IS NOT NULL
+  AND engagement_text <> '' AND EngagementTimeMsec IS NULL) FROM classified
+UNION ALL SELECT 'repeated_key', count(*) FILTER (WHERE reason = 'kept' AND repeated_key) FROM classified"""
+
+CLICK_EXPORT_CLEAN = PARSED_CLICK_EXPORT + """,
+clean AS (
+  SELECT DISTINCT ts AS EventTimestamp, nullif(UserId, '') AS UserId, nullif(ContentItemId, '') AS ContentItemId,
+    EngagementTimeMsec, nullif(PageTitle, '') AS PageTitle, nullif(PageLocation, '') AS PageLocation,
+    nullif(PageReferrer, '') AS PageReferrer, nullif(City, '') AS City, nullif(Region, '') AS Region,
+    nullif(Country, '') AS Country, nullif(DeviceLang, '') AS DeviceLang, nullif(DeviceOS, '') AS DeviceOS
+  FROM parsed WHERE ts IS NOT NULL
+)"""
+
+CLICK_EXPORT_INTERACTIONS_SQL = ("WITH " + CLICK_EXPORT_CLEAN + INTERACTIONS[len(CLEAN_EVENTS):]
+                                 + "\nSELECT * FROM interactions")
+
+TRAIN_VALIDATION_CTES = """
+dev AS (SELECT * FROM lookups WHERE split = 'dev'),
+sizes AS (
+  SELECT CASE WHEN n_dev < 100200 THEN CAST(floor(n_dev * 80100 / 100200) AS BIGINT) ELSE 80100 END AS n_train,
+         CASE WHEN n_dev < 100200 THEN n_dev - CAST(floor(n_dev * 80100 / 100200) AS BIGINT) ELSE 20100 END AS n_val
+  FROM (SELECT count(*) AS n_dev FROM dev)
+),
+train_validation AS (
+  SELECT eid, uid, cid, CASE WHEN r <= n_train THEN 'train' ELSE 'validation' END AS set
+  FROM (SELECT *, row_number() OVER (ORDER BY md5('42:' || eid), eid) AS r FROM dev), sizes
+  WHERE r <= n_train + n_val
+)"""
+
+TRAIN_VALIDATION_SPLIT_SQL = "WITH " + SPLIT_LEARNED + "," + TRAIN_VALIDATION_CTES + """
+SELECT * FROM train_validation"""
+
+RATING_CTES = """
+ratings AS (
+  SELECT uid, cid, avg(engagement_time) AS rating FROM interactions
+  WHERE eid IN (SELECT eid FROM lookups WHERE split = 'dev') GROUP BY uid, cid
+)"""
+
+RATING_MATRIX_SQL = "WITH " + SPLIT_LEARNED + "," + RATING_CTES + "\nSELECT * FROM ratings"
+
+STAND_IN_CTES = """
+item_f AS (SELECT cid, vector[1:5] AS f FROM item_vecs),
+dev_rows AS (SELECT i.uid, i.cid FROM interactions i JOIN lookups l USING (eid) WHERE l.split = 'dev'),
+user_parts AS (
+  SELECT uid, idx, avg(v) AS v FROM (
+    SELECT d.uid, generate_subscripts(f.f, 1) AS idx, unnest(f.f) AS v FROM dev_rows d JOIN item_f f USING (cid))
+  GROUP BY uid, idx
+),
+user_f AS (SELECT uid, list(v ORDER BY idx) AS f FROM user_parts GROUP BY uid),
+preds AS (
+  SELECT r.uid, r.cid, list_dot_product(u.f, i.f) AS prediction
+  FROM ratings r JOIN user_f u USING (uid) JOIN item_f i USING (cid)
+)"""
+
+FACTOR_CHAIN = ("WITH " + REQUESTS_LEARNED + "," + CATALOG_CTES + "," + EMBEDDING_CTES + "," + RATING_CTES
+                + "," + STAND_IN_CTES)
+
+PREDICT_RATINGS_SQL = FACTOR_CHAIN + "\nSELECT * FROM preds"
+
+OBSERVED_MSE_SQL = FACTOR_CHAIN + """
+SELECT count(*) AS n, avg(pow(rating - prediction, 2)) AS mse
+FROM ratings JOIN preds USING (uid, cid) WHERE rating > 0"""
+
+RANDOM_BASELINE_MSE_SQL = FACTOR_CHAIN + """
+SELECT count(*) AS n, avg(pow(rating - prediction, 2)) AS model_mse,
+  avg(pow(rating - ('0x' || substr(md5('42:' || uid || ':' || cid), 1, 15))::BIGINT / 1152921504606846976.0, 2))
+    AS random_mse
+FROM ratings JOIN preds USING (uid, cid) WHERE rating > 0"""
+
+FACTOR_RECOMMEND_SQL = FACTOR_CHAIN + """,
+user_scores AS (
+  SELECT u.uid, i.cid,
+    CASE WHEN list_dot_product(u.f, u.f) = 0 OR list_dot_product(i.f, i.f) = 0 THEN 0.0
+         ELSE round(list_dot_product(u.f, i.f) / sqrt(list_dot_product(u.f, u.f) * list_dot_product(i.f, i.f)), 9)
+    END AS score
+  FROM user_f u CROSS JOIN item_f i WHERE u.uid IN (SELECT uid FROM requests)
+),
+ranked AS (
+  SELECT uid, cid, score, row_number() OVER (PARTITION BY uid ORDER BY score DESC, cid) AS rank FROM user_scores
+)
+SELECT r.eid, k.cid, k.score, CAST(k.rank AS INTEGER) AS rank
+FROM requests r JOIN ranked k USING (uid) WHERE k.rank <= 200"""
+
+COLD_START_RECOMMEND_SQL = FACTOR_CHAIN + """
+SELECT eid, cid, 0.0 AS score, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT r.eid, i.cid, row_number() OVER (PARTITION BY r.eid ORDER BY md5('42:' || r.eid || ':' || i.cid), i.cid)
+    AS rank
+  FROM requests r CROSS JOIN (SELECT DISTINCT cid FROM items) i
+  WHERE r.uid NOT IN (SELECT uid FROM user_f))
+WHERE rank <= 200"""
+
+NEGATIVE_CTES = """
+train_rows AS (SELECT eid, uid, cid FROM train_validation WHERE set = 'train'),
+neg_users AS (SELECT uid, row_number() OVER (ORDER BY uid) - 1 AS ui FROM (SELECT DISTINCT uid FROM train_rows)),
+neg_items AS (SELECT cid, row_number() OVER (ORDER BY cid) - 1 AS ci FROM (SELECT DISTINCT cid FROM items)),
+draws AS (
+  SELECT range AS draw_id,
+    ('0x' || substr(md5('42:u:' || range), 1, 15))::BIGINT % (SELECT count(*) FROM neg_users) AS ui,
+    ('0x' || substr(md5('42:c:' || range), 1, 15))::BIGINT % (SELECT count(*) FROM neg_items) AS ci
+  FROM range(0, 20 * (SELECT count(*) FROM train_rows) + 1000)
+),
+accepted AS (
+  SELECT d.draw_id, u.uid, i.cid FROM draws d JOIN neg_users u USING (ui) JOIN neg_items i USING (ci)
+  WHERE (u.uid, i.cid) NOT IN (SELECT uid, cid FROM train_rows)
+),
+negatives AS (
+  SELECT CAST(uid AS VARCHAR) || '_' || CAST(cid AS VARCHAR) || '_nad' AS eid, uid, cid, 0 AS label, draw_id
+  FROM accepted ORDER BY draw_id LIMIT (SELECT count(*) FROM train_rows)
+)"""
+
+NEGATIVE_CHAIN = ("WITH " + SPLIT_LEARNED + "," + CATALOG_CTES + "," + TRAIN_VALIDATION_CTES + ","
+                  + NEGATIVE_CTES)
+
+NEGATIVE_SAMPLES_SQL = NEGATIVE_CHAIN + "\nSELECT * FROM negatives"
+
+PAIR_CTES = """
+pairs AS (
+  SELECT p.eid, p.uid, p.cid, u.vector AS user_vector, v.vector AS item_vector,
+         coalesce(CAST(i.click AS DOUBLE), 0.0) AS label
+  FROM (SELECT eid, uid, cid FROM train_rows UNION ALL SELECT eid, uid, cid FROM negatives) p
+  LEFT JOIN user_vecs u USING (uid)
+  LEFT JOIN item_vecs v USING (cid)
+  LEFT JOIN interactions i USING (eid)
+)"""
+
+PAIR_CHAIN = (NEGATIVE_CHAIN + "," + EMBEDDING_CTES + "," + USER_VECTOR_CTES + "," + PAIR_CTES)
+
+TRAINING_PAIRS_SQL = PAIR_CHAIN + "\nSELECT * FROM pairs"
+
+TRAINING_SET_AUDIT_SQL = PAIR_CHAIN + """
+SELECT label, count(*) AS rows, count(user_vector) AS with_user, count(item_vector) AS with_item
+FROM pairs GROUP BY label"""
+
+SHUFFLE_PAIRS_SQL = PAIR_CHAIN + """
+SELECT row_number() OVER (ORDER BY md5('42:' || eid || ':' || CAST(label AS VARCHAR)), eid, uid, cid) - 1
+         AS position, eid, uid, cid, label
+FROM pairs"""

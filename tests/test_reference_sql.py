@@ -36,6 +36,29 @@ CASES = {
     "position_mass": R.POSITION_MASS_SQL,
     "item_neighbours": R.ITEM_NEIGHBOURS_SQL,
     "heavy_hitter_items": R.HEAVY_HITTER_ITEMS_SQL,
+    "event_history": R.EVENT_HISTORY_SQL,
+    "load_stop_words": R.LOAD_STOP_WORDS_SQL,
+    "catalog_upsert": R.CATALOG_UPSERT_SQL,
+    "stream_clean_events": R.STREAM_CLEAN_EVENTS_SQL,
+    "stream_daily_engagement": R.STREAM_DAILY_ENGAGEMENT_SQL,
+    "requests_roundtrip": R.REQUESTS_ROUNDTRIP_SQL,
+    "normalize_vectors": R.NORMALIZE_VECTORS_SQL,
+    "item_similarity": R.ITEM_SIMILARITY_SQL,
+    "mean_profile": R.MEAN_PROFILE_SQL,
+    "prepare_model_tables": R.PREPARE_MODEL_TABLES_SQL,
+    "export_validation": R.EXPORT_VALIDATION_SQL,
+    "click_export_interactions": R.CLICK_EXPORT_INTERACTIONS_SQL,
+    "train_validation_split": R.TRAIN_VALIDATION_SPLIT_SQL,
+    "rating_matrix": R.RATING_MATRIX_SQL,
+    "predict_ratings": R.PREDICT_RATINGS_SQL,
+    "observed_mse": R.OBSERVED_MSE_SQL,
+    "random_baseline_mse": R.RANDOM_BASELINE_MSE_SQL,
+    "factor_recommend": R.FACTOR_RECOMMEND_SQL,
+    "cold_start_recommend": R.COLD_START_RECOMMEND_SQL,
+    "negative_samples": R.NEGATIVE_SAMPLES_SQL,
+    "training_pairs": R.TRAINING_PAIRS_SQL,
+    "training_set_audit": R.TRAINING_SET_AUDIT_SQL,
+    "shuffle_pairs": R.SHUFFLE_PAIRS_SQL,
 }
 
 
