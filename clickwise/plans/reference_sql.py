@@ -642,3 +642,35 @@ SHUFFLE_PAIRS_SQL = PAIR_CHAIN + """
 SELECT row_number() OVER (ORDER BY md5('42:' || eid || ':' || CAST(label AS VARCHAR)), eid, uid, cid) - 1
          AS position, eid, uid, cid, label
 FROM pairs"""
+
+VECTOR_CACHE_SQL = "WITH " + ONE_HOT + "\nSELECT cid, vector FROM one_hot"
+
+NEIGHBOUR_RECOMMEND_SQL = "WITH " + REQUESTS + "," + CATALOG_CTES + "," + EMBEDDING_CTES + """,
+sims AS (
+  SELECT a.cid AS cid, b.cid AS neighbour,
+    CASE WHEN list_dot_product(a.vector, a.vector) = 0 OR list_dot_product(b.vector, b.vector) = 0 THEN 0.0
+         ELSE round(list_dot_product(a.vector, b.vector)
+                    / sqrt(list_dot_product(a.vector, a.vector) * list_dot_product(b.vector, b.vector)), 9) END
+      AS similarity
+  FROM vecs a CROSS JOIN vecs b),
+nbrs AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cid ORDER BY similarity DESC, neighbour) AS rank FROM sims)
+  WHERE rank <= 10),
+servable AS (
+  SELECT * FROM requests r
+  WHERE NOT EXISTS (SELECT 1 FROM unnest(r.prev_resp) AS h(c) WHERE h.c IS NULL OR h.c NOT IN (SELECT cid FROM vecs))
+),
+seeds AS (
+  SELECT eid, prev_resp, unnest(prev_resp) AS src, generate_subscripts(prev_resp, 1) AS h FROM servable
+),
+stacked AS (
+  SELECT s.eid, s.src, n.neighbour, n.similarity, CAST((s.h - 1) * 10 + n.rank AS INTEGER) AS source_rank
+  FROM seeds s JOIN nbrs n ON n.cid = s.src
+  WHERE NOT list_contains(s.prev_resp, n.neighbour)
+),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY eid ORDER BY similarity DESC, source_rank) AS o FROM stacked
+)
+SELECT eid, neighbour AS cid, similarity AS sim, src, source_rank FROM ordered
+WHERE o <= 10
+QUALIFY row_number() OVER (PARTITION BY eid, neighbour ORDER BY o DESC) = 1"""

@@ -59,6 +59,8 @@ CASES = {
     "training_pairs": R.TRAINING_PAIRS_SQL,
     "training_set_audit": R.TRAINING_SET_AUDIT_SQL,
     "shuffle_pairs": R.SHUFFLE_PAIRS_SQL,
+    "vector_cache": R.VECTOR_CACHE_SQL,
+    "neighbour_recommend": R.NEIGHBOUR_RECOMMEND_SQL,
 }
 
 
