@@ -8,6 +8,8 @@ solver's; only their quality is comparable.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.stat import Summarizer
@@ -67,9 +69,12 @@ def factorize_ratings(ratings: DataFrame, rank: int = 5, max_iter: int = 10, reg
     model = _als(rank, max_iter, reg, seed).fit(observed)
     rows = []
     if history:
-        for t in range(1, max_iter + 1):
+        def mse_after(t):
             fitted = model if t == max_iter else _als(rank, t, reg, seed).fit(observed)
-            rows.append((t, float(_train_mse(fitted, observed))))
+            return t, float(_train_mse(fitted, observed))
+        # Fits of different iteration counts are independent Spark jobs.
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            rows = list(pool.map(mse_after, range(1, max_iter + 1)))
     hist = spark.createDataFrame(rows, "iteration int, train_mse double") if history else None
     return _factor_table(model), hist
 

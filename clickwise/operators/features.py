@@ -185,6 +185,37 @@ def set_profiles(sets: DataFrame, vectors: DataFrame) -> DataFrame:
                     F.coalesce(F.col("_m"), F.array_repeat(F.lit(0.0), width)).alias("profile")))
 
 
+def sparse_set_profiles(sets: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Mean vector of each distinct seen set, as its non-zero ``indices`` and ``values``.
+
+    Only non-zero vector entries are joined and summed, per (set, index),
+    with partial sums before the shuffle; one-hot and TF-IDF items carry a
+    few non-zero entries out of hundreds, so this costs the summed set
+    sizes times those few entries instead of times the full width. The
+    empty set gets empty lists (the zero vector).
+    """
+    distinct_sets = sets.select("set_key", "seen").dropDuplicates(["set_key"])
+    members = distinct_sets.select("set_key", F.explode("seen").alias("cid"))
+    entries = vectors.select("cid", F.posexplode("vector").alias("idx", "val")).where(F.col("val") != 0)
+    sums = (members.join(entries, "cid").groupBy("set_key", "idx").agg(F.sum("val").alias("_s")))
+    lists = sums.groupBy("set_key").agg(F.array_sort(F.collect_list(F.struct("idx", "_s"))).alias("_e"))
+    size = F.size("seen").cast("double")
+    return distinct_sets.join(lists, "set_key", "left").select(
+        "set_key", "seen",
+        F.coalesce(F.transform("_e", lambda e: e["idx"]), F.array().cast("array<int>")).alias("indices"),
+        F.coalesce(F.transform("_e", lambda e: e["_s"] / size), F.array().cast("array<double>"))
+        .alias("values"))
+
+
+def vector_density(vectors: DataFrame) -> float:
+    """Average share of non-zero entries per vector (0 for an empty table)."""
+    row = vectors.agg(F.avg(F.size(F.filter("vector", lambda v: v != 0))),
+                      F.max(F.size("vector"))).first()
+    if not row[1]:
+        return 0.0
+    return float(row[0] or 0.0) / float(row[1])
+
+
 def mean_profile(requests: DataFrame, vectors: DataFrame) -> DataFrame:
     """Per request, the mean vector of its distinct seen items with a vector."""
     sets = seen_sets(requests, vectors)

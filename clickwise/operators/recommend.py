@@ -5,23 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickwise.operators.features import seen_sets, set_profiles
+from clickwise.operators.features import seen_sets, set_profiles, sparse_set_profiles, vector_density
+
+# Below this share of non-zero entries, profiles are built from the
+# non-zero entries only.
+SPARSE_DENSITY = 0.25
 from clickwise.operators.scoring import top_k_scores
 
 
 def content_recommend(requests: DataFrame, vectors: DataFrame, k: int = 200,
-                      seen: str = "mask", metric: str = "cosine") -> DataFrame:
+                      seen: str = "mask", metric: str = "cosine", profiles: str = "auto") -> DataFrame:
     """Top ``k`` items per request by similarity to its mean seen-item profile.
 
     Candidates are the items of ``vectors`` (cid, vector). Requests with
     the same distinct seen set share their profile and score list, so all
     empty-history requests are scored once. ``seen``: 'mask' (seen items
-    score -10 and stay candidates), 'drop' or 'keep'.
+    score -10 and stay candidates), 'drop' or 'keep'. ``profiles``: 'sparse'
+    builds profiles from non-zero entries only, 'dense' from whole vectors,
+    'auto' picks sparse for mostly-zero vectors (one-hot, TF-IDF).
     Returns ``eid, cid, score, rank``.
     """
     sets = seen_sets(requests, vectors).checkpoint()
-    profiles = set_profiles(sets, vectors)
-    queries = profiles.select(F.col("set_key").alias("qkey"), F.col("profile").alias("vector"), "seen")
+    if profiles not in ("auto", "sparse", "dense"):
+        raise ValueError(f"unknown profile mode {profiles!r}; use 'auto', 'sparse' or 'dense'")
+    if profiles == "sparse" or (profiles == "auto" and vector_density(vectors) < SPARSE_DENSITY):
+        queries = sparse_set_profiles(sets, vectors).select(
+            F.col("set_key").alias("qkey"), "indices", "values", "seen")
+    else:
+        queries = set_profiles(sets, vectors).select(
+            F.col("set_key").alias("qkey"), F.col("profile").alias("vector"), "seen")
     ranked = top_k_scores(queries, vectors.select("cid", "vector"), k, metric=metric, seen=seen)
     return (sets.select("eid", F.col("set_key").alias("qkey"))
             .join(ranked, "qkey")

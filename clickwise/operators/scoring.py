@@ -33,6 +33,17 @@ DEFAULT_QUERY_ROWS = 256
 CHUNK_ENTRIES = 1 << 22
 
 
+def _sparse_matrix(indices: pd.Series, values: pd.Series, width: int) -> np.ndarray:
+    out = np.zeros((len(indices), width))
+    ix = [np.asarray(i if i is not None else [], dtype=np.int64) for i in indices.values]
+    lens = np.array([len(i) for i in ix], dtype=np.int64)
+    if lens.sum() > 0:
+        rows = np.repeat(np.arange(len(ix)), lens)
+        vals = np.concatenate([np.asarray(v if v is not None else [], dtype=np.float64) for v in values.values])
+        out[rows, np.concatenate(ix)] = vals
+    return out
+
+
 def _matrix(series: pd.Series, width: int) -> np.ndarray:
     if len(series) == 0:
         return np.zeros((0, width))
@@ -79,7 +90,8 @@ def top_k_scores(queries: DataFrame, items: DataFrame, k: int | None, metric: st
                  query_rows: int = DEFAULT_QUERY_ROWS) -> DataFrame:
     """Best ``k`` items per query (all items when ``k`` is None).
 
-    ``queries``: ``qkey`` (any type), ``vector`` array<double>, optional
+    ``queries``: ``qkey`` (any type), ``vector`` array<double> (or a sparse
+    ``indices`` array<int> with ``values`` array<double>), optional
     ``bias`` double and, for ``seen`` 'mask' or 'drop', ``seen``
     array<bigint>. ``items``: ``cid`` bigint, ``vector``, optional ``bias``.
     ``metric`` 'cosine' (0 when either side is all zeros) or 'dot';
@@ -94,7 +106,8 @@ def top_k_scores(queries: DataFrame, items: DataFrame, k: int | None, metric: st
     ship_package(queries.sparkSession)
     key_type = queries.schema["qkey"].dataType
     parted = "part" in queries.columns and "part" in items.columns
-    q_cols = ["qkey", "vector"] + (["part"] if parted else [])
+    sparse = "vector" not in queries.columns and "indices" in queries.columns
+    q_cols = ["qkey"] + (["indices", "values"] if sparse else ["vector"]) + (["part"] if parted else [])
     q_cols += ["bias"] if "bias" in queries.columns else []
     q_cols += ["seen"] if seen != "keep" else []
     i_cols = ["cid", "vector"] + (["bias"] if "bias" in items.columns else [])
@@ -108,7 +121,8 @@ def top_k_scores(queries: DataFrame, items: DataFrame, k: int | None, metric: st
     keep_n = k
 
     def score_chunk(qpdf: pd.DataFrame, cids: np.ndarray, im: np.ndarray, ibias) -> pd.DataFrame:
-        qm = _matrix(qpdf["q_vector"], width)
+        qm = (_sparse_matrix(qpdf["q_indices"], qpdf["q_values"], width) if sparse
+              else _matrix(qpdf["q_vector"], width))
         if metric == "cosine":
             qn = np.linalg.norm(qm, axis=1, keepdims=True)
             qm = np.divide(qm, qn, out=np.zeros_like(qm), where=qn > 0)

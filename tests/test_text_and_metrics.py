@@ -154,3 +154,18 @@ def test_loss_and_accuracy_matches_brute_force(spark):
     assert r["rows"] == len(pairs)
     assert r["loss"] == pytest.approx(sum(losses) / len(losses))
     assert r["accuracy"] == pytest.approx(acc)
+
+
+@pytest.mark.parametrize("model", ["tfidf", "embedding"])
+def test_sparse_and_dense_profiles_give_the_same_lists(spark, model):
+    import os
+    from clickwise.operators import recommend
+    from clickwise.plans import jobs
+    p = jobs.pipeline(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
+    requests, vectors = p.requests(), p.vectors(model)
+    cols = ["eid", "rank", "cid", "score"]
+    sparse = recommend.content_recommend(requests, vectors, 20, "mask", profiles="sparse").select(cols)
+    dense = recommend.content_recommend(requests, vectors, 20, "mask", profiles="dense").select(cols)
+    a = sorted((r.eid, r.rank, r.cid, round(r.score, 6)) for r in sparse.collect())
+    b = sorted((r.eid, r.rank, r.cid, round(r.score, 6)) for r in dense.collect())
+    assert a == b
