@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from clickwise.operators.features import seen_sets, set_profiles, sparse_set_profiles, vector_density
 
 # Below this share of non-zero entries, profiles are built from the
-# non-zero entries only.
-SPARSE_DENSITY = 0.25
+# non-zero entries only. One row per entry costs about as much as a hundred
+# elements of a dense vector sum, so only very wide, very sparse vectors
+# (one-hot over thousands of levels) gain.
+SPARSE_DENSITY = 1.0 / 64
 from clickwise.operators.scoring import top_k_scores
 
 
@@ -22,7 +24,7 @@ def content_recommend(requests: DataFrame, vectors: DataFrame, k: int = 200,
     empty-history requests are scored once. ``seen``: 'mask' (seen items
     score -10 and stay candidates), 'drop' or 'keep'. ``profiles``: 'sparse'
     builds profiles from non-zero entries only, 'dense' from whole vectors,
-    'auto' picks sparse for mostly-zero vectors (one-hot, TF-IDF).
+    'auto' picks sparse below a density of 1/64.
     Returns ``eid, cid, score, rank``.
     """
     sets = seen_sets(requests, vectors).checkpoint()
