@@ -5,8 +5,8 @@ named after the tables), runs one job of the recommendation pipeline and
 returns its result as a DataFrame. Stage tables are written to, and
 reused from, the shared folder named by ``spark.checkpoint.dir``.
 
-Sizes follow the defaults of the original notebooks (a 50,000-request
-test set, 80,100 training and 20,100 validation pairs, top-200 lists).
+Default sizes: a 50,000-request test set, 80,100 training and 20,100
+validation pairs, top-200 lists.
 Jobs that train a model need development rows; there the test set is
 capped at half of the interactions and the training and validation sizes
 shrink in proportion when fewer development rows exist.

@@ -24,9 +24,9 @@ from clickwise.session import apply_runtime_conf, work_path
 from clickwise.sources import readers, schemas
 
 RAW_TABLES = ["page_events", "click_export", "catalog_items", "item_embeddings", "stop_words"]
-REFERENCE_N_TEST = 50000
-REFERENCE_N_TRAIN = 80100
-REFERENCE_N_VAL = 20100
+DEFAULT_N_TEST = 50000
+DEFAULT_N_TRAIN = 80100
+DEFAULT_N_VAL = 20100
 DEFAULT_K = 200
 
 
@@ -43,7 +43,7 @@ class Pipeline:
     """Stage tables of one input folder, built once and reused."""
 
     def __init__(self, spark: SparkSession, input_dir: str, folder: str | None = None,
-                 n_test: int = REFERENCE_N_TEST, seed: int = 42, reuse: bool = True):
+                 n_test: int = DEFAULT_N_TEST, seed: int = 42, reuse: bool = True):
         apply_runtime_conf(spark)
         self.spark = spark
         self.input_dir = input_dir.rstrip("/")
@@ -224,9 +224,9 @@ class Pipeline:
     def train_validation(self) -> DataFrame:
         dev = self.dev()
         n_dev = dev.count()
-        n_train, n_val = REFERENCE_N_TRAIN, REFERENCE_N_VAL
+        n_train, n_val = DEFAULT_N_TRAIN, DEFAULT_N_VAL
         if n_dev < n_train + n_val:
-            n_train = int(math.floor(n_dev * REFERENCE_N_TRAIN / (REFERENCE_N_TRAIN + REFERENCE_N_VAL)))
+            n_train = int(math.floor(n_dev * DEFAULT_N_TRAIN / (DEFAULT_N_TRAIN + DEFAULT_N_VAL)))
             n_val = n_dev - n_train
         return self.table("train_validation", lambda: splits.train_validation_split(
             dev, n_train, n_val, self.seed), n_train=n_train, n_val=n_val, n_test=self.n_test(True))

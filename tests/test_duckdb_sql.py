@@ -4,7 +4,7 @@ import pytest
 
 from compare import assert_same, data_dir, duck
 from clickwise.plans import jobs
-from clickwise.plans import reference_sql as R
+from clickwise.plans import duckdb_sql as R
 
 CASES = {
     "clean_click_events": R.CLEAN_CLICK_EVENTS_SQL,
