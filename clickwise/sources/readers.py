@@ -27,7 +27,9 @@ def _read(spark: SparkSession, path: str, schema, fmt: str = "parquet",
           **options) -> DataFrame:
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        reader = reader.options(header=True, **options)
+        # Text is kept as written: leading and trailing spaces are data.
+        reader = reader.options(header=True, ignoreLeadingWhiteSpace=False,
+                                ignoreTrailingWhiteSpace=False, **options)
     return reader.format(fmt).load(path)
 
 
@@ -95,3 +97,36 @@ def read_requests_text(spark: SparkSession, path: str) -> DataFrame:
         F.from_json("prev_resp", "array<bigint>").alias("prev_resp"),
         F.from_json("future_resp", "array<bigint>").alias("future_resp"),
     )
+
+
+def read_wide_vectors(spark: SparkSession, path: str, id_col: str = "cid", prefix: str = "",
+                      fmt: str = "csv") -> DataFrame:
+    """A vector table stored one column per dimension, as ``(id_col, vector)``.
+
+    Dimension columns are those named ``prefix`` plus a number; they are
+    taken by name in numeric order, never by position, so stray index
+    columns or a reordered header cannot shift the vector. Values are read
+    as doubles.
+    """
+    import re
+    pattern = re.compile(rf"^{re.escape(prefix)}(\d+)$")
+    header = spark.read.options(header=True).format(fmt).load(path) if fmt == "csv" \
+        else spark.read.format(fmt).load(path)
+    dims = sorted((int(m.group(1)), c) for c in header.columns if (m := pattern.match(c)))
+    if not dims:
+        raise ValueError(f"no dimension columns named {prefix!r} + number in {path}")
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField(c, T.LongType() if c == id_col else
+                                         (T.DoubleType() if pattern.match(c) else T.StringType()))
+                           for c in header.columns])
+    table = spark.read.schema(schema).options(header=True).format(fmt).load(path) if fmt == "csv" \
+        else header
+    return table.select(F.col(id_col).cast("bigint").alias(id_col),
+                        F.array(*[F.col(c).cast("double") for _, c in dims]).alias("vector"))
+
+
+def write_wide_vectors(vectors: DataFrame, path: str, id_col: str = "cid", prefix: str = "") -> None:
+    """Write ``(id_col, vector)`` as CSV with one column per dimension."""
+    width = vectors.agg(F.max(F.size("vector"))).first()[0] or 0
+    (vectors.select(id_col, *[F.col("vector")[i].alias(f"{prefix}{i}") for i in range(width)])
+     .write.mode("errorifexists").options(header=True).csv(path))
