@@ -216,6 +216,46 @@ def vector_density(vectors: DataFrame) -> float:
     return float(row[0] or 0.0) / float(row[1])
 
 
+def prefix_profiles(requests: DataFrame, vectors: DataFrame, chunk: int = 64) -> DataFrame:
+    """Per request, the mean vector of its distinct earlier items that have a vector.
+
+    For requests whose ``prev_resp`` lists are prefixes of one ordered
+    sequence per browser (as :func:`clickwise.operators.history.build_requests`
+    makes them, or any subset of those rows). Each item enters a browser's
+    running sum at its first occurrence, so a profile is a prefix sum. The
+    sequence is cut into chunks of ``chunk`` positions: a request adds the
+    totals of the earlier chunks and the items of its own chunk up to its
+    position. Work is linear in the browser's rows (times ``chunk``), not
+    quadratic as with one exploded list per request.
+    Returns ``eid, profile`` (zeros when nothing earlier has a vector).
+    """
+    width = vectors.agg(F.max(F.size("vector"))).first()[0] or 0
+    longest = requests.groupBy("uid").agg(F.max_by("prev_resp", F.size("prev_resp")).alias("_seq"))
+    firsts = (longest.select("uid", F.posexplode("_seq").alias("_i", "cid"))
+              .groupBy("uid", "cid").agg((F.min("_i") + 1).alias("_f")))
+    events = (firsts.join(vectors.select("cid", array_to_vector("vector").alias("_v")), "cid")
+              .withColumn("_c", F.floor(F.col("_f") / chunk)))
+    totals = events.groupBy("uid", "_c").agg(Summarizer.sum(F.col("_v")).alias("_t"),
+                                             F.count(F.lit(1)).alias("_tn"))
+    rows = (requests.select("eid", "uid", F.size("prev_resp").alias("_q"))
+            .withColumn("_cq", F.floor(F.col("_q") / chunk)))
+    starts = rows.select("uid", "_cq").distinct()
+    before = (starts.join(totals, (starts["uid"] == totals["uid"]) & (totals["_c"] < starts["_cq"]))
+              .groupBy(starts["uid"], starts["_cq"])
+              .agg(Summarizer.sum(F.col("_t")).alias("_bs"), F.sum("_tn").alias("_bn")))
+    within = (rows.join(events.withColumnRenamed("uid", "_u"),
+                        (rows["uid"] == F.col("_u")) & (F.col("_c") == rows["_cq"]) & (F.col("_f") <= rows["_q"]))
+              .groupBy("eid").agg(Summarizer.sum(F.col("_v")).alias("_ws"), F.count(F.lit(1)).alias("_wn")))
+    zeros = F.array_repeat(F.lit(0.0), width)
+    joined = rows.join(before, ["uid", "_cq"], "left").join(within, "eid", "left")
+    def dense(c):
+        return F.when(F.col(c).isNotNull(), vector_to_array(c)).otherwise(zeros)
+    total = F.zip_with(dense("_bs"), dense("_ws"), lambda a, b: a + b)
+    n = (F.coalesce(F.col("_bn"), F.lit(0)) + F.coalesce(F.col("_wn"), F.lit(0))).cast("double")
+    return joined.select("eid", F.when(n > 0, F.transform(total, lambda x: x / n)).otherwise(zeros)
+                         .alias("profile"))
+
+
 def mean_profile(requests: DataFrame, vectors: DataFrame) -> DataFrame:
     """Per request, the mean vector of its distinct seen items with a vector."""
     sets = seen_sets(requests, vectors)

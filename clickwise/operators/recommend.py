@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickwise.operators.features import seen_sets, set_profiles, sparse_set_profiles, vector_density
+from clickwise.operators.features import (prefix_profiles, seen_sets, set_profiles, sparse_set_profiles,
+                                          vector_density)
 
 # Below this share of non-zero entries, profiles are built from the
 # non-zero entries only. One row per entry costs about as much as a hundred
@@ -16,7 +17,8 @@ from clickwise.operators.scoring import top_k_scores
 
 
 def content_recommend(requests: DataFrame, vectors: DataFrame, k: int = 200,
-                      seen: str = "mask", metric: str = "cosine", profiles: str = "auto") -> DataFrame:
+                      seen: str = "mask", metric: str = "cosine", profiles: str = "auto",
+                      histories: str = "lists") -> DataFrame:
     """Top ``k`` items per request by similarity to its mean seen-item profile.
 
     Candidates are the items of ``vectors`` (cid, vector). Requests with
@@ -24,12 +26,19 @@ def content_recommend(requests: DataFrame, vectors: DataFrame, k: int = 200,
     empty-history requests are scored once. ``seen``: 'mask' (seen items
     score -10 and stay candidates), 'drop' or 'keep'. ``profiles``: 'sparse'
     builds profiles from non-zero entries only, 'dense' from whole vectors,
-    'auto' picks sparse below a density of 1/64.
+    'auto' picks sparse below a density of 1/64. ``histories``: 'lists'
+    for any requests; 'prefix' for requests whose histories are prefixes
+    of one sequence per browser (built requests), which computes profiles
+    as running sums (see :func:`clickwise.operators.features.prefix_profiles`).
     Returns ``eid, cid, score, rank``.
     """
     sets = seen_sets(requests, vectors).checkpoint()
     if profiles not in ("auto", "sparse", "dense"):
         raise ValueError(f"unknown profile mode {profiles!r}; use 'auto', 'sparse' or 'dense'")
+    if histories not in ("lists", "prefix"):
+        raise ValueError(f"unknown history mode {histories!r}; use 'lists' or 'prefix'")
+    if histories == "prefix":
+        return _prefix_recommend(requests, vectors, k, seen, metric)
     if profiles == "sparse" or (profiles == "auto" and vector_density(vectors) < SPARSE_DENSITY):
         queries = sparse_set_profiles(sets, vectors).select(
             F.col("set_key").alias("qkey"), "indices", "values", "seen")
@@ -42,6 +51,26 @@ def content_recommend(requests: DataFrame, vectors: DataFrame, k: int = 200,
             .select("eid", "cid", "score", F.col("rank").cast("int").alias("rank")))
 
 
+def _prefix_recommend(requests: DataFrame, vectors: DataFrame, k: int, seen: str,
+                      metric: str) -> DataFrame:
+    """Content recommendations with running-sum profiles.
+
+    Requests with the same distinct history share one score list: their
+    key is the MD5 of the sorted distinct history (array functions, no
+    exploded rows), and one profile per key is scored.
+    """
+    keyed = requests.select(
+        "eid", F.array_sort(F.array_distinct(F.filter("prev_resp", lambda c: c.isNotNull()))).alias("seen"))
+    keyed = keyed.withColumn("qkey", F.md5(F.array_join("seen", ","))).checkpoint()
+    profiles = prefix_profiles(requests, vectors)
+    queries = (keyed.join(profiles, "eid")
+               .groupBy("qkey").agg(F.min_by(F.struct("profile", "seen"), F.col("eid")).alias("_p"))
+               .select("qkey", F.col("_p.profile").alias("vector"), F.col("_p.seen").alias("seen")))
+    ranked = top_k_scores(queries, vectors.select("cid", "vector"), k, metric=metric, seen=seen)
+    return (keyed.select("eid", "qkey").join(ranked, "qkey")
+            .select("eid", "cid", "score", F.col("rank").cast("int").alias("rank")))
+
+
 def collect_recommendations(recs: DataFrame) -> DataFrame:
     """One row per request: ``recommended_ids`` and ``scores`` in rank order."""
     folded = recs.groupBy("eid").agg(F.sort_array(F.collect_list(F.struct("rank", "cid", "score"))).alias("_r"))

@@ -168,7 +168,7 @@ class Pipeline:
     # -- content models ---------------------------------------------------------
     def content_recommendations(self, model: str, k: int = DEFAULT_K, seen: str = "mask") -> DataFrame:
         return self.table(f"recommendations_{model}", lambda: recommend.content_recommend(
-            self.requests(), self.vectors(model), k, seen), k=k, seen=seen)
+            self.requests(), self.vectors(model), k, seen, histories="prefix"), k=k, seen=seen)
 
     def report(self, model: str, requests: DataFrame, recs: DataFrame,
                ks=metrics.DEFAULT_KS, **params) -> DataFrame:

@@ -169,3 +169,19 @@ def test_sparse_and_dense_profiles_give_the_same_lists(spark, model):
     a = sorted((r.eid, r.rank, r.cid, round(r.score, 6)) for r in sparse.collect())
     b = sorted((r.eid, r.rank, r.cid, round(r.score, 6)) for r in dense.collect())
     assert a == b
+
+
+@pytest.mark.parametrize("model", ["onehot", "embedding"])
+def test_prefix_and_list_histories_give_the_same_lists(spark, model):
+    import os
+    from clickwise.operators import recommend
+    from clickwise.plans import jobs
+    p = jobs.pipeline(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
+    requests, vectors = p.requests(), p.vectors(model)
+    cols = ["eid", "rank", "cid", "score"]
+    for seen in ("mask", "drop"):
+        prefix = recommend.content_recommend(requests, vectors, 30, seen, histories="prefix").select(cols)
+        lists = recommend.content_recommend(requests, vectors, 30, seen, histories="lists").select(cols)
+        a = sorted((r.eid, r.rank, r.cid, round(r.score, 6)) for r in prefix.collect())
+        b = sorted((r.eid, r.rank, r.cid, round(r.score, 6)) for r in lists.collect())
+        assert a == b
