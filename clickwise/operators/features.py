@@ -234,26 +234,27 @@ def prefix_profiles(requests: DataFrame, vectors: DataFrame, chunk: int = 64) ->
     firsts = (longest.select("uid", F.posexplode("_seq").alias("_i", "cid"))
               .groupBy("uid", "cid").agg((F.min("_i") + 1).alias("_f")))
     events = (firsts.join(vectors.select("cid", array_to_vector("vector").alias("_v")), "cid")
-              .withColumn("_c", F.floor(F.col("_f") / chunk)))
-    totals = events.groupBy("uid", "_c").agg(Summarizer.sum(F.col("_v")).alias("_t"),
-                                             F.count(F.lit(1)).alias("_tn"))
+              .withColumn("_c", F.floor(F.col("_f") / chunk))).checkpoint()
+    # Chunk means with their counts; a weighted mean of means is the mean
+    # of all items, so vectors stay in MLlib's native aggregates throughout.
+    totals = events.groupBy(F.col("uid").alias("_tu"), "_c").agg(
+        Summarizer.mean(F.col("_v")).alias("_t"), F.count(F.lit(1)).cast("double").alias("_tn"))
     rows = (requests.select("eid", "uid", F.size("prev_resp").alias("_q"))
             .withColumn("_cq", F.floor(F.col("_q") / chunk)))
-    starts = rows.select("uid", "_cq").distinct()
-    before = (starts.join(totals, (starts["uid"] == totals["uid"]) & (totals["_c"] < starts["_cq"]))
-              .groupBy(starts["uid"], starts["_cq"])
-              .agg(Summarizer.sum(F.col("_t")).alias("_bs"), F.sum("_tn").alias("_bn")))
-    within = (rows.join(events.withColumnRenamed("uid", "_u"),
-                        (rows["uid"] == F.col("_u")) & (F.col("_c") == rows["_cq"]) & (F.col("_f") <= rows["_q"]))
-              .groupBy("eid").agg(Summarizer.sum(F.col("_v")).alias("_ws"), F.count(F.lit(1)).alias("_wn")))
+    starts = rows.select(F.col("uid").alias("_su"), F.col("_cq").alias("_sq")).distinct()
+    before = (starts.join(totals, (F.col("_su") == F.col("_tu")) & (F.col("_c") < F.col("_sq")))
+              .groupBy(F.col("_su").alias("uid"), F.col("_sq").alias("_cq"))
+              .agg(Summarizer.mean(F.col("_t"), F.col("_tn")).alias("_x"), F.sum("_tn").alias("_w")))
+    earlier_chunks = rows.join(before, ["uid", "_cq"]).select("eid", "_x", "_w")
+    same_chunk = (rows.join(events.select(F.col("uid").alias("_eu"), "_c", "_f", "_v"),
+                            (F.col("uid") == F.col("_eu")) & (F.col("_c") == F.col("_cq"))
+                            & (F.col("_f") <= F.col("_q")))
+                  .select("eid", F.col("_v").alias("_x"), F.lit(1.0).alias("_w")))
+    means = (earlier_chunks.unionByName(same_chunk).groupBy("eid")
+             .agg(Summarizer.mean(F.col("_x"), F.col("_w")).alias("_m")))
     zeros = F.array_repeat(F.lit(0.0), width)
-    joined = rows.join(before, ["uid", "_cq"], "left").join(within, "eid", "left")
-    def dense(c):
-        return F.when(F.col(c).isNotNull(), vector_to_array(c)).otherwise(zeros)
-    total = F.zip_with(dense("_bs"), dense("_ws"), lambda a, b: a + b)
-    n = (F.coalesce(F.col("_bn"), F.lit(0)) + F.coalesce(F.col("_wn"), F.lit(0))).cast("double")
-    return joined.select("eid", F.when(n > 0, F.transform(total, lambda x: x / n)).otherwise(zeros)
-                         .alias("profile"))
+    return rows.select("eid").join(means, "eid", "left").select(
+        "eid", F.when(F.col("_m").isNotNull(), vector_to_array("_m")).otherwise(zeros).alias("profile"))
 
 
 def mean_profile(requests: DataFrame, vectors: DataFrame) -> DataFrame:
