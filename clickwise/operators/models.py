@@ -290,3 +290,25 @@ def model_recommend(requests: DataFrame, model: ClickModel, user_vectors: DataFr
     ranked = top_k_scores(q.withColumnRenamed("uid", "qkey"), i, k, metric="dot", transform="sigmoid")
     return (requests.select("eid", "uid").join(ranked.withColumnRenamed("qkey", "uid"), "uid")
             .select("eid", "cid", "score", F.col("rank").cast("int").alias("rank")))
+
+
+def score_pairs_with(pairs: DataFrame, make_predict_fn, user_width: int, item_width: int,
+                     batch_size: int = 512) -> DataFrame:
+    """Click probabilities from a model trained elsewhere (for example an exported network).
+
+    ``make_predict_fn`` is called once per Python worker and returns a
+    function from a float32 matrix (user vector then item vector per row)
+    to one probability per row; MLlib's ``predict_batch_udf`` feeds it
+    Arrow batches of ``batch_size`` rows inside the tasks. Null vectors are
+    scored as zeros. Returns ``eid, uid, cid, label, probability``.
+    """
+    from pyspark.ml.functions import predict_batch_udf
+    from pyspark.sql import types as T
+
+    width = user_width + item_width
+    predict = predict_batch_udf(make_predict_fn, return_type=T.DoubleType(), batch_size=batch_size,
+                                input_tensor_shapes=[[width]])
+    features = F.concat(F.coalesce("user_vector", F.array_repeat(F.lit(0.0), user_width)),
+                        F.coalesce("item_vector", F.array_repeat(F.lit(0.0), item_width)))
+    return pairs.select("eid", "uid", "cid", "label",
+                        predict(features.cast("array<float>")).alias("probability"))

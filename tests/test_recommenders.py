@@ -122,3 +122,24 @@ def test_model_comparison_stacks_the_content_reports(spark):
     union = parts[0].unionByName(parts[1]).unionByName(parts[2])
     assert sorted(map(tuple, stacked.collect())) == sorted(map(tuple, union.collect()))
     assert set(r.model for r in stacked.select("model").distinct().collect()) == {"onehot", "tfidf", "embedding"}
+
+
+def test_pairs_scored_by_an_external_predictor(spark):
+    from test_models_and_sampling import _planted_pairs
+    pairs = _planted_pairs(spark).limit(50)
+
+    def make_predict_fn():
+        weights = np.array([1.0, -1.0, 0.5, 0.5, -0.5, -0.5], dtype=np.float32)
+
+        def predict(x):
+            return 1.0 / (1.0 + np.exp(-(x @ weights)))
+        return predict
+
+    got = models.score_pairs_with(pairs, make_predict_fn, 2, 4, batch_size=8).toPandas().set_index("eid")
+    rows = pairs.toPandas()
+    assert len(got) == len(rows)
+    weights = np.array([1.0, -1.0, 0.5, 0.5, -0.5, -0.5], dtype=np.float32)
+    for _, r in rows.iterrows():
+        x = np.concatenate([r["user_vector"], r["item_vector"]]).astype(np.float32)
+        want = 1.0 / (1.0 + np.exp(-(x @ weights)))
+        assert abs(got.loc[r["eid"], "probability"] - float(want)) < 1e-6
