@@ -205,3 +205,14 @@ def test_stream_restart_gives_no_loss_and_no_repeats(spark):
     first = streaming.run_clean_events(spark, source, f"{base}/sink", f"{base}/checkpoint").count()
     again = streaming.run_clean_events(spark, source, f"{base}/sink", f"{base}/checkpoint").count()
     assert first == again == jobs.clean_click_events(spark, _data("odd")).count()
+
+
+@pytest.mark.parametrize("n", [0, 1, 7, 150, 499, 500, 505])
+def test_first_in_hash_order_matches_a_full_sort(spark, n):
+    import hashlib
+    from clickwise.operators import splits
+    df = spark.range(500).select(F.concat(F.lit("k"), F.col("id").cast("string")).alias("eid"))
+    got = [r.eid for r in splits.first_in_hash_order(df, n, seed=42).orderBy("_p").collect()]
+    keys = [f"k{i}" for i in range(500)]
+    want = sorted(keys, key=lambda k: (hashlib.md5(f"42:{k}".encode()).hexdigest(), k))[:n]
+    assert got == want
