@@ -10,9 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,17 +84,6 @@ def split_factors(factors: DataFrame) -> tuple[DataFrame, DataFrame]:
     return users, items
 
 
-def stand_in_factors(item_vectors: DataFrame, dev_interactions: DataFrame, rank: int = 5) -> DataFrame:
-    """Fixed factors for checking scoring: item factors are the first ``rank``
-    vector values; user factors the mean of their dev items' factors."""
-    items = item_vectors.select("cid", F.slice("vector", 1, rank).alias("factors"))
-    users = (dev_interactions.select("uid", "cid").join(items, "cid")
-             .groupBy("uid").agg(Summarizer.mean(array_to_vector("factors")).alias("_m"))
-             .select("uid", vector_to_array("_m").alias("factors")))
-    return (users.select(F.lit("user").alias("side"), F.col("uid").alias("id"), "factors")
-            .unionByName(items.select(F.lit("item").alias("side"), F.col("cid").alias("id"), "factors")))
-
-
 def predict_ratings(factors: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Dot product of user and item factors, for given pairs or for all pairs.
 

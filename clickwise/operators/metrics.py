@@ -185,11 +185,15 @@ def classification_report(pairs: DataFrame, label: str = "label", probability: s
 
 
 def loss_and_accuracy(pairs: DataFrame, label: str = "label", probability: str = "probability",
-                      eps: float = 1e-7) -> DataFrame:
-    """Binary cross-entropy (probabilities clipped) and accuracy (0.5 counts as 0)."""
+                      eps: float = 1e-7, by: str | None = None) -> DataFrame:
+    """Binary cross-entropy (probabilities clipped) and accuracy (0.5 counts as 0).
+
+    One row, or one row per value of ``by`` when given.
+    """
     y = F.col(label).cast("double")
     p = F.least(F.greatest(F.col(probability), F.lit(eps)), F.lit(1.0 - eps))
     loss = -(y * F.log(p) + (1.0 - y) * F.log(1.0 - p))
     predicted = (F.col(probability) > 0.5).cast("double")
-    return pairs.agg(F.count(F.lit(1)).alias("rows"), F.avg(loss).alias("loss"),
-                     F.avg((predicted == y).cast("double")).alias("accuracy"))
+    aggs = [F.count(F.lit(1)).alias("rows"), F.avg(loss).alias("loss"),
+            F.avg((predicted == y).cast("double")).alias("accuracy")]
+    return pairs.groupBy(by).agg(*aggs) if by else pairs.agg(*aggs)

@@ -174,14 +174,17 @@ def training_history(train: DataFrame, validation: DataFrame, max_epochs: int =
     train_data = shell.features(train).select("eid", "uid", "cid", "label", "features").checkpoint()
     val_data = shell.features(validation).select("eid", "uid", "cid", "label", "features").checkpoint()
 
-    def evaluate(model, data):
-        scored = model.transform(data).select("label", vector_to_array("probability")[1].alias("probability"))
-        r = loss_and_accuracy(scored).first()
-        return float(r["loss"]), float(r["accuracy"])
+    both = (train_data.withColumn("_set", F.lit("train"))
+            .unionByName(val_data.withColumn("_set", F.lit("validation"))))
 
     def run_epoch(epoch):
         model = _fm(factor_size, epoch, step, reg, seed).fit(train_data)
-        return epoch, model, evaluate(model, train_data), evaluate(model, val_data)
+        scored = model.transform(both).select(
+            "_set", "label", vector_to_array("probability")[1].alias("probability"))
+        # One pass scores both sets.
+        result = {r["_set"]: (float(r["loss"]), float(r["accuracy"]))
+                  for r in loss_and_accuracy(scored, by="_set").collect()}
+        return epoch, model, result["train"], result["validation"]
 
     rows, best, best_loss, since, best_model, stopped = [], 0, math.inf, 0, None, False
     with ThreadPoolExecutor(max_workers=max(1, concurrent)) as pool:

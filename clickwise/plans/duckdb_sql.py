@@ -545,57 +545,6 @@ ratings AS (
 
 RATING_MATRIX_SQL = "WITH " + SPLIT_LEARNED + "," + RATING_CTES + "\nSELECT * FROM ratings"
 
-STAND_IN_CTES = """
-item_f AS (SELECT cid, vector[1:5] AS f FROM item_vecs),
-dev_rows AS (SELECT i.uid, i.cid FROM interactions i JOIN lookups l USING (eid) WHERE l.split = 'dev'),
-user_parts AS (
-  SELECT uid, idx, avg(v) AS v FROM (
-    SELECT d.uid, generate_subscripts(f.f, 1) AS idx, unnest(f.f) AS v FROM dev_rows d JOIN item_f f USING (cid))
-  GROUP BY uid, idx
-),
-user_f AS (SELECT uid, list(v ORDER BY idx) AS f FROM user_parts GROUP BY uid),
-preds AS (
-  SELECT r.uid, r.cid, list_dot_product(u.f, i.f) AS prediction
-  FROM ratings r JOIN user_f u USING (uid) JOIN item_f i USING (cid)
-)"""
-
-FACTOR_CHAIN = ("WITH " + REQUESTS_LEARNED + "," + CATALOG_CTES + "," + EMBEDDING_CTES + "," + RATING_CTES
-                + "," + STAND_IN_CTES)
-
-PREDICT_RATINGS_SQL = FACTOR_CHAIN + "\nSELECT * FROM preds"
-
-OBSERVED_MSE_SQL = FACTOR_CHAIN + """
-SELECT count(*) AS n, avg(pow(rating - prediction, 2)) AS mse
-FROM ratings JOIN preds USING (uid, cid) WHERE rating > 0"""
-
-RANDOM_BASELINE_MSE_SQL = FACTOR_CHAIN + """
-SELECT count(*) AS n, avg(pow(rating - prediction, 2)) AS model_mse,
-  avg(pow(rating - ('0x' || substr(md5('42:' || uid || ':' || cid), 1, 15))::BIGINT / 1152921504606846976.0, 2))
-    AS random_mse
-FROM ratings JOIN preds USING (uid, cid) WHERE rating > 0"""
-
-FACTOR_RECOMMEND_SQL = FACTOR_CHAIN + """,
-user_scores AS (
-  SELECT u.uid, i.cid,
-    CASE WHEN list_dot_product(u.f, u.f) = 0 OR list_dot_product(i.f, i.f) = 0 THEN 0.0
-         ELSE round(list_dot_product(u.f, i.f) / sqrt(list_dot_product(u.f, u.f) * list_dot_product(i.f, i.f)), 9)
-    END AS score
-  FROM user_f u CROSS JOIN item_f i WHERE u.uid IN (SELECT uid FROM requests)
-),
-ranked AS (
-  SELECT uid, cid, score, row_number() OVER (PARTITION BY uid ORDER BY score DESC, cid) AS rank FROM user_scores
-)
-SELECT r.eid, k.cid, k.score, CAST(k.rank AS INTEGER) AS rank
-FROM requests r JOIN ranked k USING (uid) WHERE k.rank <= 200"""
-
-COLD_START_RECOMMEND_SQL = FACTOR_CHAIN + """
-SELECT eid, cid, 0.0 AS score, CAST(rank AS INTEGER) AS rank FROM (
-  SELECT r.eid, i.cid, row_number() OVER (PARTITION BY r.eid ORDER BY md5('42:' || r.eid || ':' || i.cid), i.cid)
-    AS rank
-  FROM requests r CROSS JOIN (SELECT DISTINCT cid FROM items) i
-  WHERE r.uid NOT IN (SELECT uid FROM user_f))
-WHERE rank <= 200"""
-
 NEGATIVE_CTES = """
 train_rows AS (SELECT eid, uid, cid FROM train_validation WHERE set = 'train'),
 neg_users AS (SELECT uid, row_number() OVER (ORDER BY uid) - 1 AS ui FROM (SELECT DISTINCT uid FROM train_rows)),

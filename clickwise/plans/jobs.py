@@ -14,6 +14,7 @@ shrink in proportion when fewer development rows exist.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -176,14 +177,18 @@ def item_text(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def catalog_upsert(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Merge the catalog export, in three batches plus one replayed batch, into a table."""
+    """Merge the catalog export into the current catalog table (latest export wins).
+
+    The table persists across runs in the stage folder; merging is a
+    maximum per ItemId, so a rerun, or exports applied in any split or
+    order, give the same table.
+    """
     p = pipeline(spark, input_dir)
-    table = _out(spark, p, "catalog_current")
-    export = p.raw("catalog_items")
-    batch_of = F.pmod(F.xxhash64("ItemId", "Exported"), F.lit(3))
-    for b in (2, 0, 1, 0):
-        merged = catalog.merge_catalog(load_table(spark, table), export.where(batch_of == b))
-        save_table(merged, table)
+    # One current table per input folder: new exports of that folder merge into it.
+    folder_key = hashlib.sha256(p.input_dir.encode()).hexdigest()[:16]
+    table = f"{p.folder}/catalog_current/{folder_key}"
+    merged = catalog.merge_catalog(load_table(spark, table), p.raw("catalog_items"))
+    save_table(merged, table)
     return load_table(spark, table).select("ItemId", "Heading", "Category", "Exported")
 
 
@@ -353,33 +358,33 @@ def factorize_ratings(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def predict_ratings(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Dot products of stand-in factors for every rated pair."""
+    """Dot products of the fitted factors for every rated pair."""
     p = pipeline(spark, input_dir)
-    return factorization.predict_ratings(p.stand_in_factors(), p.ratings())
+    return factorization.predict_ratings(p.factors()[0], p.ratings())
 
 
 def observed_mse(spark: SparkSession, input_dir: str) -> DataFrame:
-    """MSE of stand-in predictions over ratings above 0."""
+    """MSE of the fitted factors' predictions over ratings above 0."""
     p = pipeline(spark, input_dir)
     return metrics.observed_mse(p.ratings(), predict_ratings(spark, input_dir))
 
 
 def random_baseline_mse(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Stand-in model MSE next to that of seeded uniform predictions."""
+    """Fitted-model MSE next to that of seeded uniform predictions on the same ratings."""
     p = pipeline(spark, input_dir)
     return metrics.random_baseline_mse(p.ratings(), predict_ratings(spark, input_dir))
 
 
 def factor_recommend(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Top-200 items per request from stand-in factors by cosine; no seen mask."""
+    """Top-200 items per request from the fitted factors by cosine; no seen mask."""
     p = pipeline(spark, input_dir)
-    return factorization.factor_recommend(p.requests(True), p.stand_in_factors(), 200, "cosine")
+    return factorization.factor_recommend(p.requests(True), p.factors()[0], 200, "cosine")
 
 
 def cold_start_recommend(spark: SparkSession, input_dir: str) -> DataFrame:
-    """200 seeded pseudo-random items for requests whose browser has no factors."""
+    """200 seeded pseudo-random items for requests whose browser has no fitted factors."""
     p = pipeline(spark, input_dir)
-    return factorization.cold_start_recommend(p.requests(True), p.stand_in_factors(), p.catalog_cids(), 200, 42)
+    return factorization.cold_start_recommend(p.requests(True), p.factors()[0], p.catalog_cids(), 200, 42)
 
 
 def factorization_evaluation_run(spark: SparkSession, input_dir: str) -> DataFrame:

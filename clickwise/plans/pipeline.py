@@ -203,10 +203,6 @@ class Pipeline:
                           **params)
         return table, hist
 
-    def stand_in_factors(self) -> DataFrame:
-        return self.table("stand_in_factors", lambda: factorization.stand_in_factors(
-            self.embeddings(), self.dev_interactions()), n_test=self.n_test(True))
-
     def factorization_recommendations(self, k: int = DEFAULT_K) -> DataFrame:
         def build():
             requests = self.requests(True)

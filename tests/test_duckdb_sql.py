@@ -50,11 +50,6 @@ CASES = {
     "click_export_interactions": R.CLICK_EXPORT_INTERACTIONS_SQL,
     "train_validation_split": R.TRAIN_VALIDATION_SPLIT_SQL,
     "rating_matrix": R.RATING_MATRIX_SQL,
-    "predict_ratings": R.PREDICT_RATINGS_SQL,
-    "observed_mse": R.OBSERVED_MSE_SQL,
-    "random_baseline_mse": R.RANDOM_BASELINE_MSE_SQL,
-    "factor_recommend": R.FACTOR_RECOMMEND_SQL,
-    "cold_start_recommend": R.COLD_START_RECOMMEND_SQL,
     "negative_samples": R.NEGATIVE_SAMPLES_SQL,
     "training_pairs": R.TRAINING_PAIRS_SQL,
     "training_set_audit": R.TRAINING_SET_AUDIT_SQL,

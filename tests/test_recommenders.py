@@ -143,3 +143,78 @@ def test_pairs_scored_by_an_external_predictor(spark):
         x = np.concatenate([r["user_vector"], r["item_vector"]]).astype(np.float32)
         want = 1.0 / (1.0 + np.exp(-(x @ weights)))
         assert abs(got.loc[r["eid"], "probability"] - float(want)) < 1e-6
+
+
+def _factor_table(spark):
+    # Made-up factors: a zero vector, a tie and a negative direction.
+    users = [(1, [1.0, 0.0]), (2, [0.0, 0.0]), (3, [-1.0, 1.0])]
+    items = [(10, [1.0, 0.0]), (11, [2.0, 0.0]), (12, [0.0, 1.0]), (13, [-1.0, -1.0]), (14, [0.0, 0.0])]
+    rows = [("user", u, f) for u, f in users] + [("item", i, f) for i, f in items]
+    return spark.createDataFrame(rows, "side string, id bigint, factors array<double>"), dict(users), dict(items)
+
+
+@pytest.mark.parametrize("metric", ["cosine", "dot"])
+def test_factor_recommend_matches_brute_force(spark, metric):
+    from clickwise.operators import factorization
+    factors, users, items = _factor_table(spark)
+    requests = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3), ("d", 3), ("e", 9)], "eid string, uid bigint")
+    got = factorization.factor_recommend(requests, factors, 3, metric).collect()
+    have = {}
+    for r in sorted(got, key=lambda r: (r.eid, r.rank)):
+        have.setdefault(r.eid, []).append((r.cid, r.score))
+    assert set(have) == {"a", "b", "c", "d"}
+    for eid, uid in [("a", 1), ("b", 2), ("c", 3), ("d", 3)]:
+        u = np.array(users[uid])
+        scores = []
+        for cid, v in items.items():
+            v = np.array(v)
+            if metric == "dot":
+                s = float(u @ v)
+            else:
+                d = np.linalg.norm(u) * np.linalg.norm(v)
+                s = float(u @ v / d) if d > 0 else 0.0
+            scores.append((-round(s, 9), cid))
+        want = [cid for _, cid in sorted(scores)[:3]]
+        assert [c for c, _ in have[eid]] == want
+
+
+def test_cold_start_picks_smallest_hashes(spark):
+    import hashlib
+    from clickwise.operators import factorization
+    factors, _, _ = _factor_table(spark)
+    requests = spark.createDataFrame([("a", 1), ("x", 7), ("y", 8)], "eid string, uid bigint")
+    cids = spark.range(40).select(F.col("id").alias("cid"))
+    got = factorization.cold_start_recommend(requests, factors, cids, 5, 42).collect()
+    assert {r.eid for r in got} == {"x", "y"}
+    for eid in ("x", "y"):
+        want = sorted(range(40), key=lambda c: (hashlib.md5(f"42:{eid}:{c}".encode()).hexdigest(), c))[:5]
+        have = [r.cid for r in sorted((r for r in got if r.eid == eid), key=lambda r: r.rank)]
+        assert have == want
+        assert all(r.score == 0.0 for r in got)
+
+
+def test_predictions_are_factor_dot_products(spark):
+    from clickwise.operators import factorization
+    factors, users, items = _factor_table(spark)
+    pairs = spark.createDataFrame([(1, 10), (3, 13), (2, 12), (9, 10)], "uid bigint, cid bigint")
+    got = {(r.uid, r.cid): r.prediction for r in factorization.predict_ratings(factors, pairs).collect()}
+    assert set(got) == {(1, 10), (3, 13), (2, 12)}
+    for (u, c), value in got.items():
+        assert value == pytest.approx(float(np.dot(users[u], items[c])))
+
+
+def test_fitted_factor_lists_and_cold_starts_cover_every_request(spark):
+    folder = _data("odd")
+    p = jobs.pipeline(spark, folder)
+    warm = jobs.factor_recommend(spark, folder)
+    cold = jobs.cold_start_recommend(spark, folder)
+    requests = p.requests(True).select("eid")
+    assert warm.select("eid").distinct().join(cold.select("eid").distinct(), "eid").count() == 0
+    served = warm.unionByName(cold)
+    k = min(200, p.catalog_cids().count())
+    counts = served.groupBy("eid").agg(F.count("*").alias("n"), F.max("rank").alias("top"))
+    assert counts.count() <= requests.count()
+    assert counts.where((F.col("n") != F.col("top")) | (F.col("n") > k)).count() == 0
+    assert cold.groupBy("eid").count().where(F.col("count") != k).count() == 0
+    report = jobs.random_baseline_mse(spark, folder).first()
+    assert report["model_mse"] < report["random_mse"]
