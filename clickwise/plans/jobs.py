@@ -93,8 +93,10 @@ def click_export_interactions(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def encode_ids(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Dense code dictionaries of browsers and items (written)."""
-    return pipeline(spark, input_dir).codes()
+    """Dense code dictionaries of browsers and items (each also written as its own table)."""
+    p = pipeline(spark, input_dir)
+    p.dictionaries()
+    return p.codes()
 
 
 def bucket_rare(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -128,8 +130,10 @@ def engagement_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def holdout_split(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Hash-ordered test (50,000) / dev split of the interactions (lookups written)."""
-    return pipeline(spark, input_dir).split()
+    """Hash-ordered test (50,000) / dev split of the interactions (dev and test lookups written)."""
+    p = pipeline(spark, input_dir)
+    p.lookups()
+    return p.split()
 
 
 def build_requests(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -483,12 +487,17 @@ def click_model_evaluation_run(spark: SparkSession, input_dir: str) -> DataFrame
     p.table("click_classification_report",
             lambda: metrics.classification_report(_validation_scores(spark, input_dir, False)),
             n_test=p.n_test(True))
-    return p.model_run(False)
+    report = p.model_run(False)
+    p.click_model(False)[0].fm.write().save(f"{_out(spark, p, 'click_model')}/{uuid.uuid4().hex}")
+    return report
 
 
 def hybrid_model_evaluation_run(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Whole hybrid-model run: fit with id representations, top-200 lists, report."""
-    return pipeline(spark, input_dir).model_run(True)
+    """Whole hybrid-model run: fit with id representations, top-200 lists, report (model saved)."""
+    p = pipeline(spark, input_dir)
+    report = p.model_run(True)
+    p.click_model(True)[0].fm.write().save(f"{_out(spark, p, 'hybrid_model')}/{uuid.uuid4().hex}")
+    return report
 
 
 # -- streams and summaries -----------------------------------------------------------------

@@ -267,14 +267,26 @@ class Pipeline:
                            k=k, n_test=self.n_test(True))
 
     # -- summaries ----------------------------------------------------------------
+    def dictionaries(self) -> tuple[DataFrame, DataFrame]:
+        """The browser and item dictionaries as two written lookup tables."""
+        return (self.table("user_dictionary", lambda: encoding.dictionary(self.codes(), "user", "UserId", "uid")),
+                self.table("item_dictionary", lambda: encoding.dictionary(
+                    self.codes(), "item", "ContentItemId", "cid")))
+
+    def lookups(self, learned: bool = False) -> tuple[DataFrame, DataFrame]:
+        """The dev and test lookups as two written tables."""
+        n = self.n_test(learned)
+        return (self.table("dev_lookup", lambda: self.split(learned).where("split = 'dev'").drop("split"), n_test=n),
+                self.table("test_lookup", lambda: self.split(learned).where("split = 'test'").drop("split"),
+                           n_test=n))
+
     def prepared_counts(self) -> DataFrame:
         """Row count of every written preparation table."""
-        tables = [("clean_events", self.clean()), ("user_dictionary", self.codes().where("kind = 'user'")),
-                  ("item_dictionary", self.codes().where("kind = 'item'")),
+        users, items = self.dictionaries()
+        dev, test = self.lookups()
+        tables = [("clean_events", self.clean()), ("user_dictionary", users), ("item_dictionary", items),
                   ("event_features", self.features()), ("interactions", self.interactions()),
                   ("users", self.context()), ("user_vectors", self.user_vectors()),
-                  ("dev_lookup", self.split().where("split = 'dev'")),
-                  ("test_lookup", self.split().where("split = 'test'")),
-                  ("requests", self.requests())]
+                  ("dev_lookup", dev), ("test_lookup", test), ("requests", self.requests())]
         rows = [(name, int(df.count())) for name, df in tables]
         return self.spark.createDataFrame(rows, "table_name string, rows bigint")
