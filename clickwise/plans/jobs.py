@@ -357,8 +357,17 @@ def rating_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def factorize_ratings(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Rank-5 ALS factors of the observed ratings (saved with a per-iteration loss table)."""
-    return pipeline(spark, input_dir).factors()[0]
+    """Rank-5 ALS factors of the observed ratings.
+
+    Saved as one table per side (user and item factors) next to the
+    combined table and a per-iteration training-loss table.
+    """
+    p = pipeline(spark, input_dir)
+    factors, _ = p.factors()
+    users, items = factorization.split_factors(factors)
+    p.table("user_factors", lambda: users, n_test=p.n_test(True))
+    p.table("item_factors", lambda: items, n_test=p.n_test(True))
+    return factors
 
 
 def predict_ratings(spark: SparkSession, input_dir: str) -> DataFrame:
