@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from clickwise.functions.events import (DEFAULT_PARAM_KEYS, empty_to_null, event_time,
                                         key_repeated, param_text, parse_export_time, user_key)
-from clickwise.functions.ordering import with_global_position
 
 CLICK_EVENT = "page_click_op"
 
@@ -57,18 +56,32 @@ def clean_click_events(page_events: DataFrame) -> DataFrame:
     return flatten_clicks(page_events).distinct()
 
 
+# Up to this many input files, the per-file offsets are broadcast (one short
+# row per file); beyond it they are joined like any table.
+OFFSET_BROADCAST_FILES = 100_000
+
+
 def file_positions(page_events: DataFrame) -> DataFrame:
     """Add ``row_number``: the 0-based position of each event in its export.
 
-    A single-file export uses Parquet's row index directly; several files
-    are numbered in (file path, row index) order without a global sort.
+    Files are taken in path order and rows in Parquet row order. Each row's
+    position is its file's offset (rows in earlier files) plus its row index
+    in the file: one small aggregate of rows per file, no sort of the events.
     """
     with_meta = page_events.select("*", F.col("_metadata.file_path").alias("_file"),
                                    F.col("_metadata.row_index").alias("_row_index"))
-    if len(page_events.inputFiles()) <= 1:
+    n_files = len(page_events.inputFiles())
+    if n_files <= 1:
         return with_meta.withColumn("row_number", F.col("_row_index")).drop("_file", "_row_index")
-    return with_global_position(with_meta, ["_file", "_row_index"], "row_number") \
-        .drop("_file", "_row_index")
+    counts = with_meta.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
+    # One row per input file, so a window over all of them is small.
+    offsets = counts.select("_file", F.coalesce(F.sum("_rows").over(
+        Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    if n_files <= OFFSET_BROADCAST_FILES:
+        offsets = F.broadcast(offsets)
+    return (with_meta.join(offsets, "_file")
+            .withColumn("row_number", F.col("_offset") + F.col("_row_index"))
+            .drop("_file", "_row_index", "_offset"))
 
 
 def event_params(page_events: DataFrame, keys: list[str] | None = None) -> DataFrame:

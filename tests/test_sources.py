@@ -62,3 +62,21 @@ def test_saved_table_is_committed_and_reloaded(spark):
     df = spark.range(5).withColumn("x", F.col("id") * 2)
     save_table(df, path)
     assert _rows(load_table(spark, path)) == _rows(df)
+
+
+def test_event_positions_across_several_files(spark):
+    from clickwise.operators import events
+    source = os.path.join(_data("sf0.001"), "page_events.parquet")
+    single = events.event_params(readers.read_page_events(spark, source))
+    path = fresh_path(spark, "split-export")
+    raw = readers.read_page_events(spark, source)
+    n = raw.count()
+    # Three files whose path order is the original row order.
+    with_pos = events.file_positions(raw)
+    for i, (lo, hi) in enumerate([(0, 100), (100, 450), (450, n)]):
+        (with_pos.where((F.col("row_number") >= lo) & (F.col("row_number") < hi)).orderBy("row_number")
+         .drop("row_number").coalesce(1).write.parquet(f"{path}/part={i}"))
+    parts = readers.read_page_events(spark, f"{path}/part=*")
+    assert len(parts.inputFiles()) == 3
+    several = events.event_params(parts)
+    assert _rows(several) == _rows(single)
