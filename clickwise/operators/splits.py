@@ -28,10 +28,12 @@ def first_in_hash_order(df: DataFrame, n: int, seed: int = SEED, key: str = "eid
         return keyed.limit(0).withColumn("_p", F.lit(0).cast("bigint"))
     share = min(1.0, n / max(total, 1) * (1.0 + 6.0 / math.sqrt(n)) + 100.0 / max(total, 1))
     while True:
+        if share >= 1.0:
+            candidates = keyed
+            break
         cutoff = int(share * 16 ** 15)
-        candidates = keyed.where(hash60(seed, F.col(key)) <= F.lit(cutoff)) if share < 1.0 else keyed
-        candidates = candidates.checkpoint()
-        if share >= 1.0 or candidates.count() >= n:
+        candidates = keyed.where(hash60(seed, F.col(key)) <= F.lit(cutoff)).checkpoint()
+        if candidates.count() >= n:
             break
         share = min(1.0, share * 2)
     numbered = with_global_position(candidates, ["_h", key], "_p")
