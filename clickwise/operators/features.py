@@ -216,7 +216,8 @@ def vector_density(vectors: DataFrame) -> float:
     return float(row[0] or 0.0) / float(row[1])
 
 
-def prefix_profiles(requests: DataFrame, vectors: DataFrame, chunk: int = 64) -> DataFrame:
+def prefix_profiles(requests: DataFrame, vectors: DataFrame, chunk: int = 64,
+                    wanted: DataFrame | None = None) -> DataFrame:
     """Per request, the mean vector of its distinct earlier items that have a vector.
 
     For requests whose ``prev_resp`` lists are prefixes of one ordered
@@ -227,6 +228,8 @@ def prefix_profiles(requests: DataFrame, vectors: DataFrame, chunk: int = 64) ->
     totals of the earlier chunks and the items of its own chunk up to its
     position. Work is linear in the browser's rows (times ``chunk``), not
     quadratic as with one exploded list per request.
+    ``wanted`` (a table of ``eid``) limits the output to those requests;
+    all requests still define the browsers' sequences.
     Returns ``eid, profile`` (zeros when nothing earlier has a vector).
     """
     width = vectors.agg(F.max(F.size("vector"))).first()[0] or 0
@@ -241,6 +244,8 @@ def prefix_profiles(requests: DataFrame, vectors: DataFrame, chunk: int = 64) ->
         Summarizer.mean(F.col("_v")).alias("_t"), F.count(F.lit(1)).cast("double").alias("_tn"))
     rows = (requests.select("eid", "uid", F.size("prev_resp").alias("_q"))
             .withColumn("_cq", F.floor(F.col("_q") / chunk)))
+    if wanted is not None:
+        rows = rows.join(wanted.select("eid"), "eid", "left_semi")
     starts = rows.select(F.col("uid").alias("_su"), F.col("_cq").alias("_sq")).distinct()
     before = (starts.join(totals, (F.col("_su") == F.col("_tu")) & (F.col("_c") < F.col("_sq")))
               .groupBy(F.col("_su").alias("uid"), F.col("_sq").alias("_cq"))

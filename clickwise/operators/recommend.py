@@ -62,10 +62,11 @@ def _prefix_recommend(requests: DataFrame, vectors: DataFrame, k: int, seen: str
     keyed = requests.select(
         "eid", F.array_sort(F.array_distinct(F.filter("prev_resp", lambda c: c.isNotNull()))).alias("seen"))
     keyed = keyed.withColumn("qkey", F.md5(F.array_join("seen", ","))).checkpoint()
-    profiles = prefix_profiles(requests, vectors)
-    queries = (keyed.join(profiles, "eid")
-               .groupBy("qkey").agg(F.min_by(F.struct("profile", "seen"), F.col("eid")).alias("_p"))
-               .select("qkey", F.col("_p.profile").alias("vector"), F.col("_p.seen").alias("seen")))
+    # One representative request per distinct history; only those get profiles.
+    reps = keyed.groupBy("qkey").agg(F.min("eid").alias("eid"))
+    profiles = prefix_profiles(requests, vectors, wanted=reps)
+    queries = (reps.join(keyed.select("eid", "seen"), "eid").join(profiles, "eid")
+               .select("qkey", F.col("profile").alias("vector"), "seen"))
     ranked = top_k_scores(queries, vectors.select("cid", "vector"), k, metric=metric, seen=seen)
     return (keyed.select("eid", "qkey").join(ranked, "qkey")
             .select("eid", "cid", "score", F.col("rank").cast("int").alias("rank")))
