@@ -80,3 +80,41 @@ def test_event_positions_across_several_files(spark):
     assert len(parts.inputFiles()) == 3
     several = events.event_params(parts)
     assert _rows(several) == _rows(single)
+
+
+def test_replayed_micro_batch_does_not_double_count(spark):
+    from clickwise.streaming import clicks as streaming
+    clean = jobs.clean_click_events(spark, _data("odd"))
+    table = fresh_path(spark, "daily-table")
+    first, second = clean.randomSplit([0.5, 0.5], seed=3)
+    streaming.merge_daily_batch(first, 0, table)
+    streaming.merge_daily_batch(second, 1, table)
+    streaming.merge_daily_batch(second, 1, table)
+    streaming.merge_daily_batch(first, 0, table)
+    got = streaming.read_daily_table(spark, table)
+    want = (clean.groupBy("UserId", "ContentItemId", F.to_date("EventTimestamp").alias("Date"))
+            .agg(F.count(F.lit(1)).alias("clicks"),
+                 F.coalesce(F.sum("EngagementTimeMsec"), F.lit(0.0)).alias("engagement_ms")))
+    cols = ["UserId", "ContentItemId", "Date", "clicks", "engagement_ms"]
+    round_ = lambda rows: sorted(((r[0], r[1], r[2], r[3], round(r[4], 6)) for r in rows), key=repr)
+    assert round_(got.select(cols).collect()) == round_(want.select(cols).collect())
+
+
+def test_uncommitted_write_is_never_reused(spark):
+    from clickwise.plans.cache import load_or_build
+    folder = fresh_path(spark, "cache")
+    built = []
+
+    def build():
+        built.append(1)
+        return spark.range(3)
+
+    first = load_or_build(spark, folder, "t", build, {"p": 1})
+    again = load_or_build(spark, folder, "t", build, {"p": 1})
+    assert len(built) == 1 and _rows(first) == _rows(again)
+    other = load_or_build(spark, folder, "t", build, {"p": 2})
+    assert len(built) == 2 and other.count() == 3
+    # A write that stopped before its commit marker: data files without a marker.
+    partial = fresh_path(spark, "partial")
+    spark.range(2).write.parquet(f"{partial}/attempt=0")
+    assert load_table(spark, partial) is None
