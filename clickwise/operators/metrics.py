@@ -26,7 +26,32 @@ def first_positions(recs: DataFrame) -> DataFrame:
     return numbered.select("eid", firsts.alias("_firsts"))
 
 
-def request_metrics(requests: DataFrame, recs: DataFrame, ks=DEFAULT_KS) -> DataFrame:
+def _future_hits(requests: DataFrame, positions: DataFrame, histories: str) -> DataFrame:
+    """``(eid, pos)`` for every future entry of a request found in its list at ``pos``.
+
+    'lists': each request's future list is exploded and joined on (eid, cid).
+    'prefix': the future lists are suffixes of one sequence per browser (as
+    built requests are, or any subset of them); the browser's sequence is
+    exploded once and each recommended item is joined to its occurrences at
+    or after the request's position, so a long-lived browser costs rows in
+    proportion to its recommendations, not to the square of its history.
+    """
+    if histories == "lists":
+        future = requests.select("eid", F.explode("future_resp").alias("cid"))
+        return future.join(positions, ["eid", "cid"]).select("eid", "pos")
+    start = F.size("prev_resp") + 1
+    seqs = requests.groupBy("uid").agg(F.max_by(F.struct(
+        "future_resp", start.alias("start")), F.size("future_resp")).alias("_s"))
+    occurrences = seqs.select("uid", "_s.start", F.posexplode("_s.future_resp").alias("_i", "cid")).select(
+        F.col("uid").alias("_ou"), F.col("cid").alias("_oc"), (F.col("start") + F.col("_i")).alias("_at"))
+    wanted = requests.select("eid", "uid", start.alias("_from")).join(positions, "eid")
+    return (wanted.join(occurrences, (F.col("uid") == F.col("_ou")) & (F.col("cid") == F.col("_oc"))
+                        & (F.col("_at") >= F.col("_from")))
+            .select("eid", "pos"))
+
+
+def request_metrics(requests: DataFrame, recs: DataFrame, ks=DEFAULT_KS,
+                    histories: str = "lists") -> DataFrame:
     """Per request and cut-off: hits, their mean position and reciprocal ranks.
 
     A hit is a ``future_resp`` entry (repeats counted) among the first k
@@ -34,16 +59,18 @@ def request_metrics(requests: DataFrame, recs: DataFrame, ks=DEFAULT_KS) -> Data
     without recommendations are left out (inner join). Also returns
     ``warm`` (non-empty history) for segmenting.
 
-    Future entries are exploded and equi-joined to the recommendation
-    positions on (eid, cid), then summed per request: linear work however
-    long a browser's future list is, spread over tasks by request.
+    Hits are equi-joins of future entries with the recommendation
+    positions (see :func:`_future_hits` for the two ``histories`` forms),
+    summed per request and spread over tasks by request.
     """
+    if histories not in ("lists", "prefix"):
+        raise ValueError(f"unknown history mode {histories!r}; use 'lists' or 'prefix'")
     ks = sorted(int(k) for k in ks)
     lists = first_positions(recs).checkpoint()
     positions = lists.select("eid", F.inline("_firsts")).where(F.col("pos") <= ks[-1])
-    joined = requests.select("eid", "prev_resp", "future_resp").join(lists.select("eid"), "eid")
-    future = joined.select("eid", F.explode("future_resp").alias("cid"))
-    found = future.join(positions, ["eid", "cid"])
+    keep = ["eid", "prev_resp", "future_resp"] + (["uid"] if histories == "prefix" else [])
+    joined = requests.select(*keep).join(lists.select("eid"), "eid")
+    found = _future_hits(joined, positions, histories)
     sums = found.groupBy("eid").agg(*[
         agg for k in ks for agg in (
             F.count_if(F.col("pos") <= k).alias(f"_n{k}"),

@@ -275,7 +275,8 @@ def collect_recommendations(spark: SparkSession, input_dir: str) -> DataFrame:
 def request_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     """Hits, mean position and reciprocal rank per request and cut-off (one-hot lists)."""
     p = pipeline(spark, input_dir)
-    return metrics.request_metrics(p.requests(), p.content_recommendations("onehot")).drop("warm")
+    return metrics.request_metrics(p.requests(), p.content_recommendations("onehot"),
+                                   histories="prefix").drop("warm")
 
 
 def evaluation_report(spark: SparkSession, input_dir: str) -> DataFrame:

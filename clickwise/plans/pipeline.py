@@ -173,7 +173,7 @@ class Pipeline:
     def report(self, model: str, requests: DataFrame, recs: DataFrame,
                ks=metrics.DEFAULT_KS, **params) -> DataFrame:
         def build():
-            per_request = metrics.request_metrics(requests, recs, ks).checkpoint()
+            per_request = metrics.request_metrics(requests, recs, ks, histories="prefix").checkpoint()
             return metrics.evaluation_report(per_request, recs, model, ks)
         return self.table(f"report_{model}", build, ks=list(ks), **params)
 

@@ -218,3 +218,17 @@ def test_fitted_factor_lists_and_cold_starts_cover_every_request(spark):
     assert cold.groupBy("eid").count().where(F.col("count") != k).count() == 0
     report = jobs.random_baseline_mse(spark, folder).first()
     assert report["model_mse"] < report["random_mse"]
+
+
+def test_metrics_from_prefix_and_list_histories_agree(spark):
+    from clickwise.operators import metrics
+    p = jobs.pipeline(spark, _data("odd"))
+    requests = p.requests()
+    recs = p.content_recommendations("onehot")
+    # A subset of requests (every other browser) keeps the suffix structure.
+    for reqs in (requests, requests.where(F.col("uid") % 2 == 0)):
+        a = metrics.request_metrics(reqs, recs, (1, 5, 50), histories="prefix").collect()
+        b = metrics.request_metrics(reqs, recs, (1, 5, 50), histories="lists").collect()
+        norm = lambda rows: sorted((r.eid, r.k, r.num_correct, None if r.avg_position is None
+                                    else round(r.avg_position, 9), round(r.rr, 9), r.future_len) for r in rows)
+        assert norm(a) == norm(b)
