@@ -163,8 +163,8 @@ def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Map sorted stretches with their bytes to runs of repeated starts, and to keys of strings to merge.
 
     Rows have (anchor, shape, content), a first place and a number of places.
-    Where an anchor has several shards, each string not yet found twice has a
-    row of its own with its hash as ``key``.
+    Where an anchor has several shards, each different string has a row of its
+    own with its hash as ``key``.
     """
     def results(rows: list[tuple]) -> pa.RecordBatch:
         text, place, found = repeated_starts([r[4] for r in rows], [r[1] % 1000 for r in rows])
@@ -176,6 +176,10 @@ def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         tail = np.flatnonzero(found & ~(np.r_[found[1:], False] & np.r_[text[1:] == text[:-1], False]))
         ask = np.flatnonzero(split)
         keys = RollingHash(data).of(at[ask], at[ask] + LENGTH).view(np.int64) if len(ask) else np.zeros(0, np.int64)
+        # A string found twice here needs no more proof; one row of it is enough for the other shards.
+        alone = ~found[ask]
+        alone[np.unique(keys, return_index=True)[1]] = True
+        ask, keys = ask[alone], keys[alone]
         rows_of = np.concatenate([text[head], text[ask]])
         columns = [pa.array([r[i] for r in rows], pa.int64()).take(pa.array(rows_of)) for i in range(3)]
         return pa.RecordBatch.from_arrays(
