@@ -12,8 +12,8 @@ are hardly ever merged.
 A posting list of up to 8 sets gives its pairs. In a longer list, blocks of
 signatures are compared and only the best-matching spanning links leave the
 task, so a group of n copies gives about n links instead of n * n / 2. What
-these links leave apart is then compared with the whole list. Every link is
-confirmed on the full shingle sets.
+these links leave apart is then compared with the whole list, set by set.
+Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ COORDINATES = 64
 MATCHES = 36
 SHORT_LIST = 8
 BLOCK = 1024
+SET_BLOCK = 512
 
 
 def distinct_shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,15 +119,23 @@ def spanning_links(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def links_across(block: pd.DataFrame) -> pd.DataFrame:
-    """All links with enough collisions between sets that are still apart and the others of their list."""
+def links_across(block: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Confirmed links between sets that are still apart and the others of their list, one per component at most."""
     apart, rest = block[block["apart"]], block[~block["apart"]]
-    if not len(apart) or not len(rest):
-        return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-    x, y = np.nonzero(matches(np.stack(apart["postings"].to_numpy()), np.stack(rest["postings"].to_numpy())) >= MATCHES)
-    apart, rest = apart.iloc[x], rest.iloc[y]
-    other = apart["component"].to_numpy() != rest["component"].to_numpy()
-    return pd.DataFrame({"a": apart["set_id"].to_numpy()[other], "b": rest["set_id"].to_numpy()[other]})
+    sets = [np.frombuffer(x, np.uint64) for x in rest["members"]]
+    values = np.concatenate([*sets, np.zeros(0, np.uint64)])
+    sizes = np.array([len(x) for x in sets], np.int64)
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], np.repeat(np.arange(len(sets)), sizes)[order]
+    ids, components, links = rest["set_id"].to_numpy(), rest["component"].to_numpy(), []
+    for set_id, component, own in zip(apart["set_id"], apart["component"], apart["members"], strict=True):
+        own = np.frombuffer(own, np.uint64)
+        low, high = np.searchsorted(values, own, "left"), np.searchsorted(values, own, "right")
+        hits = np.repeat(low - np.cumsum(high - low) + (high - low), high - low) + np.arange((high - low).sum())
+        shared = np.bincount(owner[hits], minlength=len(sets))
+        good = np.flatnonzero((100 * shared >= percent * (len(own) + sizes - shared)) & (components != component))
+        links += [(set_id, ids[good[i]]) for i in np.unique(components[good], return_index=True)[1]]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5,
@@ -181,11 +190,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     wanted = rarest.join(lists.select("posting"), "posting").select("set_id").distinct().join(sets, "set_id").select("doc_id").distinct()
     whole = saved(docs.join(wanted, "doc_id").mapInArrow(full_sets(width), "set_id long, members binary").dropDuplicates(["set_id"]), "members")
 
-    def confirm(pairs: DataFrame, name: str) -> DataFrame:
-        both = pairs.join(whole.toDF("a", "left_set"), "a").join(whole.toDF("b", "right_set"), "b")
-        return saved(both.select("a", "b", "left_set", "right_set").mapInArrow(confirmed(percent), "a long, b long"), name)
-
-    links = confirm(pairs, "links")
+    both = pairs.join(whole.toDF("a", "left_set"), "a").join(whole.toDF("b", "right_set"), "b")
+    links = saved(both.select("a", "b", "left_set", "right_set").mapInArrow(confirmed(percent), "a long, b long"), "links")
     groups = connected_components(links)
     if not long_lists.isEmpty():
         named = long_lists.join(groups, F.col("set_id") == F.col("node"), "left").select(
@@ -194,16 +200,15 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
             F.max(F.struct("size", "component")).getField("component").alias("main"))
         named = named.join(main, "posting").withColumn("apart", F.col("component") != F.col("main"))
         strays = named.filter("apart").groupBy("posting").agg(F.count(F.lit(1)).alias("strays"))
-        named = saved(named.join(strays, "posting").join(signature, "set_id"), "apart")
-        rows, columns = F.ceil(F.col("strays") / BLOCK), F.ceil(F.col("n") / BLOCK)
+        named = saved(named.join(strays, "posting").join(whole, "set_id"), "apart")
+        rows, columns = F.ceil(F.col("strays") / SET_BLOCK), F.ceil(F.col("n") / SET_BLOCK)
         every = lambda count: F.sequence(F.lit(0).cast("long"), count - 1)
         asking = named.filter("apart").withColumn("row", F.pmod(F.xxhash64("set_id"), rows)).withColumn("column", F.explode(every(columns)))
         asked = named.withColumn("apart", F.lit(False)).withColumn("column", F.pmod(F.xxhash64("set_id"), columns)).withColumn(
             "row", F.explode(every(rows)))
         more = asking.unionByName(asked).groupBy("posting", "row", "column").applyInPandas(
-            lambda block: links_across(block), "a long, b long")
-        more = more.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
-        found = confirm(more, "more-links")
+            lambda block: links_across(block, percent), "a long, b long")
+        found = saved(more, "more-links")
         if not found.isEmpty():
             groups = connected_components(links.union(found))
 

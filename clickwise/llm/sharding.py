@@ -100,7 +100,8 @@ def minimax_cuts(ends: DataFrame, shards: int) -> tuple[int, list[int]]:
     total, least = ends.agg(F.max("end"), F.max("size")).first()
     if not total:
         return 0, []
-    known = Boundaries(*map(list, zip(*summarise(ends, [(0, total)], max(1, -(-total // PIECES))), strict=True)))
+    width = -(-total // PIECES)
+    known = Boundaries(*map(list, zip(*summarise(ends, [(0, total)], width), strict=True)))
     while True:
         low = known.smallest(shards, least, hopeful=True)
         high = known.smallest(shards, least, hopeful=False)
@@ -117,7 +118,8 @@ def minimax_cuts(ends: DataFrame, shards: int) -> tuple[int, list[int]]:
                 ranges[-1] = (ranges[-1][0], b)
             else:
                 ranges.append((a, b))
-        width = max(1, sum(b - a for a, b in ranges) // PIECES)
+        # Always narrower than before, so that groups next to a very large one come apart too.
+        width = max(1, min(width // 2, sum(b - a for a, b in ranges) // PIECES))
         kept = [x for i, x in enumerate(zip(known.ends, known.counts, strict=True)) if i not in set(open_)]
         known = Boundaries(*map(list, zip(*sorted(kept + summarise(ends, ranges, width)), strict=True)))
 

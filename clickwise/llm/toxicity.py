@@ -5,9 +5,9 @@ each character skipped in between halves a subsequence's weight, so an insult
 still matches with letters inserted, left out or an ending of its own. A
 support vector machine is trained on words of labelled sentences, mapped to
 Nystroem features of a few hundred landmark words. A document is known to be
-toxic but not which of its words are; a greedy cover picks the words that
-explain the most toxic documents and never occur in clean ones. A document
-scores as high as its worst word.
+toxic but not which of its words are; words count as examples when a piece of
+them is in many toxic documents and in no clean one. A document scores as high
+as its worst word.
 
 Being linear in the subsequences, the trained machine is one table of weights
 per subsequence. Tasks need only this table.
@@ -35,10 +35,11 @@ CODES = 48
 SPAN = 6
 DECAY = 0.5
 SHARPNESS = 4.0
-RIDGE = 1e-6
+RIDGE = 1e-5
 LONGEST = 24
 REMEMBERED = 1_000_000
 TURNS = 4
+EXAMPLES = 150
 #: Characters often written in place of a letter, and the letter.
 LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -188,23 +189,28 @@ def without_copies(documents: list[set[str]]) -> list[set[str]]:
     return kept
 
 
-def witnesses(toxic: list[set[str]], clean: set[str], share: float) -> list[str]:
-    """Words of toxic documents, never seen in clean ones, that stand for the label.
+def fragments(word: str) -> set[str]:
+    """A short word itself; the four- and five-letter pieces of a longer one."""
+    return {word[i:i + n] for n in (4, 5) for i in range(max(len(word) - n + 1, 1))} if len(word) > 4 else {word}
 
-    First those in so many toxic documents that chance does not explain it,
-    ``share`` being the share of toxic documents. Then, for documents still
-    without one, the words that explain the most of them.
+
+def witnesses(toxic: list[set[str]], clean: list[str], share: float) -> list[str]:
+    """Words of toxic documents that stand for the label, the most telling first.
+
+    They contain a fragment that no word of a clean document has, and that is
+    in so many toxic documents that chance does not explain it; ``share`` is
+    the share of toxic documents.
     """
-    left = [own for words in without_copies(toxic) if (own := {w for w in words if len(w) > 2} - clean)]
-    counts = Counter(w for own in left for w in own)
+    known = set(clean)
+    # Common words would make all documents look like copies, so only the others are sketched.
+    left = without_copies([{w for w in words if len(w) > 2} - known for words in toxic])
+    counts = Counter(f for own in left for f in set().union(*map(fragments, own)))
+    for word in clean:
+        for f in fragments(word):
+            counts.pop(f, None)
     enough = max(3, math.log(100 * max(len(counts), 1)) / -math.log(min(max(share, 0.01), 0.5)))
-    chosen = sorted((w for w, n in counts.items() if n >= enough), key=lambda w: (-counts[w], w))
-    while left := [own for own in left if own.isdisjoint(chosen)]:
-        word, n = min(Counter(w for own in left for w in own).items(), key=lambda x: (-x[1], x[0]))
-        if n < 3:
-            break
-        chosen.append(word)
-    return chosen
+    found = {w: max(counts[f] for f in fragments(w)) for w in set().union(*toxic) - known}
+    return sorted((w for w, n in found.items() if n >= enough), key=lambda w: (-found[w], w))
 
 
 def with_insertions(words: list[str], random: np.random.Generator) -> list[str]:
@@ -239,16 +245,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
 
 def train(toxic: list[set[str]], clean: list[str], share: float, landmarks: int = 200) -> ToxicityModel:
     """Train on the words of toxic documents and all words of clean ones."""
-    positive = witnesses(toxic, set(clean), share)
+    positive = witnesses(toxic, clean, share)
     if not positive or not clean:
         empty = np.zeros(CODES ** 3, np.float32)
         return ToxicityModel(empty, np.inf, empty.astype(np.int64), np.zeros((1, 1), np.float32), np.array([0.0, -1.0]))
     random = np.random.default_rng(0)
     negative = [clean[i] for i in random.permutation(len(clean))[:3000]]
-    known = with_insertions(positive, random)
+    # The most telling words, and some of all the others.
+    examples = positive[:EXAMPLES] + positive[EXAMPLES::max(1, len(positive) // EXAMPLES)]
+    known = with_insertions(examples, random)
     for _ in range(TURNS):
         # The landmarks are known toxic words and the clean words hardest to tell from them.
-        chosen = positive[:landmarks * 2 // 3]
+        chosen = [positive[i] for i in np.linspace(0, len(positive) - 1, min(len(positive), landmarks * 2 // 3)).astype(int)]
         chosen += negative[-(landmarks - len(chosen)):]
         basis = features(chosen)
         used = np.flatnonzero(basis.any(axis=0))
