@@ -32,13 +32,13 @@ def content_recommend(requests: DataFrame, vectors: DataFrame, k: int = 200,
     as running sums (see :func:`clickwise.operators.features.prefix_profiles`).
     Returns ``eid, cid, score, rank``.
     """
-    sets = seen_sets(requests, vectors).checkpoint()
     if profiles not in ("auto", "sparse", "dense"):
         raise ValueError(f"unknown profile mode {profiles!r}; use 'auto', 'sparse' or 'dense'")
     if histories not in ("lists", "prefix"):
         raise ValueError(f"unknown history mode {histories!r}; use 'lists' or 'prefix'")
     if histories == "prefix":
         return _prefix_recommend(requests, vectors, k, seen, metric)
+    sets = seen_sets(requests, vectors).checkpoint()
     if profiles == "sparse" or (profiles == "auto" and vector_density(vectors) < SPARSE_DENSITY):
         queries = sparse_set_profiles(sets, vectors).select(
             F.col("set_key").alias("qkey"), "indices", "values", "seen")
@@ -112,24 +112,31 @@ def item_neighbours(vectors: DataFrame, n: int = 10, wanted: DataFrame | None =
                          F.col("score").alias("similarity"), F.col("rank").cast("int").alias("rank"))
 
 
-def neighbour_recommend(requests: DataFrame, neighbours: DataFrame, n: int = 10) -> DataFrame:
+def unknown_seeds(requests: DataFrame, catalog_cids: DataFrame) -> DataFrame:
+    """``eid, cid`` of history items outside the catalog, each once."""
+    seeds = requests.select("eid", F.explode("prev_resp").alias("cid")).distinct()
+    return seeds.join(catalog_cids.select("cid"), "cid", "left_anti").select("eid", "cid")
+
+
+def neighbour_recommend(requests: DataFrame, neighbours: DataFrame, n: int = 10,
+                        catalog_cids: DataFrame | None = None) -> DataFrame:
     """Pool the neighbour lists of each request's history items.
 
-    Lists are stacked in history order (repeats repeated) and numbered
-    1.. as ``source_rank``; rows whose neighbour is in the history leave;
-    the first ``n`` rows by similarity (ties by source_rank) are kept, and
-    of a repeated neighbour its last such row. Empty histories give no
-    rows; a history item without neighbours is an error.
+    Lists are stacked in history order (repeats repeated) and the stacked
+    rows numbered 1.. as ``source_rank``; rows whose neighbour is in the
+    history leave; the first ``n`` rows by similarity (ties by source_rank)
+    are kept, and of a repeated neighbour its last such row. Empty histories
+    give no rows. A history item without neighbours adds no rows. With
+    ``catalog_cids``, an item outside the catalog is an error; without it,
+    the request is served from its other items (see :func:`unknown_seeds`).
     """
-    per_seed = neighbours.groupBy("cid").agg(F.count(F.lit(1)).alias("_m"))
-    width = per_seed.agg(F.max("_m")).first()[0] or 0
+    if catalog_cids is not None:
+        missing = unknown_seeds(requests, catalog_cids).limit(5).collect()
+        if missing:
+            raise KeyError(f"history items outside the catalog: {[r.cid for r in missing]}")
     seeds = requests.select("eid", "prev_resp", F.posexplode("prev_resp").alias("_h", "src"))
-    unknown = seeds.select(F.col("src").alias("cid")).distinct().join(per_seed, "cid", "left_anti")
-    missing = unknown.limit(5).collect()
-    if missing:
-        raise KeyError(f"history items outside the catalog: {[r.cid for r in missing]}")
     stacked = (seeds.join(neighbours.select(F.col("cid").alias("src"), "neighbour", "similarity", "rank"), "src")
-               .withColumn("source_rank", (F.col("_h") * width + F.col("rank")).cast("int"))
+               .withColumn("source_rank", F.row_number().over(Window.partitionBy("eid").orderBy("_h", "rank")))
                .where(~F.array_contains("prev_resp", F.col("neighbour"))))
     first_n = Window.partitionBy("eid").orderBy(F.desc("similarity"), F.asc("source_rank"))
     top = stacked.withColumn("_o", F.row_number().over(first_n)).where(F.col("_o") <= n)

@@ -126,7 +126,7 @@ def negatives_exact(positives: DataFrame, catalog_cids: DataFrame, ratio: float
                        + F.lit(b).cast("decimal(38,0)"), F.lit(total).cast("decimal(38,0)"))
         draws = spark.range(start, start + m).withColumnRenamed("id", "draw_id") \
             .withColumn("_idx", index.cast("bigint")) \
-            .select("draw_id", (F.col("_idx") / F.lit(n_items)).cast("bigint").alias("_ui"),
+            .select("draw_id", F.expr(f"_idx div {n_items}").alias("_ui"),
                     F.pmod(F.col("_idx"), F.lit(n_items)).alias("_ci"))
         got = (draws.join(users, "_ui").join(items, "_ci")
                .join(blocked, ["uid", "cid"], "left_anti").select("uid", "cid", "draw_id"))

@@ -448,16 +448,14 @@ FROM vecs a CROSS JOIN vecs b"""
 MEAN_PROFILE_SQL = CONTENT_EMBEDDING + "\nSELECT eid, profile FROM profiles"
 
 PREPARE_MODEL_TABLES_SQL = "WITH " + REQUESTS + """
-SELECT 'clean_events' AS table_name, count(*) AS rows FROM clean
-UNION ALL SELECT 'user_dictionary', count(*) FROM codes WHERE kind = 'user'
-UNION ALL SELECT 'item_dictionary', count(*) FROM codes WHERE kind = 'item'
+SELECT 'clean_click_events' AS table_name, count(*) AS rows FROM clean
+UNION ALL SELECT 'encode_ids', count(*) FROM codes
 UNION ALL SELECT 'event_features', count(*) FROM features
-UNION ALL SELECT 'interactions', count(*) FROM interactions
-UNION ALL SELECT 'users', count(*) FROM scaled
-UNION ALL SELECT 'user_vectors', count(DISTINCT uid) FROM scaled
-UNION ALL SELECT 'dev_lookup', count(*) FROM lookups WHERE split = 'dev'
-UNION ALL SELECT 'test_lookup', count(*) FROM lookups WHERE split = 'test'
-UNION ALL SELECT 'requests', count(*) FROM requests"""
+UNION ALL SELECT 'daily_interactions', count(*) FROM interactions
+UNION ALL SELECT 'interaction_context', count(*) FROM scaled
+UNION ALL SELECT 'user_context_vectors', count(DISTINCT uid) FROM scaled
+UNION ALL SELECT 'holdout_split', count(*) FROM lookups
+UNION ALL SELECT 'build_requests', count(*) FROM requests"""
 
 EXPORT_VALIDATION_SQL = """
 WITH numbered AS (SELECT row_number() OVER () AS rn, * FROM page_events),
@@ -605,18 +603,15 @@ sims AS (
 nbrs AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cid ORDER BY similarity DESC, neighbour) AS rank FROM sims)
   WHERE rank <= 10),
-servable AS (
-  SELECT * FROM requests r
-  WHERE NOT EXISTS (SELECT 1 FROM unnest(r.prev_resp) AS h(c) WHERE h.c IS NULL OR h.c NOT IN (SELECT cid FROM vecs))
-),
 seeds AS (
-  SELECT eid, prev_resp, unnest(prev_resp) AS src, generate_subscripts(prev_resp, 1) AS h FROM servable
+  SELECT eid, prev_resp, unnest(prev_resp) AS src, generate_subscripts(prev_resp, 1) AS h FROM requests
 ),
-stacked AS (
-  SELECT s.eid, s.src, n.neighbour, n.similarity, CAST((s.h - 1) * 10 + n.rank AS INTEGER) AS source_rank
+numbered AS (
+  SELECT s.eid, s.prev_resp, s.src, n.neighbour, n.similarity,
+    CAST(row_number() OVER (PARTITION BY s.eid ORDER BY s.h, n.rank) AS INTEGER) AS source_rank
   FROM seeds s JOIN nbrs n ON n.cid = s.src
-  WHERE NOT list_contains(s.prev_resp, n.neighbour)
 ),
+stacked AS (SELECT * FROM numbered WHERE NOT list_contains(prev_resp, neighbour)),
 ordered AS (
   SELECT *, row_number() OVER (PARTITION BY eid ORDER BY similarity DESC, source_rank) AS o FROM stacked
 )

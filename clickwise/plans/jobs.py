@@ -334,16 +334,13 @@ def item_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:
 def neighbour_recommend(spark: SparkSession, input_dir: str) -> DataFrame:
     """Pooled neighbours of each request's history items (n = 10).
 
-    Requests whose history holds an item without a vector cannot be
-    served; they are left out, as the neighbour lists would fail on them.
+    Every request is served. History items outside the catalog are written,
+    with their request, to an error table.
     """
     p = pipeline(spark, input_dir)
-    vectors = p.vectors("embedding")
     requests = p.requests()
-    servable = requests.where(F.forall("prev_resp", lambda c: c.isNotNull())).join(
-        requests.select("eid", F.explode("prev_resp").alias("cid")).join(vectors.select("cid"), "cid", "left_anti")
-        .select("eid").distinct(), "eid", "left_anti")
-    return recommend.neighbour_recommend(servable, item_neighbours(spark, input_dir), 10)
+    save_table(recommend.unknown_seeds(requests, p.catalog_cids()), f"{_out(spark, p, 'neighbour_recommend')}/unknown_seeds")
+    return recommend.neighbour_recommend(requests, item_neighbours(spark, input_dir), 10)
 
 
 def approx_item_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:

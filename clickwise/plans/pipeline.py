@@ -78,9 +78,10 @@ class Pipeline:
 
     # -- preparation ----------------------------------------------------------
     def page_events(self) -> DataFrame:
-        df = self.raw("page_events")
-        validate_schema(df, schemas.PAGE_EVENTS, "page_events")
-        return df
+        # The reader applies the declared schema, so the file's own is compared first.
+        path = readers.table_path(self.input_dir, "page_events")
+        validate_schema(self.spark.read.parquet(path), schemas.PAGE_EVENTS, "page_events")
+        return self.raw("page_events")
 
     def clean(self) -> DataFrame:
         return self.table("clean_events", lambda: events.clean_click_events(self.page_events()))
@@ -281,12 +282,12 @@ class Pipeline:
                            n_test=n))
 
     def prepared_counts(self) -> DataFrame:
-        """Row count of every written preparation table."""
-        users, items = self.dictionaries()
-        dev, test = self.lookups()
-        tables = [("clean_events", self.clean()), ("user_dictionary", users), ("item_dictionary", items),
-                  ("event_features", self.features()), ("interactions", self.interactions()),
-                  ("users", self.context()), ("user_vectors", self.user_vectors()),
-                  ("dev_lookup", dev), ("test_lookup", test), ("requests", self.requests())]
+        """Row count of each preparation step's table; the dictionaries and lookups are written too."""
+        self.dictionaries()
+        self.lookups()
+        tables = [("clean_click_events", self.clean()), ("encode_ids", self.codes()), ("event_features", self.features()),
+                  ("daily_interactions", self.interactions()), ("interaction_context", self.context()),
+                  ("user_context_vectors", self.user_vectors()), ("holdout_split", self.split()),
+                  ("build_requests", self.requests())]
         rows = [(name, int(df.count())) for name, df in tables]
         return self.spark.createDataFrame(rows, "table_name string, rows bigint")

@@ -59,6 +59,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             root = os.path.dirname(current.rstrip("/"))
+        elif spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         else:
             root = tempfile.mkdtemp(prefix="clickwise-")
             spark.sparkContext.setCheckpointDir(root)

@@ -1,16 +1,15 @@
 """Continuous click cleaning and daily engagement totals.
 
 The export is read as a file stream. Clean columns are the same stateless
-expressions as the batch job; re-deliveries are removed by streaming
-deduplication on all clean columns, with a watermark on event time whose
-delay bounds the state (it must exceed the latest arrival delay, which is
-a few days in this export). Progress lives in the checkpoint folder, so a
-restart resumes without loss or repeats:
-
-* clean events go to a file sink (append-only, exactly once);
-* daily totals are merged per micro-batch into a table whose versions are
-  committed with the batch id, so a replayed batch is recognised and
-  skipped. Only the days touched by a batch are rewritten.
+expressions as the batch job. Events may arrive in any order and again much
+later, so each micro-batch is compared with the events already stored for the
+days it touches, however old, and only new ones are added. Progress lives in
+the checkpoint folder, and each table's commit names the last batch it holds:
+a replayed batch is recognised and changes nothing.
+
+* clean events go to an append-only table with one folder per batch;
+* daily totals are merged from each batch's new events. Only the days touched
+  by a batch are rewritten.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +26,6 @@ from clickwise.operators.events import CLEAN_COLUMNS, flatten_clicks
 from clickwise.sources import schemas
 from clickwise.sources.tables import commit, committed
 
-DEFAULT_DELAY = "14 days"
-
 
 def stream_source_path(path: str) -> str:
     """A path the file stream accepts: a folder, or a glob naming exactly one file."""
@@ -46,26 +44,55 @@ def read_event_stream(spark: SparkSession, path: str, files_per_trigger: int | N
     return reader.parquet(stream_source_path(path))
 
 
-def clean_event_stream(events: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Distinct clean click events of a stream (re-deliveries dropped)."""
-    # Watermarks need a zoned timestamp; the session zone is UTC, so the
-    # cast keeps the wall time. It depends only on EventTimestamp.
-    return (flatten_clicks(events)
-            .withColumn("_event_time", F.col("EventTimestamp").cast("timestamp"))
-            .withWatermark("_event_time", delay)
-            .dropDuplicates([*CLEAN_COLUMNS, "_event_time"])
-            .drop("_event_time"))
+def read_clean_table(spark: SparkSession, table: str) -> DataFrame:
+    """All clean events stored so far."""
+    record = committed(spark, table)
+    folders = sorted(set(record["meta"]["batches"].values())) if record else []
+    if not folders:
+        return spark.createDataFrame([], schemas.CLEAN_EVENTS)
+    return spark.read.schema(schemas.CLEAN_EVENTS).parquet(*folders)
+
 
+def append_new_events(batch: DataFrame, batch_id: int, table: str) -> DataFrame:
+    """Store a micro-batch's events that the table lacks; return them as stored.
 
-def run_clean_events(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                     delay: str = DEFAULT_DELAY, files_per_trigger: int | None = None) -> DataFrame:
-    """Process everything available into the append-only sink; return the sink."""
-    stream = clean_event_stream(read_event_stream(spark, source, files_per_trigger), delay)
-    query = (stream.writeStream.format("parquet").outputMode("append")
-             .option("path", sink).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    A batch that is stored already is returned from the table, unchanged.
+    """
+    spark = batch.sparkSession
+    record = committed(spark, table)
+    batches = dict(record["meta"]["batches"]) if record else {}
+    if str(batch_id) not in batches:
+        rows = batch.dropDuplicates(CLEAN_COLUMNS).select(*CLEAN_COLUMNS)
+        # Stage the batch: it is read once for its days and once for the comparison.
+        staged = f"{table}/staged={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(staged)
+        rows = spark.read.schema(schemas.CLEAN_EVENTS).parquet(staged)
+        day = F.to_date("EventTimestamp")
+        days = rows.select(day.alias("day")).distinct()
+        stored = read_clean_table(spark, table).withColumn("day", day).join(days, "day", "left_semi").drop("day")
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in CLEAN_COLUMNS]
+        location = f"{table}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        rows.alias("new").join(stored.alias("old"), same, "left_anti").write.parquet(location)
+        batches[str(batch_id)] = location
+        commit(spark, table, location, {"batches": batches})
+    return spark.read.schema(schemas.CLEAN_EVENTS).parquet(batches[str(batch_id)])
+
+
+def process_available(spark: SparkSession, source: str, checkpoint: str, files_per_trigger: int | None,
+                      handle: Callable[[DataFrame, int], object]) -> None:
+    """Hand every micro-batch that is waiting to ``handle``, as clean click events."""
+    query = (flatten_clicks(read_event_stream(spark, source, files_per_trigger)).writeStream
+             .foreachBatch(handle)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.schema(schemas.CLEAN_EVENTS).parquet(sink)
+
+
+def run_clean_events(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                     files_per_trigger: int | None = None) -> DataFrame:
+    """Process everything available into the append-only table; return the table."""
+    process_available(spark, source, checkpoint, files_per_trigger,
+                      lambda batch, batch_id: append_new_events(batch, batch_id, sink))
+    return read_clean_table(spark, sink)
 
 
 DAILY_KEYS = ["UserId", "ContentItemId", "Date"]
@@ -126,13 +153,11 @@ def merge_daily_batch(batch: DataFrame, batch_id: int, table: str) -> None:
 
 
 def run_daily_engagement(spark: SparkSession, source: str, table: str, checkpoint: str,
-                         delay: str = DEFAULT_DELAY, files_per_trigger: int | None = None) -> DataFrame:
-    """Keep daily totals current from the event stream; return the table."""
-    stream = clean_event_stream(read_event_stream(spark, source, files_per_trigger), delay)
-    query = (stream.writeStream.outputMode("append")
-             .foreachBatch(lambda df, bid: merge_daily_batch(df, bid, table))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return read_daily_table(spark, table)
+                         files_per_trigger: int | None = None) -> DataFrame:
+    """Keep daily totals current from the event stream; return the table.
 
+    The events counted so far are kept in a table beside it.
+    """
+    process_available(spark, source, checkpoint, files_per_trigger, lambda batch, batch_id: merge_daily_batch(
+        append_new_events(batch, batch_id, f"{table}-events"), batch_id, table))
+    return read_daily_table(spark, table)
