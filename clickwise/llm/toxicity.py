@@ -88,15 +88,18 @@ def lengths(coded: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(total, 1e-9))[(coded > 0).sum(axis=1)]
 
 
-def features(words: list[str]) -> np.ndarray:
-    """Explicit kernel features; their dot products are kernel values."""
+def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Kernel features of some words, one row a subsequence, and each subsequence's row (0 if no word has it)."""
     coded = codes(words)
-    out = np.zeros((len(words), CODES ** 3), np.float32)
+    used = np.unique(np.concatenate([np.zeros(1, np.int64), *(np.unique(which) for which, _ in subsequences(coded))]))
+    place = np.zeros(CODES ** 3, np.int64)
+    place[used] = np.arange(len(used))
+    out = np.zeros((len(used), len(words)), np.float32)
     at = np.arange(len(words))
     for which, weight in subsequences(coded):
-        out[at, which] += weight
-    out[:, 0] = 0
-    return out / lengths(coded)[:, None].astype(np.float32)
+        out[place[which], at] += weight
+    out[0] = 0
+    return out / lengths(coded).astype(np.float32), place
 
 
 def weigh(words: list[str], table: np.ndarray, place: np.ndarray | None = None) -> np.ndarray:
@@ -220,7 +223,7 @@ def with_insertions(words: list[str], random: np.random.Generator) -> list[str]:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                 label_column: str = "toxic", sample_rows: int = 8000, landmarks: int = 200) -> ToxicityModel:
+                 label_column: str = "toxic", sample_rows: int = 5000, landmarks: int = 200) -> ToxicityModel:
     """Train on at most ``sample_rows`` labelled documents, drawn by a hash of the id.
 
     Rows with a null label or id are not used. Without examples of both kinds
@@ -238,8 +241,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(words, pa.list_(pa.string()))], ["toxic", "words"])
 
     found = rows.mapInArrow(sentence_words, "toxic boolean, words array<string>")
-    toxic = [set(r["words"]) for r in found.filter("toxic").select("words").collect()]
-    clean = sorted(r["word"] for r in found.filter("not toxic").select(F.explode("words").alias("word")).distinct().collect())
+    # Arrow columns take a fraction of the memory that rows would on the driver.
+    toxic = [set(x) for x in found.filter("toxic").select("words").toArrow().column(0).to_pylist()]
+    clean = sorted(found.filter("not toxic").select(F.explode("words").alias("word")).distinct().toArrow().column(0).to_pylist())
     return train(toxic, clean, len(toxic) / max(found.count(), 1), landmarks)
 
 
@@ -258,16 +262,12 @@ def train(toxic: list[set[str]], clean: list[str], share: float, landmarks: int
         # The landmarks are known toxic words and the clean words hardest to tell from them.
         chosen = [positive[i] for i in np.linspace(0, len(positive) - 1, min(len(positive), landmarks * 2 // 3)).astype(int)]
         chosen += negative[-(landmarks - len(chosen)):]
-        basis = features(chosen)
-        used = np.flatnonzero(basis.any(axis=0))
-        place = np.zeros(CODES ** 3, np.int64)
-        place[used] = np.arange(1, len(used) + 1)
-        columns = np.vstack([np.zeros((1, len(chosen)), np.float32), basis[:, used].T])
+        columns, place = features(chosen)
         labels = np.r_[np.ones(len(known)), -np.ones(len(negative))]
         words = known + negative
         # Linear machine on the landmarks' span: cheap, and loose enough to pass every known word.
         linear = support_vectors(weigh(words, columns, place).astype(np.float64), labels)
-        sieve = (basis.T @ linear[:-1]).astype(np.float32)
+        sieve = (columns @ linear[:-1]).astype(np.float32)[place]
         passing = float(np.quantile(weigh(known, sieve), 0.002)) - 0.1
         model = ToxicityModel(sieve, passing, place, columns, np.zeros(len(chosen) + 1))
         values, vectors = np.linalg.eigh(model.closeness(chosen).astype(np.float64))
