@@ -167,7 +167,8 @@ def training_history(train: DataFrame, validation: DataFrame, max_epochs: int =
     is the model after epoch ``e``; fits of different epochs are independent
     and run as concurrent Spark jobs, ``concurrent`` at a time. Training
     stops after ``patience`` epochs without a lower validation loss;
-    ``best`` marks the kept epoch.
+    ``best`` marks the kept epoch. Without validation rows their columns are
+    null and the last epoch is kept.
     """
     user_width, item_width = _widths(train.unionByName(validation))
     shell = ClickModel(None, user_width, item_width)
@@ -184,7 +185,7 @@ def training_history(train: DataFrame, validation: DataFrame, max_epochs: int =
         # One pass scores both sets.
         result = {r["_set"]: (float(r["loss"]), float(r["accuracy"]))
                   for r in loss_and_accuracy(scored, by="_set").collect()}
-        return epoch, model, result["train"], result["validation"]
+        return epoch, model, result["train"], result.get("validation", (None, None))
 
     rows, best, best_loss, since, best_model, stopped = [], 0, math.inf, 0, None, False
     with ThreadPoolExecutor(max_workers=max(1, concurrent)) as pool:
@@ -192,7 +193,7 @@ def training_history(train: DataFrame, validation: DataFrame, max_epochs: int =
             wave = range(start, min(start + max(1, concurrent), max_epochs + 1))
             for epoch, model, (tl, ta), (vl, va) in pool.map(run_epoch, wave):
                 rows.append([epoch, tl, ta, vl, va])
-                if vl < best_loss:
+                if vl is None or vl < best_loss:
                     best, best_loss, since, best_model = epoch, vl, 0, model
                 else:
                     since += 1

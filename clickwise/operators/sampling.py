@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from clickwise.functions.hashing import hash60
 from clickwise.functions.ordering import with_global_position
 
-MAX_ROUNDS = 30
 
 
 def _numbered(df: DataFrame, column: str, name: str) -> DataFrame:
@@ -68,7 +67,7 @@ def negative_samples(positives: DataFrame, catalog_cids: DataFrame, ratio: float
     accept = (total - n_blocked) / total
     spark = positives.sparkSession
     accepted, start, have = None, 0, 0
-    for _ in range(MAX_ROUNDS):
+    while have < n:
         m = int(math.ceil((n - have) / accept * 1.1)) + 64
         draws = spark.range(start, start + m).withColumnRenamed("id", "draw_id")
         draws = draws.select("draw_id",
@@ -80,10 +79,6 @@ def negative_samples(positives: DataFrame, catalog_cids: DataFrame, ratio: float
         accepted = accepted.checkpoint()
         have = accepted.count()
         start += m
-        if have >= n:
-            break
-    else:
-        raise RuntimeError(f"drew only {have} of {n} negatives in {MAX_ROUNDS} rounds")
     return _negative_rows(_first_n(accepted, n, "draw_id"))
 
 

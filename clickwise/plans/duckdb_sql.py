@@ -121,18 +121,6 @@ requests AS (
 
 REQUESTS = SPLIT + "," + REQUESTS_CTE
 
-# Learned models keep a development set: the test set holds at most half
-# of the interactions.
-SPLIT_LEARNED = INTERACTIONS + """,
-lookups AS (
-  SELECT eid, uid, cid, Date,
-    CASE WHEN row_number() OVER (ORDER BY md5('42:' || eid), eid)
-              <= least(50000, (SELECT count(*) FROM interactions) // 2) THEN 'test' ELSE 'dev' END AS split
-  FROM interactions
-)"""
-
-REQUESTS_LEARNED = SPLIT_LEARNED + "," + REQUESTS_CTE
-
 CATALOG_CTES = """
 latest AS (
   SELECT * FROM catalog_items
@@ -521,18 +509,13 @@ CLICK_EXPORT_INTERACTIONS_SQL = ("WITH " + CLICK_EXPORT_CLEAN + INTERACTIONS[len
 
 TRAIN_VALIDATION_CTES = """
 dev AS (SELECT * FROM lookups WHERE split = 'dev'),
-sizes AS (
-  SELECT CASE WHEN n_dev < 100200 THEN CAST(floor(n_dev * 80100 / 100200) AS BIGINT) ELSE 80100 END AS n_train,
-         CASE WHEN n_dev < 100200 THEN n_dev - CAST(floor(n_dev * 80100 / 100200) AS BIGINT) ELSE 20100 END AS n_val
-  FROM (SELECT count(*) AS n_dev FROM dev)
-),
 train_validation AS (
-  SELECT eid, uid, cid, CASE WHEN r <= n_train THEN 'train' ELSE 'validation' END AS set
-  FROM (SELECT *, row_number() OVER (ORDER BY md5('42:' || eid), eid) AS r FROM dev), sizes
-  WHERE r <= n_train + n_val
+  SELECT eid, uid, cid, CASE WHEN r <= 80100 THEN 'train' ELSE 'validation' END AS set
+  FROM (SELECT *, row_number() OVER (ORDER BY md5('42:' || eid), eid) AS r FROM dev)
+  WHERE r <= 80100 + 20100
 )"""
 
-TRAIN_VALIDATION_SPLIT_SQL = "WITH " + SPLIT_LEARNED + "," + TRAIN_VALIDATION_CTES + """
+TRAIN_VALIDATION_SPLIT_SQL = "WITH " + SPLIT + "," + TRAIN_VALIDATION_CTES + """
 SELECT * FROM train_validation"""
 
 RATING_CTES = """
@@ -541,7 +524,7 @@ ratings AS (
   WHERE eid IN (SELECT eid FROM lookups WHERE split = 'dev') GROUP BY uid, cid
 )"""
 
-RATING_MATRIX_SQL = "WITH " + SPLIT_LEARNED + "," + RATING_CTES + "\nSELECT * FROM ratings"
+RATING_MATRIX_SQL = "WITH " + SPLIT + "," + RATING_CTES + "\nSELECT * FROM ratings"
 
 NEGATIVE_CTES = """
 train_rows AS (SELECT eid, uid, cid FROM train_validation WHERE set = 'train'),
@@ -549,8 +532,8 @@ neg_users AS (SELECT uid, row_number() OVER (ORDER BY uid) - 1 AS ui FROM (SELEC
 neg_items AS (SELECT cid, row_number() OVER (ORDER BY cid) - 1 AS ci FROM (SELECT DISTINCT cid FROM items)),
 draws AS (
   SELECT range AS draw_id,
-    ('0x' || substr(md5('42:u:' || range), 1, 15))::BIGINT % (SELECT count(*) FROM neg_users) AS ui,
-    ('0x' || substr(md5('42:c:' || range), 1, 15))::BIGINT % (SELECT count(*) FROM neg_items) AS ci
+    ('0x' || substr(md5('42:u:' || range), 1, 15))::BIGINT % nullif((SELECT count(*) FROM neg_users), 0) AS ui,
+    ('0x' || substr(md5('42:c:' || range), 1, 15))::BIGINT % nullif((SELECT count(*) FROM neg_items), 0) AS ci
   FROM range(0, 20 * (SELECT count(*) FROM train_rows) + 1000)
 ),
 accepted AS (
@@ -562,7 +545,7 @@ negatives AS (
   FROM accepted ORDER BY draw_id LIMIT (SELECT count(*) FROM train_rows)
 )"""
 
-NEGATIVE_CHAIN = ("WITH " + SPLIT_LEARNED + "," + CATALOG_CTES + "," + TRAIN_VALIDATION_CTES + ","
+NEGATIVE_CHAIN = ("WITH " + SPLIT + "," + CATALOG_CTES + "," + TRAIN_VALIDATION_CTES + ","
                   + NEGATIVE_CTES)
 
 NEGATIVE_SAMPLES_SQL = NEGATIVE_CHAIN + "\nSELECT * FROM negatives"

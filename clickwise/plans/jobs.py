@@ -7,14 +7,15 @@ reused from, the shared folder named by ``spark.checkpoint.dir``.
 
 Default sizes: a 50,000-request test set, 80,100 training and 20,100
 validation pairs, top-200 lists.
-Jobs that train a model need development rows; there the test set is
-capped at half of the interactions and the training and validation sizes
-shrink in proportion when fewer development rows exist.
+Jobs of learned models take these as ``n_test``, ``n_train`` and ``n_val``.
+They never depend on the table: where ``n_test`` leaves no development rows,
+there is nothing to learn from and the result is empty, with a warning.
 """
 
 from __future__ import annotations
 
 import hashlib
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,21 +25,22 @@ from clickwise.operators import (approx, catalog, embedding, encoding, events, f
                                  features, history, interactions, metrics, models, recommend,
                                  sampling, splits)
 from clickwise.plans.cache import load_or_build
-from clickwise.plans.pipeline import Pipeline
+from clickwise.plans.pipeline import PAIR_SCORES, Pipeline
 from clickwise.session import tables_root
 from clickwise.sources import readers
 from clickwise.sources.tables import load_table, save_table, write_requests_text
 from clickwise.streaming import clicks as streaming
 
+log = logging.getLogger(__name__)
 _PIPELINES: dict[tuple, Pipeline] = {}
 
 
-def pipeline(spark: SparkSession, input_dir: str) -> Pipeline:
+def pipeline(spark: SparkSession, input_dir: str, **sizes: int) -> Pipeline:
     """The (per-session) pipeline of one input folder."""
     folder = tables_root(spark)
-    key = (spark.sparkContext.applicationId, input_dir.rstrip("/"), folder)
+    key = (spark.sparkContext.applicationId, input_dir.rstrip("/"), folder, *sorted(sizes.items()))
     if key not in _PIPELINES:
-        _PIPELINES[key] = Pipeline(spark, input_dir, folder)
+        _PIPELINES[key] = Pipeline(spark, input_dir, folder, **sizes)
     return _PIPELINES[key]
 
 
@@ -349,161 +351,171 @@ def approx_item_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 # -- factorization ------------------------------------------------------------------------
-def rating_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
+def rating_matrix(spark: SparkSession, input_dir: str, **sizes: int) -> DataFrame:
     """Mean scaled engagement per browser and item over development rows."""
-    return pipeline(spark, input_dir).ratings()
+    return pipeline(spark, input_dir, **sizes).ratings()
 
 
-def factorize_ratings(spark: SparkSession, input_dir: str) -> DataFrame:
+def factorize_ratings(spark: SparkSession, input_dir: str, **sizes: int) -> DataFrame:
     """Rank-5 ALS factors of the observed ratings.
 
     Saved as one table per side (user and item factors) next to the
     combined table and a per-iteration training-loss table.
     """
-    p = pipeline(spark, input_dir)
+    p = pipeline(spark, input_dir, **sizes)
     factors, _ = p.factors()
     users, items = factorization.split_factors(factors)
-    p.table("user_factors", lambda: users, n_test=p.n_test(True))
-    p.table("item_factors", lambda: items, n_test=p.n_test(True))
+    p.table("user_factors", lambda: users, n_test=p.n_test)
+    p.table("item_factors", lambda: items, n_test=p.n_test)
     return factors
 
 
-def predict_ratings(spark: SparkSession, input_dir: str) -> DataFrame:
+def predict_ratings(spark: SparkSession, input_dir: str, **sizes: int) -> DataFrame:
     """Dot products of the fitted factors for every rated pair."""
-    p = pipeline(spark, input_dir)
+    p = pipeline(spark, input_dir, **sizes)
     return factorization.predict_ratings(p.factors()[0], p.ratings())
 
 
-def observed_mse(spark: SparkSession, input_dir: str) -> DataFrame:
+def observed_mse(spark: SparkSession, input_dir: str, **sizes: int) -> DataFrame:
     """MSE of the fitted factors' predictions over ratings above 0."""
-    p = pipeline(spark, input_dir)
-    return metrics.observed_mse(p.ratings(), predict_ratings(spark, input_dir))
+    p = pipeline(spark, input_dir, **sizes)
+    return metrics.observed_mse(p.ratings(), predict_ratings(spark, input_dir, **sizes))
 
 
-def random_baseline_mse(spark: SparkSession, input_dir: str) -> DataFrame:
+def random_baseline_mse(spark: SparkSession, input_dir: str, **sizes: int) -> DataFrame:
     """Fitted-model MSE next to that of seeded uniform predictions on the same ratings."""
-    p = pipeline(spark, input_dir)
-    return metrics.random_baseline_mse(p.ratings(), predict_ratings(spark, input_dir))
+    p = pipeline(spark, input_dir, **sizes)
+    return metrics.random_baseline_mse(p.ratings(), predict_ratings(spark, input_dir, **sizes))
 
 
-def factor_recommend(spark: SparkSession, input_dir: str) -> DataFrame:
+def factor_recommend(spark: SparkSession, input_dir: str, **sizes: int) -> DataFrame:
     """Top-200 items per request from the fitted factors by cosine; no seen mask."""
-    p = pipeline(spark, input_dir)
-    return factorization.factor_recommend(p.requests(True), p.factors()[0], 200, "cosine")
+    p = pipeline(spark, input_dir, **sizes)
+    return factorization.factor_recommend(p.requests(), p.factors()[0], 200, "cosine")
 
 
-def cold_start_recommend(spark: SparkSession, input_dir: str) -> DataFrame:
+def cold_start_recommend(spark: SparkSession, input_dir: str, **sizes: int) -> DataFrame:
     """200 seeded pseudo-random items for requests whose browser has no fitted factors."""
-    p = pipeline(spark, input_dir)
-    return factorization.cold_start_recommend(p.requests(True), p.factors()[0], p.catalog_cids(), 200, 42)
+    p = pipeline(spark, input_dir, **sizes)
+    return factorization.cold_start_recommend(p.requests(), p.factors()[0], p.catalog_cids(), 200, 42)
 
 
-def factorization_evaluation_run(spark: SparkSession, input_dir: str) -> DataFrame:
+def factorization_evaluation_run(spark: SparkSession, input_dir: str, **sizes: int) -> DataFrame:
     """Whole factorization run: ratings, ALS factors, top-200 lists with cold starts, report."""
-    return pipeline(spark, input_dir).factorization_run()
+    return pipeline(spark, input_dir, **sizes).factorization_run()
 
 
 # -- learned click models -------------------------------------------------------------------
-def train_validation_split(spark: SparkSession, input_dir: str) -> DataFrame:
+def train_validation_split(spark: SparkSession, input_dir: str, **sizes: int) -> DataFrame:
     """Disjoint hash-ordered training and validation samples of development rows."""
-    return pipeline(spark, input_dir).train_validation()
+    return pipeline(spark, input_dir, **sizes).train_validation()
 
 
-def negative_samples(spark: SparkSession, input_dir: str) -> DataFrame:
+def negative_samples(spark: SparkSession, input_dir: str, **sizes: int) -> DataFrame:
     """Non-clicked pairs for the training rows, with replacement, ratio 1 (written)."""
-    return pipeline(spark, input_dir).negatives("train")
+    return pipeline(spark, input_dir, **sizes).negatives("train")
 
 
-def negatives_exact(spark: SparkSession, input_dir: str) -> DataFrame:
+def negatives_exact(spark: SparkSession, input_dir: str, **sizes: int) -> DataFrame:
     """Distinct non-clicked pairs for the training rows, without replacement, ratio 1."""
-    p = pipeline(spark, input_dir)
+    p = pipeline(spark, input_dir, **sizes)
     return sampling.negatives_exact(p.set_rows("train"), p.catalog_cids(), 1.0, 42)
 
 
-def training_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
+def training_pairs(spark: SparkSession, input_dir: str, **sizes: int) -> DataFrame:
     """Labelled training pairs with user context and item vectors (counts checked)."""
-    return pipeline(spark, input_dir).pairs("train")
+    return pipeline(spark, input_dir, **sizes).pairs("train")
 
 
-def training_set_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+def training_set_audit(spark: SparkSession, input_dir: str, **sizes: int) -> DataFrame:
     """Training pairs per label, and how many carry user and item vectors."""
-    return models.training_set_audit(training_pairs(spark, input_dir))
+    return models.training_set_audit(training_pairs(spark, input_dir, **sizes))
 
 
-def shuffle_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
+def shuffle_pairs(spark: SparkSession, input_dir: str, **sizes: int) -> DataFrame:
     """Training pairs in seeded pseudo-random order."""
-    return splits.shuffle_pairs(training_pairs(spark, input_dir), 42)
+    return splits.shuffle_pairs(training_pairs(spark, input_dir, **sizes), 42)
 
 
-def _validation_scores(spark: SparkSession, input_dir: str, hybrid: bool) -> DataFrame:
-    p = pipeline(spark, input_dir)
+def _validation_scores(spark: SparkSession, input_dir: str, hybrid: bool, **sizes: int) -> DataFrame:
+    p = pipeline(spark, input_dir, **sizes)
     name = "hybrid" if hybrid else "click"
     model, _ = p.click_model(hybrid)
-    return p.table(f"validation_scores_{name}", lambda: model.score(p.pairs("validation")),
-                   n_test=p.n_test(True))
+    if model is None:
+        return spark.createDataFrame([], PAIR_SCORES)
+    return p.table(f"validation_scores_{name}", lambda: model.score(p.pairs("validation")), **p.sizes)
 
 
-def fit_click_model(spark: SparkSession, input_dir: str) -> DataFrame:
+def _save_model(spark: SparkSession, p: Pipeline, name: str, model: models.ClickModel | None) -> None:
+    if model is not None:
+        model.fm.write().save(f"{_out(spark, p, name)}/{uuid.uuid4().hex}")
+
+
+def fit_click_model(spark: SparkSession, input_dir: str, **sizes: int) -> DataFrame:
     """Click probabilities of validation pairs from the model fitted on training pairs."""
-    p = pipeline(spark, input_dir)
+    p = pipeline(spark, input_dir, **sizes)
     model, hist = p.click_model(False)
-    model.fm.write().save(f"{_out(spark, p, 'click_model')}/{uuid.uuid4().hex}")
-    p.table("click_model_history", lambda: hist, n_test=p.n_test(True))
-    return _validation_scores(spark, input_dir, False)
+    _save_model(spark, p, "click_model", model)
+    p.table("click_model_history", lambda: hist, **p.sizes)
+    return _validation_scores(spark, input_dir, False, **sizes)
 
 
-def fit_hybrid_model(spark: SparkSession, input_dir: str) -> DataFrame:
+def fit_hybrid_model(spark: SparkSession, input_dir: str, **sizes: int) -> DataFrame:
     """Click probabilities of validation pairs from the model with id representations."""
-    p = pipeline(spark, input_dir)
+    p = pipeline(spark, input_dir, **sizes)
     model, _ = p.click_model(True)
-    model.fm.write().save(f"{_out(spark, p, 'hybrid_model')}/{uuid.uuid4().hex}")
-    return _validation_scores(spark, input_dir, True)
+    _save_model(spark, p, "hybrid_model", model)
+    return _validation_scores(spark, input_dir, True, **sizes)
 
 
-def training_history(spark: SparkSession, input_dir: str) -> DataFrame:
+def training_history(spark: SparkSession, input_dir: str, **sizes: int) -> DataFrame:
     """Per-epoch training and validation loss and accuracy with early stopping."""
-    return pipeline(spark, input_dir).click_model(False)[1]
+    return pipeline(spark, input_dir, **sizes).click_model(False)[1]
 
 
-def tune_click_model(spark: SparkSession, input_dir: str) -> DataFrame:
+def tune_click_model(spark: SparkSession, input_dir: str, **sizes: int) -> DataFrame:
     """Two seeded random-search trials judged on validation accuracy (best model saved)."""
-    p = pipeline(spark, input_dir)
-    table, best = models.tune_click_model(p.pairs("train"), p.pairs("validation"), trials=2, seed=42)
-    best.fm.write().save(f"{_out(spark, p, 'tuned_model')}/{uuid.uuid4().hex}")
+    p = pipeline(spark, input_dir, **sizes)
+    train, validation = p.pairs("train"), p.pairs("validation")
+    if train.isEmpty() or validation.isEmpty():
+        log.warning("no rows to train on or to judge by: no settings are tried")
+        return spark.createDataFrame([], "trial int, settings string, val_accuracy double, best boolean")
+    table, best = models.tune_click_model(train, validation, trials=2, seed=42)
+    _save_model(spark, p, "tuned_model", best)
     return table
 
 
-def classification_report(spark: SparkSession, input_dir: str) -> DataFrame:
+def classification_report(spark: SparkSession, input_dir: str, **sizes: int) -> DataFrame:
     """Per-class precision, recall and F1 of the click model on validation pairs."""
-    return metrics.classification_report(_validation_scores(spark, input_dir, False))
+    return metrics.classification_report(_validation_scores(spark, input_dir, False, **sizes))
 
 
-def loss_and_accuracy(spark: SparkSession, input_dir: str) -> DataFrame:
+def loss_and_accuracy(spark: SparkSession, input_dir: str, **sizes: int) -> DataFrame:
     """Cross-entropy and accuracy of the click model on validation pairs."""
-    return metrics.loss_and_accuracy(_validation_scores(spark, input_dir, False))
+    return metrics.loss_and_accuracy(_validation_scores(spark, input_dir, False, **sizes))
 
 
-def model_recommend(spark: SparkSession, input_dir: str) -> DataFrame:
+def model_recommend(spark: SparkSession, input_dir: str, **sizes: int) -> DataFrame:
     """Top-200 items per request by click-model probability (written)."""
-    return pipeline(spark, input_dir).model_recommendations(False)
+    return pipeline(spark, input_dir, **sizes).model_recommendations(False)
 
 
-def click_model_evaluation_run(spark: SparkSession, input_dir: str) -> DataFrame:
+def click_model_evaluation_run(spark: SparkSession, input_dir: str, **sizes: int) -> DataFrame:
     """Whole click-model run: pairs, fit, top-200 lists, report (class report written)."""
-    p = pipeline(spark, input_dir)
+    p = pipeline(spark, input_dir, **sizes)
     p.table("click_classification_report",
-            lambda: metrics.classification_report(_validation_scores(spark, input_dir, False)),
-            n_test=p.n_test(True))
+            lambda: metrics.classification_report(_validation_scores(spark, input_dir, False, **sizes)),
+            **p.sizes)
     report = p.model_run(False)
-    p.click_model(False)[0].fm.write().save(f"{_out(spark, p, 'click_model')}/{uuid.uuid4().hex}")
+    _save_model(spark, p, "click_model", p.click_model(False)[0])
     return report
 
 
-def hybrid_model_evaluation_run(spark: SparkSession, input_dir: str) -> DataFrame:
+def hybrid_model_evaluation_run(spark: SparkSession, input_dir: str, **sizes: int) -> DataFrame:
     """Whole hybrid-model run: fit with id representations, top-200 lists, report (model saved)."""
-    p = pipeline(spark, input_dir)
+    p = pipeline(spark, input_dir, **sizes)
     report = p.model_run(True)
-    p.click_model(True)[0].fm.write().save(f"{_out(spark, p, 'hybrid_model')}/{uuid.uuid4().hex}")
+    _save_model(spark, p, "hybrid_model", p.click_model(True)[0])
     return report
 
 

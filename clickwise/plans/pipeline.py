@@ -11,7 +11,7 @@ reuse complete tables.
 
 from __future__ import annotations
 
-import math
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,14 @@ DEFAULT_N_TEST = 50000
 DEFAULT_N_TRAIN = 80100
 DEFAULT_N_VAL = 20100
 DEFAULT_K = 200
+PAIR_SCORES = "eid string, uid bigint, cid bigint, label double, probability double"
+RECOMMENDATIONS = "eid string, cid bigint, score double, rank int"
+REPORT = ("model string, segment string, k int, requests bigint, precision double, recall double, mrr double, "
+          "map double, hit_rate double, coverage double")
+HISTORY = ("epoch int, train_loss double, train_accuracy double, val_loss double, val_accuracy double, "
+           "best boolean")
+
+log = logging.getLogger(__name__)
 
 
 def validate_schema(df: DataFrame, expected: T.StructType, name: str) -> None:
@@ -40,17 +48,25 @@ def validate_schema(df: DataFrame, expected: T.StructType, name: str) -> None:
 
 
 class Pipeline:
-    """Stage tables of one input folder, built once and reused."""
+    """Stage tables of one input folder, built once and reused.
+
+    ``n_test``, ``n_train`` and ``n_val`` are the sizes of the test, training
+    and validation sets. They hold for tables of any size: a table of at most
+    ``n_test`` interactions leaves no development rows, so learned models
+    have nothing to learn from and their results are empty.
+    """
 
     def __init__(self, spark: SparkSession, input_dir: str, folder: str | None = None,
-                 n_test: int = DEFAULT_N_TEST, seed: int = 42, reuse: bool = True):
+                 n_test: int = DEFAULT_N_TEST, n_train: int = DEFAULT_N_TRAIN, n_val: int = DEFAULT_N_VAL,
+                 seed: int = 42, reuse: bool = True):
         apply_runtime_conf(spark)
         self.spark = spark
         self.input_dir = input_dir.rstrip("/")
         self.folder = folder or work_path(spark, "tables")
         self.seed = seed
         self.reuse = reuse
-        self._n_test = n_test
+        self.n_test = n_test
+        self.sizes = {"n_test": n_test, "n_train": n_train, "n_val": n_val}
         self.version = input_version(spark, [readers.table_path(self.input_dir, t) for t in RAW_TABLES])
         self._memo: dict[str, DataFrame] = {}
 
@@ -101,25 +117,16 @@ class Pipeline:
     def user_vectors(self) -> DataFrame:
         return self.table("user_vectors", lambda: features.user_context_vectors(self.context()))
 
-    def n_test(self, learned: bool = False) -> int:
-        """Test-set size; for learned models at most half of the interactions,
-        so that a development set remains to train on."""
-        if not learned:
-            return self._n_test
-        return min(self._n_test, self.interactions().count() // 2)
+    def split(self) -> DataFrame:
+        return self.table("lookups", lambda: splits.holdout_split(self.interactions(), self.n_test, self.seed),
+                          n_test=self.n_test)
 
-    def split(self, learned: bool = False) -> DataFrame:
-        n = self.n_test(learned)
-        return self.table("lookups", lambda: splits.holdout_split(self.interactions(), n, self.seed),
-                          n_test=n)
-
-    def requests(self, learned: bool = False) -> DataFrame:
-        n = self.n_test(learned)
+    def requests(self) -> DataFrame:
         return self.table("requests", lambda: history.build_requests(
-            self.split(learned).where(F.col("split") == "test")), n_test=n)
+            self.split().where(F.col("split") == "test")), n_test=self.n_test)
 
-    def dev(self, learned: bool = True) -> DataFrame:
-        return self.split(learned).where(F.col("split") == "dev")
+    def dev(self) -> DataFrame:
+        return self.split().where(F.col("split") == "dev")
 
     # -- catalog and item vectors -------------------------------------------
     def items(self) -> DataFrame:
@@ -169,14 +176,14 @@ class Pipeline:
     # -- content models ---------------------------------------------------------
     def content_recommendations(self, model: str, k: int = DEFAULT_K, seen: str = "mask") -> DataFrame:
         return self.table(f"recommendations_{model}", lambda: recommend.content_recommend(
-            self.requests(), self.vectors(model), k, seen, histories="prefix"), k=k, seen=seen)
+            self.requests(), self.vectors(model), k, seen, histories="prefix"), k=k, seen=seen, n_test=self.n_test)
 
     def report(self, model: str, requests: DataFrame, recs: DataFrame,
                ks=metrics.DEFAULT_KS, **params) -> DataFrame:
         def build():
             per_request = metrics.request_metrics(requests, recs, ks, histories="prefix").checkpoint()
             return metrics.evaluation_report(per_request, recs, model, ks)
-        return self.table(f"report_{model}", build, ks=list(ks), **params)
+        return self.table(f"report_{model}", build, ks=list(ks), **{"n_test": self.n_test, **params})
 
     def content_run(self, model: str, k: int = DEFAULT_K, ks=metrics.DEFAULT_KS) -> DataFrame:
         recs = self.content_recommendations(model, k)
@@ -188,7 +195,7 @@ class Pipeline:
 
     def ratings(self) -> DataFrame:
         return self.table("ratings", lambda: factorization.rating_matrix(self.dev_interactions()),
-                          n_test=self.n_test(True))
+                          n_test=self.n_test)
 
     def factors(self, rank: int = 5, max_iter: int = 10, reg: float = 0.01) -> tuple[DataFrame, DataFrame]:
         result = {}
@@ -197,7 +204,7 @@ class Pipeline:
             result["factors"], result["history"] = factorization.factorize_ratings(
                 self.ratings(), rank, max_iter, reg, self.seed, history=True)
             return result["factors"]
-        params = dict(rank=rank, max_iter=max_iter, reg=reg, n_test=self.n_test(True))
+        params = dict(rank=rank, max_iter=max_iter, reg=reg, n_test=self.n_test)
         table = self.table("factors", fit, **params)
         hist = self.table("factor_history", lambda: result.get("history") if "history" in result else
                           factorization.factorize_ratings(self.ratings(), rank, max_iter, reg, self.seed)[1],
@@ -206,27 +213,24 @@ class Pipeline:
 
     def factorization_recommendations(self, k: int = DEFAULT_K) -> DataFrame:
         def build():
-            requests = self.requests(True)
+            requests = self.requests()
             factors, _ = self.factors()
+            if factors.isEmpty():
+                log.warning("no development ratings above 0 with n_test=%d: every request gets its cold-start list", self.n_test)
+                return factorization.cold_start_recommend(requests, factors, self.catalog_cids(), k, self.seed)
             warm = factorization.factor_recommend(requests, factors, k, "cosine")
             cold = factorization.cold_start_recommend(requests, factors, self.catalog_cids(), k, self.seed)
             return warm.unionByName(cold)
-        return self.table("recommendations_factorization", build, k=k, n_test=self.n_test(True))
+        return self.table("recommendations_factorization", build, k=k, n_test=self.n_test)
 
     def factorization_run(self, k: int = DEFAULT_K, ks=metrics.DEFAULT_KS) -> DataFrame:
-        return self.report("factorization", self.requests(True), self.factorization_recommendations(k), ks,
-                           k=k, n_test=self.n_test(True))
+        return self.report("factorization", self.requests(), self.factorization_recommendations(k), ks,
+                           k=k, n_test=self.n_test)
 
     # -- learned click models -------------------------------------------------
     def train_validation(self) -> DataFrame:
-        dev = self.dev()
-        n_dev = dev.count()
-        n_train, n_val = DEFAULT_N_TRAIN, DEFAULT_N_VAL
-        if n_dev < n_train + n_val:
-            n_train = int(math.floor(n_dev * DEFAULT_N_TRAIN / (DEFAULT_N_TRAIN + DEFAULT_N_VAL)))
-            n_val = n_dev - n_train
         return self.table("train_validation", lambda: splits.train_validation_split(
-            dev, n_train, n_val, self.seed), n_train=n_train, n_val=n_val, n_test=self.n_test(True))
+            self.dev(), self.sizes["n_train"], self.sizes["n_val"], self.seed), **self.sizes)
 
     def set_rows(self, name: str) -> DataFrame:
         return self.train_validation().where(F.col("set") == name).select("eid", "uid", "cid")
@@ -234,7 +238,7 @@ class Pipeline:
     def negatives(self, name: str, ratio: float = 1.0) -> DataFrame:
         seed = self.seed if name == "train" else self.seed + 1
         return self.table(f"negatives_{name}", lambda: sampling.negative_samples(
-            self.set_rows(name), self.catalog_cids(), ratio, seed), ratio=ratio, n_test=self.n_test(True))
+            self.set_rows(name), self.catalog_cids(), ratio, seed), ratio=ratio, **self.sizes)
 
     def pairs(self, name: str, target: str = "click") -> DataFrame:
         def build():
@@ -243,12 +247,17 @@ class Pipeline:
                                            self.interactions(), target)
             models.check_pair_counts(rows, negs, joined)
             return joined
-        return self.table(f"pairs_{name}", build, target=target, n_test=self.n_test(True))
+        return self.table(f"pairs_{name}", build, target=target, **self.sizes)
 
     def click_model(self, hybrid: bool = False):
+        """(model, training history); the model is None when there are no training rows."""
         key = "hybrid_model" if hybrid else "click_model"
         if key not in self._memo:
             train, val = self.pairs("train"), self.pairs("validation")
+            if train.isEmpty():
+                log.warning("n_test=%d leaves no development rows: no click model is fitted", self.n_test)
+                self._memo[key] = (None, self.spark.createDataFrame([], HISTORY))
+                return self._memo[key]
             hist, model = models.training_history(train, val, seed=self.seed)
             if hybrid:
                 best = hist.where("best").first()["epoch"]
@@ -257,15 +266,18 @@ class Pipeline:
         return self._memo[key]
 
     def model_recommendations(self, hybrid: bool = False, k: int = DEFAULT_K) -> DataFrame:
-        name = "hybrid" if hybrid else "click"
+        name, model = "hybrid" if hybrid else "click", self.click_model(hybrid)[0]
+        if model is None:
+            return self.spark.createDataFrame([], RECOMMENDATIONS)
         return self.table(f"recommendations_{name}", lambda: models.model_recommend(
-            self.requests(True), self.click_model(hybrid)[0], self.user_vectors(), self.embeddings(), k),
-            k=k, n_test=self.n_test(True))
+            self.requests(), model, self.user_vectors(), self.embeddings(), k), k=k, **self.sizes)
 
     def model_run(self, hybrid: bool = False, k: int = DEFAULT_K, ks=metrics.DEFAULT_KS) -> DataFrame:
         name = "hybrid" if hybrid else "click"
-        return self.report(name, self.requests(True), self.model_recommendations(hybrid, k), ks,
-                           k=k, n_test=self.n_test(True))
+        self.prepared_counts()
+        if self.click_model(hybrid)[0] is None:
+            return self.spark.createDataFrame([], REPORT)
+        return self.report(name, self.requests(), self.model_recommendations(hybrid, k), ks, k=k, **self.sizes)
 
     # -- summaries ----------------------------------------------------------------
     def dictionaries(self) -> tuple[DataFrame, DataFrame]:
@@ -274,12 +286,10 @@ class Pipeline:
                 self.table("item_dictionary", lambda: encoding.dictionary(
                     self.codes(), "item", "ContentItemId", "cid")))
 
-    def lookups(self, learned: bool = False) -> tuple[DataFrame, DataFrame]:
+    def lookups(self) -> tuple[DataFrame, DataFrame]:
         """The dev and test lookups as two written tables."""
-        n = self.n_test(learned)
-        return (self.table("dev_lookup", lambda: self.split(learned).where("split = 'dev'").drop("split"), n_test=n),
-                self.table("test_lookup", lambda: self.split(learned).where("split = 'test'").drop("split"),
-                           n_test=n))
+        return tuple(self.table(f"{name}_lookup", lambda: self.split().where(F.col("split") == name).drop("split"),
+                                n_test=self.n_test) for name in ("dev", "test"))
 
     def prepared_counts(self) -> DataFrame:
         """Row count of each preparation step's table; the dictionaries and lookups are written too."""

@@ -64,3 +64,16 @@ CASES = {
 def test_job_matches_sql(spark, name, scale):
     folder = data_dir(scale)
     assert_same(getattr(jobs, name)(spark, folder), duck(folder), CASES[name])
+
+
+LEARNED = ["train_validation_split", "rating_matrix", "negative_samples", "training_pairs", "training_set_audit", "shuffle_pairs"]
+
+
+@pytest.mark.parametrize("name", LEARNED)
+def test_learned_job_matches_sql_on_development_rows(spark, name):
+    folder, sql = data_dir("sf0.01"), CASES[name]
+    for default, smaller in (("<= 50000", "<= 1400"), ("80100", "900"), ("20100", "300")):
+        sql = sql.replace(default, smaller)
+    found = getattr(jobs, name)(spark, folder, n_test=1400, n_train=900, n_val=300)
+    assert not found.isEmpty()
+    assert_same(found, duck(folder), sql)

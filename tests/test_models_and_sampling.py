@@ -94,7 +94,7 @@ def test_tuning_reports_every_trial_with_one_best(spark):
 
 
 def test_factorization_beats_random_and_loss_does_not_rise(spark):
-    ratings = jobs.rating_matrix(spark, _data("sf0.01"))
+    ratings = jobs.rating_matrix(spark, _data("sf0.01"), n_test=1400)
     factors, history = factorization.factorize_ratings(ratings, rank=5, max_iter=6, reg=0.01, seed=42)
     mse = [r.train_mse for r in history.orderBy("iteration").collect()]
     assert all(b <= a + 1e-9 for a, b in zip(mse, mse[1:]))
@@ -216,3 +216,22 @@ def test_first_in_hash_order_matches_a_full_sort(spark, n):
     keys = [f"k{i}" for i in range(500)]
     want = sorted(keys, key=lambda k: (hashlib.md5(f"42:{k}".encode()).hexdigest(), k))[:n]
     assert got == want
+
+
+def test_click_model_beats_the_majority_class_and_keeps_the_given_sizes(spark):
+    sizes = {"n_test": 1400, "n_train": 900, "n_val": 300}
+    scores = jobs.fit_click_model(spark, _data("sf0.01"), **sizes)
+    assert scores.filter("label = 1").count() == 300
+    assert jobs.loss_and_accuracy(spark, _data("sf0.01"), **sizes).first()["accuracy"] > 0.5
+
+
+@pytest.mark.parametrize("name", ["fit_click_model", "fit_hybrid_model", "tune_click_model", "training_history", "model_recommend",
+                                  "factor_recommend", "factorize_ratings", "negatives_exact", "hybrid_model_evaluation_run"])
+def test_learned_jobs_are_empty_without_development_rows(spark, name):
+    assert getattr(jobs, name)(spark, _data("odd")).isEmpty()
+
+
+def test_factorization_without_development_rows_serves_cold_start_lists(spark):
+    report = jobs.factorization_evaluation_run(spark, _data("odd")).filter("segment = 'all' and k = 10").first()
+    assert report["requests"] == jobs.build_requests(spark, _data("odd")).count()
+    assert report["coverage"] is not None

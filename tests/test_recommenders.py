@@ -205,10 +205,10 @@ def test_predictions_are_factor_dot_products(spark):
 
 def test_fitted_factor_lists_and_cold_starts_cover_every_request(spark):
     folder = _data("odd")
-    p = jobs.pipeline(spark, folder)
-    warm = jobs.factor_recommend(spark, folder)
-    cold = jobs.cold_start_recommend(spark, folder)
-    requests = p.requests(True).select("eid")
+    p = jobs.pipeline(spark, folder, n_test=150)
+    warm = jobs.factor_recommend(spark, folder, n_test=150)
+    cold = jobs.cold_start_recommend(spark, folder, n_test=150)
+    requests = p.requests().select("eid")
     assert warm.select("eid").distinct().join(cold.select("eid").distinct(), "eid").count() == 0
     served = warm.unionByName(cold)
     k = min(200, p.catalog_cids().count())
@@ -216,7 +216,7 @@ def test_fitted_factor_lists_and_cold_starts_cover_every_request(spark):
     assert counts.count() <= requests.count()
     assert counts.where((F.col("n") != F.col("top")) | (F.col("n") > k)).count() == 0
     assert cold.groupBy("eid").count().where(F.col("count") != k).count() == 0
-    report = jobs.random_baseline_mse(spark, folder).first()
+    report = jobs.random_baseline_mse(spark, folder, n_test=150).first()
     assert report["model_mse"] < report["random_mse"]
 
 
