@@ -6,8 +6,12 @@ still matches with letters inserted, left out or an ending of its own. A
 support vector machine is trained on words of labelled sentences, mapped to
 Nystroem features of a few hundred landmark words. A document is known to be
 toxic but not which of its words are; words count as examples when a piece of
-them is in many toxic documents and in no clean one. A document scores as high
-as its worst word.
+them is much more frequent in toxic documents than in clean ones.
+
+Clean documents have such words too, by chance or in a harmless sense. A
+document therefore scores by how far its number of telling words exceeds what
+is usual in a clean document of its length. Labelled documents that the machine
+was not trained on give the usual numbers and the border.
 
 Being linear in the subsequences, the trained machine is one table of weights
 per subsequence. Tasks need only this table.
@@ -40,6 +44,10 @@ LONGEST = 24
 REMEMBERED = 1_000_000
 TURNS = 4
 EXAMPLES = 150
+#: A fragment is telling when it is so many times as frequent in toxic documents as in clean ones.
+LIFT = 8.0
+#: Words are counted from these parts of a typical toxic word's distance from the border.
+LEVELS = np.linspace(0, 2, 11)
 #: Characters often written in place of a letter, and the letter.
 LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -130,7 +138,15 @@ class ToxicityModel:
     place: np.ndarray        # row of each subsequence in landmarks
     landmarks: np.ndarray    # subsequence weights, one column a landmark
     weights: np.ndarray      # one a landmark, and the bias
-    scale: float = 1.0
+    levels: np.ndarray       # distances from which on words are counted
+    usual: np.ndarray        # share of a clean document's words at each level
+    border: float = np.inf   # documents with more surprising counts are toxic
+
+    def surprise(self, sizes: np.ndarray, hits: np.ndarray) -> np.ndarray:
+        """How unlikely a clean document of each size has so many words at some level, as a log likelihood ratio."""
+        expected = np.maximum(sizes, 1)[:, None] * self.usual
+        more = np.maximum(hits, expected)
+        return (more * np.log(more / expected) - more + expected).max(axis=1, initial=0.0)
 
     def closeness(self, words: list[str]) -> np.ndarray:
         """Gaussian kernel of each word with each landmark."""
@@ -179,16 +195,16 @@ def support_vectors(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> np.nda
     return w
 
 
-def without_copies(documents: list[set[str]]) -> list[set[str]]:
-    """Leave out documents that share at least half of a small word sketch with an earlier one."""
+def without_copies(documents: list[set[str]]) -> list[int]:
+    """Places of the documents that do not share half of a small word sketch with an earlier one."""
     seen, kept = defaultdict(list), []
-    for words in documents:
+    for place, words in enumerate(documents):
         sketch = sorted(words, key=lambda w: crc32(w.encode()))[:8]
         near = Counter(i for w in sketch for i in seen[w])
         if not near or max(near.values()) * 2 < len(sketch):
             for w in sketch:
-                seen[w].append(len(kept))
-            kept.append(words)
+                seen[w].append(place)
+            kept.append(place)
     return kept
 
 
@@ -197,23 +213,35 @@ def fragments(word: str) -> set[str]:
     return {word[i:i + n] for n in (4, 5) for i in range(max(len(word) - n + 1, 1))} if len(word) > 4 else {word}
 
 
-def witnesses(toxic: list[set[str]], clean: list[str], share: float) -> list[str]:
-    """Words of toxic documents that stand for the label, the most telling first.
+def witnesses(toxic: list[set[str]], clean: dict[str, int], share: float) -> list[str]:
+    """Words of toxic documents that stand for the label.
 
-    They contain a fragment that no word of a clean document has, and that is
-    in so many toxic documents that chance does not explain it; ``share`` is
-    the share of toxic documents.
+    ``clean`` has the number of clean documents with each word; ``share`` is
+    the share of toxic documents. A telling fragment is LIFT times as frequent
+    in toxic documents, and in so many of them that chance does not explain
+    it. The words take turns by fragment, the most telling fragment first.
     """
-    known = set(clean)
     # Common words would make all documents look like copies, so only the others are sketched.
-    left = without_copies([{w for w in words if len(w) > 2} - known for words in toxic])
-    counts = Counter(f for own in left for f in set().union(*map(fragments, own)))
-    for word in clean:
+    rare = [{w for w in words if len(w) > 2 and w not in clean} for words in toxic]
+    left = [toxic[i] for i in without_copies(rare)]
+    spread, often, usual = Counter(), Counter(), Counter()
+    for words in left:
+        own = Counter(f for w in words for f in fragments(w))
+        spread.update(own.keys())
+        often.update(own)
+    for word, n in clean.items():
         for f in fragments(word):
-            counts.pop(f, None)
-    enough = max(3, math.log(100 * max(len(counts), 1)) / -math.log(min(max(share, 0.01), 0.5)))
-    found = {w: max(counts[f] for f in fragments(w)) for w in set().union(*toxic) - known}
-    return sorted((w for w, n in found.items() if n >= enough), key=lambda w: (-found[w], w))
+            if f in spread:
+                usual[f] += n
+    enough = max(3, math.log(100 * max(len(spread), 1)) / -math.log(min(max(share, 0.01), 0.5)))
+    ratio = sum(clean.values()) / max(sum(map(len, left)), 1)
+    telling = {f: lift for f, n in spread.items() if n >= enough and (lift := often[f] * ratio / (usual[f] + 1)) >= LIFT}
+    families = defaultdict(list)
+    for word in sorted(set().union(*toxic)):
+        if own := [f for f in fragments(word) if f in telling]:
+            families[max(own, key=lambda f: (telling[f], f))].append(word)
+    turns = [(i, -telling[f], w) for f, words in families.items() for i, w in enumerate(words)]
+    return [w for _, _, w in sorted(turns)]
 
 
 def with_insertions(words: list[str], random: np.random.Generator) -> list[str]:
@@ -233,26 +261,60 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     chosen = (labels.select(F.col(id_column).alias("labelled"), (F.col(label_column) == 1).alias("toxic")).dropna().distinct()
               .orderBy(F.xxhash64("labelled"), "labelled", "toxic").limit(sample_rows))
     rows = docs.select(F.col(id_column).alias("labelled"), F.col(text_column).alias("text")).join(
-        F.broadcast(chosen), "labelled").select("text", "toxic")
+        F.broadcast(chosen), "labelled").select("text", "toxic", (F.xxhash64("labelled", F.lit("check")) % 4 == 0).alias("checking"))
 
     def sentence_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             words = [sorted({w for t in tokens(x or "") if (w := plain(t)[:LONGEST])}) for x in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(words, pa.list_(pa.string()))], ["toxic", "words"])
 
-    found = rows.mapInArrow(sentence_words, "toxic boolean, words array<string>")
+    found = rows.filter("not checking").mapInArrow(sentence_words, "toxic boolean, words array<string>")
     # Arrow columns take a fraction of the memory that rows would on the driver.
     toxic = [set(x) for x in found.filter("toxic").select("words").toArrow().column(0).to_pylist()]
-    clean = sorted(found.filter("not toxic").select(F.explode("words").alias("word")).distinct().toArrow().column(0).to_pylist())
-    return train(toxic, clean, len(toxic) / max(found.count(), 1), landmarks)
+    counts = found.filter("not toxic").select(F.explode("words").alias("word")).groupBy("word").count().toArrow()
+    clean = dict(sorted(zip(counts.column(0).to_pylist(), counts.column(1).to_pylist(), strict=True)))
+    share = rows.filter("not checking").agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
+    model = train(toxic, clean, share, landmarks)
+    if len(model.levels):
+        shared = docs.sparkSession.sparkContext.broadcast(model)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch, sizes, hits in counted(batches, shared.value, "text"):
+                columns = [batch.column("toxic"), batch.column("checking"), pa.array(sizes), pa.array(hits.tolist(), pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["toxic", "checking", "size", "hits"])
+
+        seen = rows.mapInArrow(count, "toxic boolean, checking boolean, size long, hits array<long>").toArrow()
+        label, checking, sizes = (seen.column(i).to_numpy() for i in range(3))
+        calibrate(model, label.astype(bool), checking.astype(bool), sizes, np.array(seen.column(3).to_pylist()).reshape(len(sizes), -1))
+    return model
 
 
-def train(toxic: list[set[str]], clean: list[str], share: float, landmarks: int = 200) -> ToxicityModel:
-    """Train on the words of toxic documents and all words of clean ones."""
-    positive = witnesses(toxic, clean, share)
+def calibrate(model: ToxicityModel, toxic: np.ndarray, checking: np.ndarray, sizes: np.ndarray, hits: np.ndarray) -> None:
+    """Set the usual counts and the border with the fewest errors on rows kept for checking."""
+    if not (toxic & checking).any() or not (~toxic & checking).any():
+        checking = np.ones(len(toxic), bool)  # too few labels to keep some back
+    toxic, sizes, hits = toxic[checking], sizes[checking], hits[checking]
+    model.usual = (hits[~toxic].sum(axis=0) + 1) / (sizes[~toxic].sum() + 1)
+    score = model.surprise(sizes, hits)
+    order = np.argsort(score, kind="stable")
+    score, toxic = score[order], toxic[order]
+    errors = np.cumsum(toxic)[:-1] + (~toxic).sum() - np.cumsum(~toxic)[:-1]
+    gaps = np.diff(score)
+    if (gaps > 0).any():
+        # Of the borders with the fewest errors, the one in the widest gap.
+        best = np.lexsort((-gaps, np.where(gaps > 0, errors, len(score) + 1)))[0]
+        model.border = float(score[best] + score[best + 1]) / 2
+
+
+def train(toxic: list[set[str]], counts: dict[str, int], share: float, landmarks: int = 200) -> ToxicityModel:
+    """Train on the words of toxic documents and all words of clean ones; the border is still open."""
+    positive = witnesses(toxic, counts, share)
+    # Clean words with a telling fragment are examples too: they bring insults with a harmless use nearer to the border than others.
+    clean = list(counts)
     if not positive or not clean:
         empty = np.zeros(CODES ** 3, np.float32)
-        return ToxicityModel(empty, np.inf, empty.astype(np.int64), np.zeros((1, 1), np.float32), np.array([0.0, -1.0]))
+        return ToxicityModel(empty, np.inf, empty.astype(np.int64), np.zeros((1, 1), np.float32), np.array([0.0, -1.0]),
+                             np.zeros(0), np.zeros(0))
     random = np.random.default_rng(0)
     negative = [clean[i] for i in random.permutation(len(clean))[:3000]]
     # The most telling words, and some of all the others.
@@ -269,7 +331,7 @@ def train(toxic: list[set[str]], clean: list[str], share: float, landmarks: int
         linear = support_vectors(weigh(words, columns, place).astype(np.float64), labels)
         sieve = (columns @ linear[:-1]).astype(np.float32)[place]
         passing = float(np.quantile(weigh(known, sieve), 0.002)) - 0.1
-        model = ToxicityModel(sieve, passing, place, columns, np.zeros(len(chosen) + 1))
+        model = ToxicityModel(sieve, passing, place, columns, np.zeros(len(chosen) + 1), LEVELS, LEVELS)
         values, vectors = np.linalg.eigh(model.closeness(chosen).astype(np.float64))
         good = values > 1e-5 * values[-1]
         project = vectors[:, good] / np.sqrt(values[good])
@@ -277,14 +339,28 @@ def train(toxic: list[set[str]], clean: list[str], share: float, landmarks: int
         model.weights = np.r_[project @ w[:-1], w[-1]]
         score = model.decide(clean)
         negative = list(dict.fromkeys(negative + [clean[i] for i in np.argsort(score)[-1500:] if score[i] > -0.9]))
-    worst, usual = float(score.max()), float(np.median(model.decide(positive)))
-    # The border lies above every clean word of the training documents.
-    border = max(0.0, worst) + 0.1 * max(usual - max(0.0, worst), 0.0)
-    model.weights[-1] -= border
-    model.scale = 4.0 / max(border, 1.0)
+    model.levels = LEVELS * max(float(np.median(model.decide(positive))), 0.1)
     return model
 
 
+def counted(batches: Iterator[pa.RecordBatch], model: ToxicityModel, text_column: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Batches with each text's number of different words, and of those at each level."""
+    known = {}
+    for batch in pieces(batches, text_column):
+        own = [tokens(x or "") for x in batch.column(text_column).to_pylist()]
+        if new := list(set().union(*own).difference(known)):
+            if len(known) + len(new) > REMEMBERED:
+                known.clear()
+                new = list(set().union(*own))
+            known.update(zip(new, model.margins(new).tolist(), strict=True))
+        sizes = np.array([len(x) for x in own], np.int64)
+        hits = np.zeros((len(own), len(model.levels)), np.int64)
+        for i, x in enumerate(own):
+            margins = np.fromiter(map(known.__getitem__, x), float, len(x))
+            hits[i] = (margins[:, None] > model.levels).sum(axis=0)
+        yield batch, sizes, hits
+
+
 def score_documents(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text",
                     keep: bool = False) -> DataFrame:
     """Add score, from 0 to 1; 0.5 and more is toxic.
@@ -298,16 +374,9 @@ def score_documents(docs: DataFrame, model: ToxicityModel, id_column: str = "doc
     shared = spark.sparkContext.broadcast(model)  # a few MB, whatever the input
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, known = shared.value, {}
-        for batch in pieces(batches, text_column):
-            own = [tokens(x or "") for x in batch.column(text_column).to_pylist()]
-            if new := list(set().union(*own).difference(known)):
-                if len(known) + len(new) > REMEMBERED:
-                    known.clear()
-                    new = list(set().union(*own))
-                known.update(zip(new, model.margins(new).tolist(), strict=True))
-            worst = np.array([max(map(known.__getitem__, x), default=-1.0) for x in own])
-            score = 1 / (1 + np.exp(-np.clip(worst * model.scale, -30, 30)))
+        model = shared.value
+        for batch, sizes, hits in counted(batches, model, text_column):
+            score = 1 / (1 + np.exp(-np.clip(model.surprise(sizes, hits) - model.border, -30, 30)))
             if keep:
                 yield batch.filter(pa.array(score < 0.5))
             else:

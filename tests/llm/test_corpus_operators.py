@@ -49,11 +49,14 @@ def test_benchmark_passages_are_found_where_they_stand(spark):
 def test_toxicity_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     truth = spark.read.parquet(f"{folder}/labels.parquet").filter("toxic is not null")
-    # Many of this table's toxic documents have no telling word; those with one of the insults planted in it must be found.
+    # Some of this table's toxic documents have no telling word; nearly all with one of the English insults planted in it must be found.
     insults = "(?i)idiot|loser|pathetic|worthless|stupid|scum|moron|trash|clown|disgusting"
     telling = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", F.col("text").rlike(insults).alias("telling"))
-    got = queries.toxicity_scores(spark, folder).filter("held_out").join(truth, "doc_id").join(telling, "doc_id").filter(
-        "toxic = 0 or telling").select("toxic", "predicted").collect()
+    rows = queries.toxicity_scores(spark, folder).filter("held_out").join(truth, "doc_id").join(telling, "doc_id").select(
+        "toxic", "predicted", "telling").collect()
+    every = [r["predicted"] for r in rows if r["toxic"]]
+    assert sum(every) >= 0.85 * len(every) > 0
+    got = [r for r in rows if not r["toxic"] or r["telling"]]
     toxic, clean = [r for r in got if r["toxic"]], [r for r in got if not r["toxic"]]
     assert sum(r["predicted"] for r in toxic) >= 0.95 * len(toxic) > 0
     assert sum(r["predicted"] for r in clean) <= 0.01 * len(clean)
