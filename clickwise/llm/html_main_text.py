@@ -5,8 +5,9 @@ The element trees of all pages of a host are merged into one tree of styles
 presentation tells what it is for: menus, headers, footers, sidebars, forms
 and the like never hold main text. Its content is rated by entropy: a branch
 that repeats the same few texts on page after page matters little, whatever
-it is called. Branches of low importance are removed from every page; what
-remains of the page's article is its main text.
+it is called. Branches of low importance are removed from every page. This does
+not hold inside an article element: what articles repeat there, such as standing
+subheadings, is their own text.
 """
 
 from __future__ import annotations
@@ -110,10 +111,13 @@ def branches(html: str) -> list[tuple[int, int, str]]:
 
 
 def main_branches(html: str) -> list[tuple[int, str]]:
-    """(style, text) of the page's innermost kind of main container, or of the whole page without one."""
+    """(style, text) of the page's innermost kind of main container, or of the whole page without one.
+
+    The text of an article has style 0, which is never removed.
+    """
     found = branches(html)
     inner = max((container for _, container, text in found if text.strip()), default=0)
-    return [(style, text) for style, container, text in found if container == inner]
+    return [(0 if container == 2 else style, text) for style, container, text in found if container == inner]
 
 
 def joined(texts: list[str]) -> str:
@@ -127,8 +131,8 @@ def style_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
             by_style = defaultdict(list)
             for style, text in main_branches(html or ""):
-                by_style[style].append(text)
-                by_style[0].append(text)
+                for part in {style, 0}:
+                    by_style[part].append(text)
             seen.update((host, style, crc32(joined(texts).encode())) for style, texts in by_style.items())
         rows = [(*k, n) for k, n in seen.items()]
         yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(

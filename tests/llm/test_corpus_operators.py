@@ -110,6 +110,15 @@ def test_main_text_of_pages(spark):
     assert main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_standing_subheadings_of_articles_stay_on_sites_of_any_size(spark):
+    page = """<body><div class=x1>Follow us</div><article><h1>Dish {0}</h1><h2>Ingredients</h2><p>{0} eggs</p><h2>Method</h2>
+      <p><b>Note:</b> stir {0} times</p></article></body>"""
+    sites = [(n, i) for n in (7, 8, 1000) for i in range(n)]
+    rows = [(at, f"http://site{n}.example/{i}", page.format(i)) for at, (n, i) in enumerate(sites)]
+    got = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {at: f"Dish {i} Ingredients {i} eggs Method Note: stir {i} times" for at, (_, i) in enumerate(sites)}
+
+
 def test_mixture_meets_weights_and_keeps_every_document(spark):
     sizes = {None: 400, "a": 100, "b": 50, "empty": 3}
     names = [s for s, n in sizes.items() for _ in range(n)]
