@@ -9,6 +9,7 @@ so a lost executor never costs more than one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickwise.llm.decontamination import benchmark_passages
 from clickwise.llm.mixing import mix_sources
@@ -18,6 +19,13 @@ from clickwise.llm.toxicity import fit_toxicity, score_documents
 from clickwise.session import fresh_path
 
 
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a row_key of their own each, as ids can be null or repeated; written, so that keys stay the same."""
+    path = fresh_path(spark, "row-keys")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that a model trained on the labelled ones finds harmless."""
     model = fit_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
@@ -25,15 +33,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    kept = near_duplicates(docs).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group of near-duplicates: the one with the smallest id, a null id only if there is no other."""
+    rows = with_row_keys(spark, docs)
+    groups = near_duplicates(rows, id_column="row_key").select(F.col("doc_id").alias("row_key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    kept = groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+    return rows.join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents without any passage of a benchmark item."""
-    found = benchmark_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    rows = with_row_keys(spark, docs)
+    found = benchmark_passages(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), id_column="row_key")
+    return rows.join(found.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -21,3 +21,17 @@ def test_each_stage_acts_on_what_it_gets(spark, scratch):
     empty = spark.createDataFrame([], schema)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, scratch).count() == 0
+
+
+def test_documents_with_null_and_repeated_ids_are_judged_one_by_one(spark, scratch):
+    # All sentences are made up for this test.
+    text = lambda name: " ".join(f"{name}{j}" for j in range(30))
+    rows = [(None, text("a")), (None, text("b")), (5, text("c")), (5, text("c")), (5, text("d")), (None, text("e")), (4, text("e")), (9, text("e")),
+            (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    order = lambda found: sorted(found, key=str)
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, scratch).collect()]
+    assert order(kept) == order([rows[i] for i in (0, 1, 2, 4, 6, 8)])
+    spark.createDataFrame([(1, text("b")), (2, text("d"))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    clean = [tuple(r) for r in corpus_pipeline.drop_contaminated(spark, docs, scratch).collect()]
+    assert order(clean) == order([rows[i] for i in (0, 2, 3, 5, 6, 7, 8)])
