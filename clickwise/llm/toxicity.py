@@ -46,6 +46,8 @@ TURNS = 4
 EXAMPLES = 150
 #: A fragment is telling when it is so many times as frequent in toxic documents as in clean ones.
 LIFT = 8.0
+#: With fewer toxic examples none are kept back: training needs them all, and the border is set on the same documents.
+FEW = 100
 #: Words are counted from these parts of a typical toxic word's distance from the border.
 LEVELS = np.linspace(0, 2, 11)
 #: Characters often written in place of a letter, and the letter.
@@ -233,9 +235,10 @@ def witnesses(toxic: list[set[str]], clean: dict[str, int], share: float) -> lis
         for f in fragments(word):
             if f in spread:
                 usual[f] += n
-    enough = max(3, math.log(100 * max(len(spread), 1)) / -math.log(min(max(share, 0.01), 0.5)))
     ratio = sum(clean.values()) / max(sum(map(len, left)), 1)
-    telling = {f: lift for f, n in spread.items() if n >= enough and (lift := often[f] * ratio / (usual[f] + 1)) >= LIFT}
+    asked = [f for f, n in spread.items() if n >= 3]
+    enough = math.log(100 * max(len(asked), 1)) / -math.log(min(max(share, 0.01), 0.5))
+    telling = {f: lift for f in asked if spread[f] >= enough and (lift := often[f] * ratio / (usual[f] + 1)) >= LIFT}
     families = defaultdict(list)
     for word in sorted(set().union(*toxic)):
         if own := [f for f in fragments(word) if f in telling]:
@@ -260,8 +263,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     ship_package(docs.sparkSession)
     chosen = (labels.select(F.col(id_column).alias("labelled"), (F.col(label_column) == 1).alias("toxic")).dropna().distinct()
               .orderBy(F.xxhash64("labelled"), "labelled", "toxic").limit(sample_rows))
+    checking = F.xxhash64("labelled", F.lit("check")) % 4 == 0 if chosen.filter("toxic").count() >= FEW else F.lit(False)
     rows = docs.select(F.col(id_column).alias("labelled"), F.col(text_column).alias("text")).join(
-        F.broadcast(chosen), "labelled").select("text", "toxic", (F.xxhash64("labelled", F.lit("check")) % 4 == 0).alias("checking"))
+        F.broadcast(chosen), "labelled").select("text", "toxic", checking.alias("checking"))
 
     def sentence_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
@@ -292,7 +296,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
 def calibrate(model: ToxicityModel, toxic: np.ndarray, checking: np.ndarray, sizes: np.ndarray, hits: np.ndarray) -> None:
     """Set the usual counts and the border with the fewest errors on rows kept for checking."""
     if not (toxic & checking).any() or not (~toxic & checking).any():
-        checking = np.ones(len(toxic), bool)  # too few labels to keep some back
+        checking = np.ones(len(toxic), bool)
     toxic, sizes, hits = toxic[checking], sizes[checking], hits[checking]
     model.usual = (hits[~toxic].sum(axis=0) + 1) / (sizes[~toxic].sum() + 1)
     score = model.surprise(sizes, hits)
