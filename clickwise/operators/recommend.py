@@ -114,12 +114,12 @@ def item_neighbours(vectors: DataFrame, n: int = 10, wanted: DataFrame | None =
 
 def unknown_seeds(requests: DataFrame, catalog_cids: DataFrame) -> DataFrame:
     """``eid, cid`` of history items outside the catalog, each once."""
-    seeds = requests.select("eid", F.explode("prev_resp").alias("cid")).distinct()
-    return seeds.join(catalog_cids.select("cid"), "cid", "left_anti").select("eid", "cid")
+    seeds = requests.select("eid", F.explode("prev_resp").alias("cid"))
+    return seeds.join(catalog_cids.select("cid"), "cid", "left_anti").select("eid", "cid").distinct()
 
 
 def neighbour_recommend(requests: DataFrame, neighbours: DataFrame, n: int = 10,
-                        catalog_cids: DataFrame | None = None) -> DataFrame:
+                        catalog_cids: DataFrame | None = None, histories: str = "lists") -> DataFrame:
     """Pool the neighbour lists of each request's history items.
 
     Lists are stacked in history order (repeats repeated) and the stacked
@@ -129,18 +129,70 @@ def neighbour_recommend(requests: DataFrame, neighbours: DataFrame, n: int = 10,
     give no rows. A history item without neighbours adds no rows. With
     ``catalog_cids``, an item outside the catalog is an error; without it,
     the request is served from its other items (see :func:`unknown_seeds`).
+    ``histories``: 'lists' for any requests; 'prefix' for requests whose
+    histories are prefixes of one sequence per browser (built requests), which
+    stacks every browser's lists once instead of once per request.
     """
+    if histories not in ("lists", "prefix"):
+        raise ValueError(f"unknown history mode {histories!r}; use 'lists' or 'prefix'")
     if catalog_cids is not None:
         missing = unknown_seeds(requests, catalog_cids).limit(5).collect()
         if missing:
             raise KeyError(f"history items outside the catalog: {[r.cid for r in missing]}")
-    seeds = requests.select("eid", "prev_resp", F.posexplode("prev_resp").alias("_h", "src"))
-    stacked = (seeds.join(neighbours.select(F.col("cid").alias("src"), "neighbour", "similarity", "rank"), "src")
-               .withColumn("source_rank", F.row_number().over(Window.partitionBy("eid").orderBy("_h", "rank")))
-               .where(~F.array_contains("prev_resp", F.col("neighbour"))))
+    pooled = (_pooled_by_prefix if histories == "prefix" else _pooled_by_list)(requests, neighbours, n)
     first_n = Window.partitionBy("eid").orderBy(F.desc("similarity"), F.asc("source_rank"))
-    top = stacked.withColumn("_o", F.row_number().over(first_n)).where(F.col("_o") <= n)
-    last = Window.partitionBy("eid", "neighbour").orderBy(F.desc("_o"))
-    return (top.withColumn("_l", F.row_number().over(last)).where(F.col("_l") == 1)
-            .select("eid", F.col("neighbour").alias("cid"), F.col("similarity").alias("sim"),
-                    "src", "source_rank"))
+    top = pooled.withColumn("_o", F.row_number().over(first_n)).where(F.col("_o") <= n)
+    return (top.groupBy("eid", F.col("neighbour").alias("cid"))
+            .agg(F.max_by(F.struct("similarity", "src", "source_rank"), "_o").alias("_last"))
+            .select("eid", "cid", F.col("_last.similarity").alias("sim"), "_last.src", "_last.source_rank"))
+
+
+def _pooled_by_list(requests: DataFrame, neighbours: DataFrame, n: int) -> DataFrame:
+    """Every request's stacked rows without seen neighbours: one row per history entry and neighbour."""
+    seeds = requests.select("eid", F.posexplode("prev_resp").alias("_h", "src"))
+    seen = requests.select("eid", F.explode(F.array_distinct("prev_resp")).alias("neighbour"))
+    lists = neighbours.select(F.col("cid").alias("src"), "neighbour", "similarity", "rank")
+    numbered = F.row_number().over(Window.partitionBy("eid").orderBy("_h", "rank"))
+    return seeds.join(lists, "src").withColumn("source_rank", numbered).join(seen, ["eid", "neighbour"], "left_anti")
+
+
+def _pooled_by_prefix(requests: DataFrame, neighbours: DataFrame, n: int, chunk: int = 4096) -> DataFrame:
+    """At least each request's first ``n`` stacked rows, from one stacking per browser.
+
+    A stacked row of the item at position s serves the browser's requests
+    from position s + 1 until its neighbour is seen itself: an interval of
+    positions. The interval is cut into aligned blocks of 1, 2, 4, ...
+    positions, each block keeps its first ``n`` rows, and a request reads the
+    blocks that hold its position, one per size. Rows grow with a browser's
+    history times its logarithm, and no task needs a whole history.
+    """
+    longest = requests.groupBy("uid").agg(F.max_by("prev_resp", F.size("prev_resp")).alias("_seq"))
+    sequence = (longest.select("uid", F.size("_seq").alias("_len"), F.posexplode("_seq").alias("_at", "src"))
+                .withColumn("_chunk", F.floor(F.col("_at") / chunk)))
+    # Stacked rows before each position: within its chunk, plus all earlier chunks.
+    lengths = neighbours.groupBy(F.col("cid").alias("src")).agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = lambda w: F.coalesce(F.sum("_rows").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    sized = sequence.join(lengths, "src").checkpoint()
+    chunks = sized.groupBy("uid", "_chunk").agg(F.sum("_rows").alias("_rows")).select(
+        "uid", "_chunk", earlier(Window.partitionBy("uid").orderBy("_chunk")).alias("_before"))
+    placed = (sized.withColumn("_within", earlier(Window.partitionBy("uid", "_chunk").orderBy("_at")))
+              .join(chunks, ["uid", "_chunk"]))
+    lists = neighbours.select(F.col("cid").alias("src"), "neighbour", "similarity", "rank")
+    first_seen = sequence.groupBy("uid", F.col("src").alias("neighbour")).agg(F.min("_at").alias("_first"))
+    stacked = (placed.join(lists, "src").join(first_seen, ["uid", "neighbour"], "left")
+               .select("uid", "src", "neighbour", "similarity",
+                       (F.col("_before") + F.col("_within") + F.col("rank")).cast("int").alias("source_rank"),
+                       (F.col("_at") + 1).alias("_from"), (F.coalesce("_first", "_len") + 1).alias("_to"))
+               .where("_from < _to"))
+    blocks = (stacked.withColumn("_size", F.explode(F.expr("sequence(0, length(bin(_to)) - 1)")))
+              .withColumn("_low", F.expr("(_from + (1L << _size) - 1) >> _size"))
+              .withColumn("_high", F.expr("_to >> _size")).where("_low < _high")
+              .withColumn("_block", F.explode(F.expr(
+                  "filter(array(if(_low % 2 = 1, _low, null), if(_high % 2 = 1, _high - 1, null)), b -> b is not null)"))))
+    best = Window.partitionBy("uid", "_size", "_block").orderBy(F.desc("similarity"), F.asc("source_rank"))
+    kept = (blocks.withColumn("_o", F.row_number().over(best)).where(F.col("_o") <= n)
+            .select("uid", "_size", "_block", "src", "neighbour", "similarity", "source_rank"))
+    asked = (requests.select("eid", "uid", F.size("prev_resp").cast("long").alias("_at")).where("_at > 0")
+             .withColumn("_size", F.explode(F.expr("sequence(0, length(bin(_at)) - 1)")))
+             .select("eid", "uid", "_size", F.expr("_at >> _size").alias("_block")))
+    return asked.join(kept, ["uid", "_size", "_block"]).drop("uid", "_size", "_block")

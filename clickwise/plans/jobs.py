@@ -342,7 +342,7 @@ def neighbour_recommend(spark: SparkSession, input_dir: str) -> DataFrame:
     p = pipeline(spark, input_dir)
     requests = p.requests()
     save_table(recommend.unknown_seeds(requests, p.catalog_cids()), f"{_out(spark, p, 'neighbour_recommend')}/unknown_seeds")
-    return recommend.neighbour_recommend(requests, item_neighbours(spark, input_dir), 10)
+    return recommend.neighbour_recommend(requests, item_neighbours(spark, input_dir), 10, histories="prefix")
 
 
 def approx_item_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:

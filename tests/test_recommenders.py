@@ -1,6 +1,7 @@
 """Recommenders and evaluation runs against NumPy brute force and report properties."""
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -232,3 +233,31 @@ def test_metrics_from_prefix_and_list_histories_agree(spark):
         norm = lambda rows: sorted((r.eid, r.k, r.num_correct, None if r.avg_position is None
                                     else round(r.avg_position, 9), round(r.rr, 9), r.future_len) for r in rows)
         assert norm(a) == norm(b)
+
+
+def _pooled_neighbours(history, lists, n):
+    """Plain version: stack the lists, drop seen neighbours, take the first n, keep a neighbour's last row."""
+    stacked = [(-sim, i, c, src) for i, (src, c, sim) in enumerate(
+        ((src, c, sim) for src in history for c, sim in lists.get(src, [])), 1)]
+    first = sorted(row for row in stacked if row[2] not in history)[:n]
+    return {c: (-sim, src, i) for sim, i, c, src in first}
+
+
+@pytest.mark.parametrize("histories", ["lists", "prefix"])
+def test_neighbour_pooling_matches_plain_version(spark, histories):
+    rng = random.Random(3)
+    lists = {c: [(d, rng.choice([0.5, 0.6, 0.9])) for d in rng.sample(range(30), rng.choice([1, 4]))] for c in range(25)}
+    lists = {c: sorted(found, key=lambda x: (-x[1], x[0])) for c, found in lists.items()}
+    requests = []
+    for uid, length in enumerate([1, 2, 9, 40]):
+        items = [rng.randrange(30) for _ in range(length)]
+        requests += [(f"{uid}_{i}", uid, items[i], items[:i]) for i in range(length)]
+    found = recommend.neighbour_recommend(
+        spark.createDataFrame(requests, "eid string, uid bigint, cid bigint, prev_resp array<bigint>"),
+        spark.createDataFrame([(c, d, s, r) for c, found in lists.items() for r, (d, s) in enumerate(found, 1)],
+                              "cid bigint, neighbour bigint, similarity double, rank int"), 3, histories=histories)
+    got = {}
+    for row in found.collect():
+        got.setdefault(row.eid, {})[row.cid] = (row.sim, row.src, row.source_rank)
+    want = {eid: _pooled_neighbours(history, lists, 3) for eid, _, _, history in requests}
+    assert got == {eid: rows for eid, rows in want.items() if rows}
