@@ -23,6 +23,7 @@ from clickwise.session import fresh_path, ship_package
 BAND = 16
 # Ids that are joined to one string before they are hashed.
 ID_RANGE = 4096
+MANY = 10_000
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:
@@ -70,27 +71,33 @@ def with_shared_openings(turns: DataFrame, group: int = 5, longest: int = 9) ->
     return openings.unionByName(rests), lengths.select("conv_id", (F.col("opening") + F.col("rest")).alias("length"))
 
 
-def _paths(turns: DataFrame, lengths: DataFrame, band: int) -> DataFrame:
-    """Each conversation's nodes: member, depth, conv_id (the node's smallest member), n_convs, bytes, n_ends.
+def _paths(turns: DataFrame, lengths: DataFrame, band: int, root: str) -> DataFrame:
+    """Each conversation's nodes: member, depth, conv_id (the node's smallest member), n_convs, bytes, ends, n_ends.
 
     A node is known by a 128-bit hash of its turns and their positions. The
     hashes of a conversation's turns are combined within bands first and over
     its bands afterwards.
     """
     hashes = [F.xxhash64(F.lit(salt), "position", "turn_key").alias(name) for salt, name in ((1, "x"), (2, "y"))]
-    steps = turns.select("conv_id", F.col("position").alias("depth"), "bytes", F.floor(F.col("position") / band).alias("band"), *hashes)
+    turns = _written(turns.select("conv_id", F.col("position").alias("depth"), "bytes", F.floor(F.col("position") / band).alias("band"), *hashes),
+                     f"{root}/turns")
     before = Window.partitionBy("conv_id").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
-    bands = steps.groupBy("conv_id", "band").agg(F.bit_xor("x").alias("x"), F.bit_xor("y").alias("y")).select(
+    bands = turns.groupBy("conv_id", "band").agg(F.bit_xor("x").alias("x"), F.bit_xor("y").alias("y")).select(
         "conv_id", "band", *[F.coalesce(F.bit_xor(c).over(before), F.lit(0)).alias(f"{c}_before") for c in "xy"])
     within = Window.partitionBy("conv_id", "band").orderBy("depth").rowsBetween(Window.unboundedPreceding, 0)
-    steps = steps.select("conv_id", "band", "depth", "bytes", *[F.bit_xor(c).over(within).alias(c) for c in "xy"]).join(
+    steps = turns.select("conv_id", "band", "depth", "bytes", *[F.bit_xor(c).over(within).alias(c) for c in "xy"]).join(
         bands, ["conv_id", "band"]).select("conv_id", "depth", "bytes", *[F.col(c).bitwiseXOR(F.col(f"{c}_before")).alias(c) for c in "xy"])
     top = lengths.select("conv_id", *[F.lit(0).cast("long").alias(c) for c in ("depth", "bytes", "x", "y")])
-    steps = steps.unionByName(top).join(lengths, "conv_id").select(
-        F.col("conv_id").alias("member"), "depth", "bytes", "x", "y", (F.col("depth") == F.col("length")).alias("ends"))
-    nodes = steps.groupBy("depth", "x", "y").agg(
-        F.min("member").alias("conv_id"), F.count(F.lit(1)).alias("n_convs"), F.count_if("ends").alias("n_ends"))
-    return steps.join(nodes, ["depth", "x", "y"]).drop("x", "y")
+    steps = _written(steps.unionByName(top).join(lengths, "conv_id").select(
+        F.col("conv_id").alias("member"), "depth", "bytes", "x", "y", (F.col("depth") == F.col("length")).alias("ends")), f"{root}/steps")
+    key = ["depth", "x", "y"]
+    nodes = _written(steps.groupBy(*key).agg(
+        F.min("member").alias("conv_id"), F.count(F.lit(1)).alias("n_convs"), F.count_if("ends").alias("n_ends")), f"{root}/shared")
+    # Fewer than MANY nodes can hold more than 1 / MANY of all steps each, so those fit a broadcast.
+    busy = F.col("n_convs") > steps.count() / MANY
+    common = F.broadcast(nodes.filter(busy))
+    rest = steps.join(common, key, "left_anti").join(nodes.filter(~busy), key)
+    return steps.join(common, key).unionByName(rest).drop("x", "y")
 
 
 def subtree_sums(paths: DataFrame, values: list[str], band: int = BAND) -> DataFrame:
@@ -171,7 +178,7 @@ def prefix_trie(turns: DataFrame, lengths: DataFrame, band: int = BAND) -> DataF
     no rows.
     """
     root = fresh_path(turns.sparkSession, "conversation-trie")
-    paths = _written(_paths(turns, lengths, band), f"{root}/paths")
+    paths = _written(_paths(turns, lengths, band, root), f"{root}/paths")
     leaf = (F.col("n_ends") == F.col("n_convs")).cast("long")
     sums = subtree_sums(paths.select("member", "depth", "conv_id", leaf.alias("n_leaves"), (
         (F.col("n_convs") - 1) * F.col("bytes")).alias("saved_tokens")), ["n_leaves", "saved_tokens"], band)

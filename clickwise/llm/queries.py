@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.llm import (conversation_trie, decontamination, exact_dedup, html_main_text, mixing, near_dedup, repeated_bytes,
+from clickwise.llm import (collocations, conversation_trie, decontamination, exact_dedup, html_main_text, mixing, near_dedup, repeated_bytes,
                            repeated_passages, sharding, toxicity, url_filter)
 
 
@@ -79,3 +79,8 @@ def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
     """The prefix tree of conversations that share opening turns, and what sharing saves in each subtree."""
     turns = conversation_trie.ordered_turns(table(spark, folder, "conversations"))
     return conversation_trie.prefix_trie(*conversation_trie.with_shared_openings(turns))
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most closely."""
+    return collocations.collocations(table(spark, folder, "documents"))

@@ -82,14 +82,14 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def words(column: pa.Array) -> Words:
-    """Split the texts of a column into hashed words; no word spans two texts."""
+def words(column: pa.Array, blank: np.ndarray = _SPACE) -> Words:
+    """Split the texts of a column into hashed words at ``blank`` bytes; no word spans two texts."""
     data, offsets = byte_buffer(column)
     n = len(data)
     if not n:
         none = np.zeros(0, np.int64)
         return Words(np.zeros(0, np.uint64), none, none, np.zeros(len(offsets), np.int64))
-    solid = ~_SPACE[data]
+    solid = ~blank[data]
     begins = np.ones(n + 1, bool)
     begins[1:n] = ~solid[:-1]
     begins[offsets] = True
