@@ -128,7 +128,7 @@ def _newly_frequent(frequent: DataFrame, size: int) -> np.ndarray:
     return blocks[row] * 64 + bit
 
 
-def phrase_counts(docs: DataFrame, least: int = 30, longest: int = 4, shards: int = 3, size: int = 1 << 25) -> DataFrame:
+def phrase_counts(docs: DataFrame, least: int = 30, longest: int = 4, shards: int = 2, size: int = 1 << 25) -> DataFrame:
     """Columns key, n, lang, word: every phrase of up to ``longest`` words that occurs ``least`` times in its language.
 
     ``docs``: lang, text. A key is the 64-bit ids of the phrase's words, end to
@@ -149,8 +149,9 @@ def phrase_counts(docs: DataFrame, least: int = 30, longest: int = 4, shards: in
         if counts is not None:
             counted = counted.unionByName(counts.filter("not whole").drop("whole"))
         whole, path = F.col("start") + shards <= step + 1, f"{root}/counts/step={step}"
-        counted.groupBy("key").agg(F.max("start").alias("start"), F.sum("n").alias("n"), F.max("lang").alias("lang"), F.max("word").alias("word")).select(
-            "*", whole.alias("whole")).filter(~F.col("whole") | (F.col("n") >= least)).write.partitionBy("whole").parquet(path)
+        # A key fixes start, lang and word; as grouping columns they leave sums only, which Spark adds up in a hash table.
+        counted.groupBy("key", "start", "lang", "word").agg(F.sum("n").alias("n")).select(
+            "key", "start", "n", "lang", "word", whole.alias("whole")).filter(~F.col("whole") | (F.col("n") >= least)).write.partitionBy("whole").parquet(path)
         counts = spark.read.schema(f"{COUNTS}, whole boolean").parquet(path)
         slots = _newly_frequent(counts.filter((F.col("n") >= least) & (F.length("key") < 8 * longest)), size)
         sent.destroy()
