@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.llm import (collocations, conversation_trie, decontamination, exact_dedup, html_main_text, mixing, near_dedup, repeated_bytes,
+from clickwise.llm import (collocations, conversation_trie, decontamination, exact_dedup, exact_search, html_main_text, mixing, near_dedup, repeated_bytes,
                            repeated_passages, sharding, toxicity, url_filter)
 
 
@@ -84,3 +84,9 @@ def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
 def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 phrases of each language whose words belong together most closely."""
     return collocations.collocations(table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the largest inner product with every fiftieth one."""
+    vectors = table(spark, folder, "embeddings")
+    return exact_search.search(vectors, vectors.filter("vec_id % 50 = 0"), 5)
