@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from clickwise.session import ship_package
 
 # Postings of one dimension whose values have the same multiple of this share a segment.
-LEVEL = 24
-# Share of all postings to add up between two attempts at a proof.
-STRIDE = 0.125
+LEVEL = 12
+# Queries that read the postings together.
+TOGETHER = 64
 
 
 def integers(vectors: pd.Series, width: int, scale: int) -> np.ndarray:
@@ -49,29 +49,33 @@ class ImpactIndex:
         # The largest size of a value in each segment.
         self.peak = np.maximum(np.abs(self.sorted[self.dim, self.begin]), np.abs(self.sorted[self.dim, self.end - 1]))
 
-    def candidates(self, query: np.ndarray, k: int) -> np.ndarray:
-        """Rows that include the ``k`` best and all that tie with them."""
-        impact = np.abs(query)[self.dim] * self.peak
+    def candidates(self, queries: np.ndarray, k: int) -> list[np.ndarray]:
+        """For each query, rows that include its ``k`` best and all that tie with them.
+
+        The queries share one order of segments, by the most that each can add
+        to any of their scores. The part of a row's product that is still unread
+        is at most the query's length times the length of the row's unread part.
+        """
+        impact = np.abs(queries).max(axis=0)[self.dim] * self.peak
         by_impact = np.argsort(-impact, kind="stable")
-        lengths = (self.end - self.begin)[by_impact]
-        done = np.cumsum(lengths)
-        score, seen = np.zeros(self.rows, np.int64), np.zeros(self.rows, np.int64)
-        at, total = 0, self.rows * self.width
-        while at < len(by_impact):
-            to = min(len(by_impact), int(np.searchsorted(done, (done[at - 1] if at else 0) + STRIDE * total)) + 1)
+        unread = self.rows * self.width - np.cumsum((self.end - self.begin)[by_impact])
+        score, rest = np.zeros((self.rows, len(queries)), np.int64), (self.values ** 2).sum(axis=1)
+        lengths = np.sqrt((queries.astype(np.float64) ** 2).sum(axis=1))
+        at, left = 0, self.rows * self.width
+        while True:
+            # A proof is tried each time that the unread postings have halved.
+            to = int(np.searchsorted(-unread, -(left // 2))) + 1
             for s in by_impact[at:to].tolist():
-                j, b, e = self.dim[s], self.begin[s], self.end[s]
-                rows = self.order[j, b:e]
-                score[rows] += query[j] * self.sorted[j, b:e]
-                seen[rows] += 1
-            at = to
-            # A dimension not seen yet changes a score by no more than the next segment's impact.
-            slack = (self.width - seen) * (impact[by_impact[at]] if at < len(by_impact) else 0)
-            least = np.partition(score - slack, -k)[-k] if self.rows > k else -math.inf
-            possible = np.flatnonzero(score + slack >= least)
-            if len(possible) * self.width <= total - done[at - 1]:
-                return possible
-        return possible
+                j, rows, values = self.dim[s], self.order[self.dim[s], self.begin[s]:self.end[s]], self.sorted[self.dim[s], self.begin[s]:self.end[s]]
+                score[rows] += values[:, None] * queries[:, j]
+                rest[rows] -= values ** 2
+            at, left = to, int(unread[to - 1])
+            # Half a point more than the bound covers rounding; scores are whole numbers.
+            slack = np.sqrt(rest)[:, None] * lengths * (1 + 1e-9) + 0.5 * (left > 0)
+            least = np.partition(score - slack, -k, axis=0)[-k] if self.rows > k else np.full(len(queries), -np.inf)
+            possible = score + slack >= least
+            if np.count_nonzero(possible) * self.width <= left * len(queries) or not left:
+                return [np.flatnonzero(column) for column in possible.T]
 
 
 def search(vectors: DataFrame, queries: DataFrame, k: int = 5, id_column: str = "vec_id", vector_column: str = "embedding",
@@ -100,7 +104,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5, id_column: str =
     width = max(width or 0, asked.agg(F.max(F.size("v"))).first()[0] or 0)
 
     def spread(df: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
-        return df.withColumn(own, F.pmod("key", F.lit(parts))).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        # Both sides need numbers of one type, since Spark deals an int and an equal long to different tasks.
+        return df.withColumn(own, F.pmod("key", F.lit(parts)).cast("int")).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
 
     def best(asked: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -108,8 +113,9 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5, id_column: str =
             stored = stored.sort_values("id", kind="stable")
             ids, keys = stored["id"].to_numpy(), stored["key"].to_numpy()
             index = ImpactIndex(integers(stored["v"], width, scale))
-            for query_id, key, query in zip(asked["id"], asked["key"], integers(asked["v"], width, scale)):
-                near = index.candidates(query, k + 1)
+            wanted = integers(asked["v"], width, scale)
+            possible = [rows for i in range(0, len(wanted), TOGETHER) for rows in index.candidates(wanted[i:i + TOGETHER], k + 1)]
+            for query_id, key, query, near in zip(asked["id"], asked["key"], wanted, possible):
                 own = np.flatnonzero((ids[near] == query_id) & (keys[near] == key))[:1]
                 near = np.delete(near, own)
                 scores = index.values[near] @ query

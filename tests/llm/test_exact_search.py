@@ -25,7 +25,10 @@ def test_search_matches_plain_comparison(spark, n, width, block_rows):
     rows = [(i, [float(np.float32(x)) for x in v]) for i, v in enumerate(vectors)]
     rows += [(n + 1, None), (50 * n, [None] * width), (50 * n + 50, [float("nan")] * width), (n + 2, [float("inf")] * width), rows[1]]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(3)
+    # Many separate tasks, as on a cluster; small tables would otherwise end up in one.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     found = exact_search.search(table, table.filter("vec_id % 50 = 0"), 5, block_rows=block_rows, query_rows=3).collect()
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sorted(tuple(r) for r in found) == plain_search(rows, 5)
 
 
@@ -34,8 +37,7 @@ def test_unlikely_rows_are_not_scored_in_full():
     centres = rng.integers(-100, 100, size=(40, 64))
     values = centres[rng.integers(0, 40, 4000)] + rng.integers(-15, 15, size=(4000, 64))
     index = exact_search.ImpactIndex(values)
-    for query in values[:20]:
-        near = index.candidates(query, 5)
+    for query, near in zip(values[:20], index.candidates(values[:20], 5)):
         scores = values @ query
         assert set(np.flatnonzero(scores >= np.sort(scores)[-5])) <= set(near) and len(near) < len(values) / 2
 
