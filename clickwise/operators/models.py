@@ -1,16 +1,11 @@
 """Learned click models over browser-item pairs.
 
-The click model is MLlib's factorization machine (``FMClassifier``) on
-the browser's context vector joined with the item's vector. Its pairwise
-term between browser features and item features is a dot product of two
-linear towers, so for a fixed model
-
-    logit(u, i) = a(u) + b(i) + p(u) . q(i)
-
-and "score every item for a browser" is the blocked top-k kernel with
-per-side biases and a sigmoid, exact for the fitted model. The hybrid
-model adds learned id representations (ALS factors fitted on the training
-pairs; unseen ids get zeros) to both sides.
+The click model is a two-tower network (:mod:`clickwise.operators.towers`) on
+the browser's context vector and the item's vector. Since the probability
+depends on the product of the towers' results only, "score every item for a
+browser" is the blocked top-k kernel with a sigmoid, exact for the fitted
+model. The hybrid model adds learned id representations (ALS factors fitted on
+the training pairs; unseen ids get zeros) to both sides.
 """
 
 from __future__ import annotations
@@ -18,17 +13,15 @@ from __future__ import annotations
 import hashlib
 import json
 import math
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import FMClassificationModel, FMClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwise.operators import towers as network
 from clickwise.operators.metrics import loss_and_accuracy
 from clickwise.operators.scoring import top_k_scores
 from clickwise.session import ship_package
@@ -80,46 +73,80 @@ def training_set_audit(pairs: DataFrame) -> DataFrame:
         F.count("item_vector").alias("with_item"))
 
 
+def _padded(vector: str, width: int) -> Column:
+    """A vector of ``width`` values; missing and null ones are 0."""
+    if not width:
+        return F.array().cast("array<double>")
+    return F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.coalesce(F.get(F.col(vector), i).cast("double"), F.lit(0.0)))
+
+
 @dataclass
 class ClickModel:
-    """A fitted pair model and how to build its two feature sides."""
+    """A fitted pair model with all that scoring needs."""
 
-    fm: FMClassificationModel
+    parameters: np.ndarray
     user_width: int
     item_width: int
+    settings: network.Settings
     id_width: int = 0
     user_ids: DataFrame | None = None
     item_ids: DataFrame | None = None
 
-    def user_side(self, users: DataFrame) -> DataFrame:
-        """(uid, user_vector) -> (uid, side) with nulls as zeros."""
-        side = F.coalesce(F.col("user_vector"), F.array_repeat(F.lit(0.0), self.user_width))
-        if self.id_width:
-            users = users.join(self.user_ids, "uid", "left")
-            side = F.concat(side, F.coalesce(F.col("_id"), F.array_repeat(F.lit(0.0), self.id_width)))
-        return users.select("uid", side.alias("side"))
-
-    def item_side(self, items: DataFrame) -> DataFrame:
-        side = F.coalesce(F.col("item_vector"), F.array_repeat(F.lit(0.0), self.item_width))
-        if self.id_width:
-            items = items.join(self.item_ids, "cid", "left")
-            side = F.concat(side, F.coalesce(F.col("_id"), F.array_repeat(F.lit(0.0), self.id_width)))
-        return items.select("cid", side.alias("side"))
-
-    def features(self, pairs: DataFrame) -> DataFrame:
-        """Pairs with the model's ``features`` vector column."""
-        users = self.user_side(pairs.select("uid", "user_vector").dropDuplicates(["uid"]))
-        items = self.item_side(pairs.select("cid", "item_vector").dropDuplicates(["cid"]))
-        return (pairs.join(users.withColumnRenamed("side", "_us"), "uid", "left")
-                .join(items.withColumnRenamed("side", "_is"), "cid", "left")
-                .withColumn("features", array_to_vector(F.concat("_us", "_is")))
-                .drop("_us", "_is"))
+    @property
+    def towers(self) -> network.Towers:
+        return network.Towers(self.user_width + self.id_width, self.item_width + self.id_width, self.settings)
+
+    def sides(self, pairs: DataFrame) -> DataFrame:
+        """Add ``user`` and ``item``, the inputs of the towers, as far as the columns for them are there."""
+        for key, vector, width, ids, side in (("uid", "user_vector", self.user_width, self.user_ids, "user"),
+                                              ("cid", "item_vector", self.item_width, self.item_ids, "item")):
+            if vector in pairs.columns:
+                features = _padded(vector, width)
+                if self.id_width:
+                    pairs = pairs.join(ids, key, "left")
+                    features = F.concat(features, _padded("_id", self.id_width))
+                pairs = pairs.withColumn(side, features).drop("_id")
+        return pairs
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Click probability for each pair row."""
-        scored = self.fm.transform(self.features(pairs))
-        return scored.select("eid", "uid", "cid", "label",
-                             vector_to_array("probability")[1].alias("probability"))
+        ship_package(pairs.sparkSession)
+        towers, parameters = self.towers, self.parameters
+
+        @F.pandas_udf("double")
+        def probability(user: pd.Series, item: pd.Series) -> pd.Series:
+            return pd.Series(network.probabilities(towers.logits(parameters, np.stack(user), np.stack(item))))
+
+        return self.sides(pairs).select("eid", "uid", "cid", "label", probability("user", "item").alias("probability"))
+
+    def vectors(self, rows: DataFrame, side: str) -> Column:
+        """A tower's results for the rows of :meth:`sides`."""
+        ship_package(rows.sparkSession)
+        towers, parameters = self.towers, self.parameters
+
+        @F.pandas_udf("array<double>")
+        def vector(features: pd.Series) -> pd.Series:
+            return pd.Series(list(towers.side(parameters, np.stack(features), side == "item")))
+
+        return vector(side)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the whole model below a new folder; the table ``model`` comes last."""
+        if self.id_width:
+            self.user_ids.write.parquet(f"{path}/user_ids")
+            self.item_ids.write.parquet(f"{path}/item_ids")
+        about = json.dumps({"user_width": self.user_width, "item_width": self.item_width, "id_width": self.id_width,
+                            "settings": asdict(self.settings)})
+        spark.createDataFrame([(about, self.parameters.tolist())], "about string, parameters array<double>").write.parquet(f"{path}/model")
+
+
+def load_click_model(spark: SparkSession, path: str) -> ClickModel:
+    """Read a model that :meth:`ClickModel.save` wrote; it scores every pair as the saved one."""
+    row = spark.read.parquet(f"{path}/model").first()
+    about = json.loads(row["about"])
+    ids = {f"{side}_ids": spark.read.parquet(f"{path}/{side}_ids") for side in ("user", "item")} if about["id_width"] else {}
+    return ClickModel(np.array(row["parameters"]), about["user_width"], about["item_width"], network.Settings(**about["settings"]),
+                      about["id_width"], **ids)
 
 
 def _widths(pairs: DataFrame) -> tuple[int, int]:
@@ -127,12 +154,6 @@ def _widths(pairs: DataFrame) -> tuple[int, int]:
     return max(int(row[0] or 0), 0), max(int(row[1] or 0), 0)
 
 
-def _fm(factor_size: int, max_iter: int, step: float, reg: float, seed: int) -> FMClassifier:
-    return FMClassifier(featuresCol="features", labelCol="label", factorSize=factor_size,
-                        maxIter=max_iter, stepSize=step, regParam=reg, seed=seed,
-                        solver="adamW", miniBatchFraction=1.0, tol=0.0, initStd=0.01)
-
-
 def _id_representations(train: DataFrame, width: int, seed: int) -> tuple[DataFrame, DataFrame]:
     als = ALS(rank=width, maxIter=10, regParam=0.1, userCol="uid", itemCol="cid", ratingCol="label",
               implicitPrefs=False, seed=seed, coldStartStrategy="drop")
@@ -145,69 +166,43 @@ def _id_representations(train: DataFrame, width: int, seed: int) -> tuple[DataFr
     return users.checkpoint(), items.checkpoint()
 
 
-def fit_click_model(train: DataFrame, factor_size: int = 16, max_iter: int = 30, step: float = 0.05,
-                    reg: float = 0.01, seed: int = 42, id_width: int = 0) -> ClickModel:
-    """Fit the click model on training pairs (``id_width`` > 0: the hybrid model)."""
-    user_width, item_width = _widths(train)
-    user_ids = item_ids = None
-    if id_width:
-        user_ids, item_ids = _id_representations(train, id_width, seed)
-    shell = ClickModel(None, user_width, item_width, id_width, user_ids, item_ids)
-    data = shell.features(train).select("features", "label").checkpoint()
-    shell.fm = _fm(factor_size, max_iter, step, reg, seed).fit(data)
-    return shell
-
-
-def training_history(train: DataFrame, validation: DataFrame, max_epochs: int = 12, patience: int = 5,
-                     factor_size: int = 16, step: float = 0.05, reg: float = 0.01,
-                     seed: int = 42, concurrent: int = 4) -> tuple[DataFrame, ClickModel]:
-    """Per-epoch train and validation loss and accuracy, with early stopping.
-
-    The solver is full-batch and seeded, so the fit with ``maxIter = e``
-    is the model after epoch ``e``; fits of different epochs are independent
-    and run as concurrent Spark jobs, ``concurrent`` at a time. Training
-    stops after ``patience`` epochs without a lower validation loss;
-    ``best`` marks the kept epoch. Without validation rows their columns are
-    null and the last epoch is kept.
+def training_history(train: DataFrame, validation: DataFrame, settings: network.Settings = network.Settings(), patience: int = 5,
+                     seed: int = 42, id_width: int = 0) -> tuple[DataFrame, ClickModel]:
+    """Per-epoch train and validation loss and accuracy, and the model of the best epoch.
+
+    Training goes on from epoch to epoch and stops after ``patience`` epochs
+    without a lower validation loss; ``best`` marks the kept epoch. Without
+    validation rows their columns are null and the training loss decides.
+    ``id_width`` > 0 adds id representations learnt from the training pairs.
     """
-    user_width, item_width = _widths(train.unionByName(validation))
-    shell = ClickModel(None, user_width, item_width)
-    train_data = shell.features(train).select("eid", "uid", "cid", "label", "features").checkpoint()
-    val_data = shell.features(validation).select("eid", "uid", "cid", "label", "features").checkpoint()
-
-    both = (train_data.withColumn("_set", F.lit("train"))
-            .unionByName(val_data.withColumn("_set", F.lit("validation"))))
-
-    def run_epoch(epoch):
-        model = _fm(factor_size, epoch, step, reg, seed).fit(train_data)
-        scored = model.transform(both).select(
-            "_set", "label", vector_to_array("probability")[1].alias("probability"))
-        # One pass scores both sets.
-        result = {r["_set"]: (float(r["loss"]), float(r["accuracy"]))
-                  for r in loss_and_accuracy(scored, by="_set").collect()}
-        return epoch, model, result["train"], result.get("validation", (None, None))
-
-    rows, best, best_loss, since, best_model, stopped = [], 0, math.inf, 0, None, False
-    with ThreadPoolExecutor(max_workers=max(1, concurrent)) as pool:
-        for start in range(1, max_epochs + 1, max(1, concurrent)):
-            wave = range(start, min(start + max(1, concurrent), max_epochs + 1))
-            for epoch, model, (tl, ta), (vl, va) in pool.map(run_epoch, wave):
-                rows.append([epoch, tl, ta, vl, va])
-                if vl is None or vl < best_loss:
-                    best, best_loss, since, best_model = epoch, vl, 0, model
-                else:
-                    since += 1
-                    if since >= patience:
-                        stopped = True
-                        break
-            if stopped:
-                break
-    spark = train.sparkSession
-    table = spark.createDataFrame([r + [r[0] == best] for r in rows],
-                                  "epoch int, train_loss double, train_accuracy double, val_loss double, "
-                                  "val_accuracy double, best boolean")
-    shell.fm = best_model
-    return table, shell
+    ids = _id_representations(train, id_width, seed) if id_width else (None, None)
+    model = ClickModel(np.zeros(0), *_widths(train.unionByName(validation)), settings, id_width, *ids)
+    both = train.withColumn("held", F.lit(False)).unionByName(validation.withColumn("held", F.lit(True)))
+    data = network.prepare(model.sides(both).select("user", "item", "label", "held"), seed=seed)
+    model.parameters, rows = network.train(data, model.towers, patience, seed)
+    columns = ["epoch", "train_loss", "train_accuracy", "val_loss", "val_accuracy", "best"]
+    table = train.sparkSession.createDataFrame([[row[c] for c in columns] for row in rows], (
+        "epoch int, train_loss double, train_accuracy double, val_loss double, val_accuracy double, best boolean"))
+    return table, model
+
+
+def fit_click_model(pairs: DataFrame, settings: network.Settings = network.Settings(), seed: int = 42, id_width: int = 0) -> ClickModel:
+    """Fit the click model on all pairs (``id_width`` > 0: the hybrid model).
+
+    A fifth of the pairs is held back first, to find the number of epochs after
+    which more training doesn't help. The model is then trained that long on
+    all pairs.
+    """
+    held = F.pmod(F.xxhash64(F.lit(seed), "eid", "uid", "cid"), F.lit(5)) == 0
+    history, trial = training_history(pairs.where(~held), pairs.where(held), settings, seed=seed, id_width=id_width)
+    ids = _id_representations(pairs, id_width, seed) if id_width else (None, None)
+    model = ClickModel(np.zeros(0), *_widths(pairs), settings, id_width, *ids)
+    data = network.prepare(model.sides(pairs.withColumn("held", F.lit(False))).select("user", "item", "label", "held"), seed=seed)
+    flat = model.towers.initial(seed)
+    for epoch in range(history.where("best").first()["epoch"]):
+        flat, _ = network.run_epoch(data, model.towers, flat, epoch, seed)
+    model.parameters = flat
+    return model
 
 
 def _uniform(seed: int, trial: int, name: str) -> float:
@@ -229,21 +224,13 @@ def trial_settings(trial: int, seed: int = 42) -> dict:
     return s
 
 
-def tune_click_model(train: DataFrame, validation: DataFrame, trials: int = 2, seed: int = 42,
-                     max_iter: int = 30) -> tuple[DataFrame, ClickModel]:
-    """Random search: fit one model per seeded setting, judge on validation.
-
-    Width, L2 and learning rate map to the factorization machine's factor
-    size, regularization and step size; the layer sizes and dropout are
-    recorded with each trial for comparison with layered networks.
-    """
+def tune_click_model(train: DataFrame, validation: DataFrame, trials: int = 2, seed: int = 42) -> tuple[DataFrame, ClickModel]:
+    """Random search: fit one model per seeded setting, judge on validation."""
     results, best, best_acc, best_model = [], None, -1.0, None
     for trial in range(1, trials + 1):
         s = trial_settings(trial, seed)
-        model = fit_click_model(train, factor_size=s["width"], max_iter=max_iter,
-                                step=s["learning_rate"], reg=s["l2"], seed=seed)
-        scored = model.score(validation)
-        acc = loss_and_accuracy(scored).first()["accuracy"]
+        _, model = training_history(train, validation, network.Settings(**s), seed=seed)
+        acc = loss_and_accuracy(model.score(validation)).first()["accuracy"]
         acc = float(acc) if acc is not None else float("nan")
         results.append((trial, json.dumps(s, sort_keys=True), acc))
         if acc > best_acc:
@@ -254,45 +241,19 @@ def tune_click_model(train: DataFrame, validation: DataFrame, trials: int = 2, s
     return table, best_model
 
 
-def _towers(df: DataFrame, key: str, intercept: float, linear: np.ndarray, factors: np.ndarray,
-            offset: int, with_intercept: bool) -> DataFrame:
-    """Per row of one side: its factor projection and its bias term."""
-    lin, v = linear, factors
-    v2 = factors ** 2
-
-    def project(batches):
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.vstack([np.asarray(s, dtype=np.float64) for s in pdf["side"].values])
-            cols = slice(offset, offset + x.shape[1])
-            p = x @ v[cols]
-            bias = x @ lin[cols] + 0.5 * ((p ** 2).sum(axis=1) - (x ** 2) @ v2[cols].sum(axis=1))
-            if with_intercept:
-                bias = bias + intercept
-            yield pd.DataFrame({key: pdf[key].values, "vector": list(p), "bias": bias})
-
-    schema = f"{key} bigint, vector array<double>, bias double"
-    ship_package(df.sparkSession)
-    return df.mapInPandas(project, schema)
-
-
 def model_recommend(requests: DataFrame, model: ClickModel, user_vectors: DataFrame,
                     item_vectors: DataFrame, k: int = 200) -> DataFrame:
-    """Top ``k`` items by click probability per request's browser; no seen mask."""
-    fm = model.fm
-    linear = np.asarray(fm.linear.toArray(), dtype=np.float64)
-    factors = np.asarray(fm.factors.toArray(), dtype=np.float64)
-    users = requests.select("uid").distinct().join(
-        user_vectors.select("uid", F.col("vector").alias("user_vector")), "uid", "left")
-    items = item_vectors.select("cid", F.col("vector").alias("item_vector"))
-    user_side = model.user_side(users)
-    item_side = model.item_side(items)
-    u_width = model.user_width + model.id_width
-    q = _towers(user_side, "uid", float(fm.intercept), linear, factors, 0, True)
-    i = _towers(item_side, "cid", 0.0, linear, factors, u_width, False)
-    ranked = top_k_scores(q.withColumnRenamed("uid", "qkey"), i, k, metric="dot", transform="sigmoid")
-    return (requests.select("eid", "uid").join(ranked.withColumnRenamed("qkey", "uid"), "uid")
+    """Top ``k`` items by click probability per request's browser; no seen mask.
+
+    Browsers with equal features share one scored list.
+    """
+    users = requests.select("uid").distinct().join(user_vectors.select("uid", F.col("vector").alias("user_vector")), "uid", "left")
+    users = model.sides(users).select("uid", "user", F.md5(F.array_join(F.col("user").cast("array<string>"), ",")).alias("qkey")).checkpoint()
+    queries = users.groupBy("qkey").agg(F.any_value("user").alias("user"))
+    items = model.sides(item_vectors.select("cid", F.col("vector").alias("item_vector"))).select("cid", "item")
+    ranked = top_k_scores(queries.select("qkey", model.vectors(queries, "user").alias("vector"), F.lit(float(model.parameters[-1])).alias("bias")),
+                          items.select("cid", model.vectors(items, "item").alias("vector")), k, metric="dot", transform="sigmoid")
+    return (requests.select("eid", "uid").join(users.select("uid", "qkey"), "uid").join(ranked, "qkey")
             .select("eid", "cid", "score", F.col("rank").cast("int").alias("rank")))
 
 

@@ -446,9 +446,12 @@ def _validation_scores(spark: SparkSession, input_dir: str, hybrid: bool, **size
     return p.table(f"validation_scores_{name}", lambda: model.score(p.pairs("validation")), **p.sizes)
 
 
-def _save_model(spark: SparkSession, p: Pipeline, name: str, model: models.ClickModel | None) -> None:
-    if model is not None:
-        model.fm.write().save(f"{_out(spark, p, name)}/{uuid.uuid4().hex}")
+def _save_model(spark: SparkSession, p: Pipeline, name: str, model: models.ClickModel | None) -> str | None:
+    if model is None:
+        return None
+    path = f"{_out(spark, p, name)}/{uuid.uuid4().hex}"
+    model.save(spark, path)
+    return path
 
 
 def fit_click_model(spark: SparkSession, input_dir: str, **sizes: int) -> DataFrame:
@@ -519,6 +522,26 @@ def hybrid_model_evaluation_run(spark: SparkSession, input_dir: str, **sizes: in
     return report
 
 
+def click_model_release(spark: SparkSession, input_dir: str, k: int = 200) -> DataFrame:
+    """Fit the click model on all interactions, save it, load it again and rank items for every browser (written).
+
+    Only the loaded model scores. Without interactions there is nothing to
+    learn from and the result is empty.
+    """
+    p = pipeline(spark, input_dir)
+    pairs = p.all_pairs()
+    if pairs.isEmpty():
+        log.warning("no interactions: no click model is released")
+        return spark.createDataFrame([], "uid bigint, cid bigint, score double, rank int")
+
+    def build():
+        saved = _save_model(spark, p, "released_click_model", models.fit_click_model(pairs, seed=p.seed))
+        browsers = p.user_vectors().select(F.col("uid").cast("string").alias("eid"), "uid")
+        ranked = models.model_recommend(browsers, models.load_click_model(spark, saved), p.user_vectors(), p.embeddings(), k)
+        return ranked.select(F.col("eid").cast("bigint").alias("uid"), "cid", "score", "rank")
+    return p.table("recommendations_release", build, k=k)
+
+
 # -- streams and summaries -----------------------------------------------------------------
 def stream_clean_events(spark: SparkSession, input_dir: str) -> DataFrame:
     """Clean click events from the export read as a stream (append-only sink)."""

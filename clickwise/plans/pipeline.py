@@ -258,13 +258,18 @@ class Pipeline:
                 log.warning("n_test=%d leaves no development rows: no click model is fitted", self.n_test)
                 self._memo[key] = (None, self.spark.createDataFrame([], HISTORY))
                 return self._memo[key]
-            hist, model = models.training_history(train, val, seed=self.seed)
-            if hybrid:
-                best = hist.where("best").first()["epoch"]
-                model = models.fit_click_model(train, max_iter=int(best), seed=self.seed, id_width=32)
+            hist, model = models.training_history(train, val, seed=self.seed, id_width=32 if hybrid else 0)
             self._memo[key] = (model, hist)
         return self._memo[key]
 
+    def all_pairs(self) -> DataFrame:
+        """Every interaction and as many negatives, with vectors and labels; no test set is held back."""
+        def build():
+            rows = self.interactions().select("eid", "uid", "cid")
+            negs = sampling.negative_samples(rows, self.catalog_cids(), 1.0, self.seed)
+            return models.training_pairs(rows, negs, self.user_vectors(), self.embeddings(), self.interactions())
+        return self.table("pairs_all", build)
+
     def model_recommendations(self, hybrid: bool = False, k: int = DEFAULT_K) -> DataFrame:
         name, model = "hybrid" if hybrid else "click", self.click_model(hybrid)[0]
         if model is None:

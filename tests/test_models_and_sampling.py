@@ -1,12 +1,13 @@
 """Learned models, sampling, sketches and streams: brute force, held-out accuracy and properties."""
 
+import dataclasses
 import os
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickwise.operators import approx, catalog, factorization, metrics, models, sampling
+from clickwise.operators import approx, catalog, factorization, metrics, models, sampling, towers
 from clickwise.plans import jobs
 from clickwise.session import fresh_path
 from clickwise.streaming import clicks as streaming
@@ -16,6 +17,9 @@ def _data(scale):
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+SMALL = towers.Settings(width=4, user_layer=8, item_layer=8, dropout=0.1, learning_rate=0.02)
+
+
 def _planted_pairs(spark, n_users=40, n_items=30, seed=7):
     """Two browser groups and two item groups; clicks happen only within a group."""
     rng = np.random.default_rng(seed)
@@ -38,7 +42,7 @@ def test_click_model_learns_planted_groups(spark):
     pairs = _planted_pairs(spark)
     train = pairs.where(F.xxhash64("eid") % 4 != 0)
     held_out = pairs.where(F.xxhash64("eid") % 4 == 0)
-    model = models.fit_click_model(train, factor_size=4, max_iter=60, step=0.1, seed=1)
+    model = models.fit_click_model(train, SMALL, seed=1)
     scored = model.score(held_out).toPandas()
     accuracy = ((scored["probability"] > 0.5).astype(float) == scored["label"]).mean()
     majority = max(scored["label"].mean(), 1 - scored["label"].mean())
@@ -50,7 +54,7 @@ def test_click_model_learns_planted_groups(spark):
 
 def test_model_recommend_equals_brute_force_scoring(spark):
     pairs = _planted_pairs(spark)
-    model = models.fit_click_model(pairs, factor_size=4, max_iter=20, step=0.1, seed=1)
+    model = models.fit_click_model(pairs, SMALL, seed=1)
     users = pairs.select("uid", F.col("user_vector").alias("vector")).dropDuplicates(["uid"])
     items = pairs.select("cid", F.col("item_vector").alias("vector")).dropDuplicates(["cid"])
     requests = users.select(F.concat(F.lit("r"), F.col("uid").cast("string")).alias("eid"), "uid")
@@ -72,19 +76,62 @@ def test_training_history_keeps_the_lowest_validation_loss(spark):
     pairs = _planted_pairs(spark)
     train = pairs.where(F.xxhash64("eid") % 4 != 0)
     val = pairs.where(F.xxhash64("eid") % 4 == 0)
-    table, model = models.training_history(train, val, max_epochs=8, patience=3, factor_size=4, step=0.1)
+    table, model = models.training_history(train, val, SMALL, patience=3)
     rows = table.orderBy("epoch").collect()
     assert [r.epoch for r in rows] == list(range(1, len(rows) + 1))
     best = min(rows, key=lambda r: (r.val_loss, r.epoch))
     assert [r.epoch for r in rows if r.best] == [best.epoch]
-    assert model.fm is not None
+    assert len(rows) == best.epoch + 3
+    # The kept parameters are those of the best epoch.
+    assert abs(metrics.loss_and_accuracy(model.score(val)).first()["loss"] - best.val_loss) < 1e-6
+
+
+def test_settings_change_the_fit(spark):
+    pairs = _planted_pairs(spark, 10, 10)
+    data = towers.prepare(pairs.select(F.col("user_vector").alias("user"), F.col("item_vector").alias("item"), "label", F.lit(False).alias("held")))
+
+    def loss(**changed):
+        net = towers.Towers(2, 4, dataclasses.replace(SMALL, **changed))
+        flat = net.initial(1)
+        for epoch in range(2):
+            flat, _ = towers.run_epoch(data, net, flat, epoch)
+        return towers.run_epoch(data, net, flat, 2)[1]["train_loss"]
+    usual = loss()
+    assert usual == loss()
+    assert all(loss(**{name: value}) != usual for name, value in
+               {"width": 8, "user_layer": 9, "item_layer": 9, "dropout": 0.5, "l2": 0.1, "learning_rate": 0.001}.items())
+
+
+def test_gradient_matches_differences():
+    rng = np.random.default_rng(2)
+    net = towers.Towers(3, 4, dataclasses.replace(SMALL, dropout=0.0))
+    flat, users, items, labels = net.initial(1), rng.normal(size=(6, 3)), rng.normal(size=(6, 4)), np.array([0, 1, 1, 0, 1, 0.0])
+
+    def loss(p):
+        z = net.logits(p, users, items)
+        return (np.logaddexp(0, z) - labels * z).mean()
+    slope = net.gradient(flat, [users, items], labels, rng)
+    for i in range(0, len(flat), 7):
+        step = np.zeros_like(flat)
+        step[i] = 1e-6
+        assert abs((loss(flat + step) - loss(flat - step)) / 2e-6 - slope[i]) < 1e-6
+
+
+@pytest.mark.parametrize("id_width", [0, 4])
+def test_loaded_model_scores_like_the_saved_one(spark, scratch, id_width):
+    pairs = _planted_pairs(spark, 10, 10)
+    _, model = models.training_history(pairs, pairs, SMALL, patience=1, id_width=id_width)
+    model.save(spark, scratch)
+    odd = pairs.unionByName(spark.createDataFrame([("x", 999, 999, None, [1.0, None], 0.0)], pairs.schema))
+    want, got = (m.score(odd).orderBy("eid").collect() for m in (model, models.load_click_model(spark, scratch)))
+    assert want == got and all(0 <= r.probability <= 1 for r in got)
 
 
 def test_tuning_reports_every_trial_with_one_best(spark):
     pairs = _planted_pairs(spark)
     train = pairs.where(F.xxhash64("eid") % 4 != 0)
     val = pairs.where(F.xxhash64("eid") % 4 == 0)
-    table, best = models.tune_click_model(train, val, trials=2, seed=42, max_iter=10)
+    table, best = models.tune_click_model(train, val, trials=2, seed=42)
     rows = table.collect()
     assert len(rows) == 2 and sum(r.best for r in rows) == 1
     for r in rows:

@@ -66,11 +66,11 @@ def test_collect_and_unfold_round_trip(spark):
 
 
 def test_hybrid_model_beats_majority(spark):
-    from test_models_and_sampling import _planted_pairs
+    from test_models_and_sampling import SMALL, _planted_pairs
     pairs = _planted_pairs(spark)
     train = pairs.where(F.xxhash64("eid") % 4 != 0)
     held_out = pairs.where(F.xxhash64("eid") % 4 == 0)
-    model = models.fit_click_model(train, factor_size=4, max_iter=60, step=0.1, seed=1, id_width=32)
+    model = models.fit_click_model(train, SMALL, seed=1, id_width=32)
     scored = model.score(held_out).toPandas()
     assert scored["probability"].between(0, 1).all()
     accuracy = ((scored["probability"] > 0.5).astype(float) == scored["label"]).mean()
