@@ -172,9 +172,12 @@ def training_history(train: DataFrame, validation: DataFrame, settings: network.
 
     Training goes on from epoch to epoch and stops after ``patience`` epochs
     without a lower validation loss; ``best`` marks the kept epoch. Without
-    validation rows their columns are null and the training loss decides.
+    validation rows a fifth of the training pairs is held back in their place.
     ``id_width`` > 0 adds id representations learnt from the training pairs.
     """
+    if validation.isEmpty():
+        held = F.pmod(F.xxhash64(F.lit(seed), "eid", "uid", "cid"), F.lit(5)) == 0
+        train, validation = train.where(~held), train.where(held)
     ids = _id_representations(train, id_width, seed) if id_width else (None, None)
     model = ClickModel(np.zeros(0), *_widths(train.unionByName(validation)), settings, id_width, *ids)
     both = train.withColumn("held", F.lit(False)).unionByName(validation.withColumn("held", F.lit(True)))
@@ -193,8 +196,7 @@ def fit_click_model(pairs: DataFrame, settings: network.Settings = network.Setti
     which more training doesn't help. The model is then trained that long on
     all pairs.
     """
-    held = F.pmod(F.xxhash64(F.lit(seed), "eid", "uid", "cid"), F.lit(5)) == 0
-    history, trial = training_history(pairs.where(~held), pairs.where(held), settings, seed=seed, id_width=id_width)
+    history, _ = training_history(pairs, pairs.limit(0), settings, seed=seed, id_width=id_width)
     ids = _id_representations(pairs, id_width, seed) if id_width else (None, None)
     model = ClickModel(np.zeros(0), *_widths(pairs), settings, id_width, *ids)
     data = network.prepare(model.sides(pairs.withColumn("held", F.lit(False))).select("user", "item", "label", "held"), seed=seed)

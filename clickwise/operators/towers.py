@@ -94,7 +94,7 @@ def matrix(column: pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), width)
 
 
-def prepare(pairs: DataFrame, rows_per_task: int = 10_000, most_tasks: int = 1000, seed: int = 42) -> DataFrame:
+def prepare(pairs: DataFrame, rows_per_task: int = 4_000, most_tasks: int = 1000, seed: int = 42) -> DataFrame:
     """Deal labelled pairs (user, item, label, held) to tasks in a random order that stays the same for all epochs."""
     tasks = max(1, min(most_tasks, math.ceil(pairs.count() / rows_per_task)))
     order = F.xxhash64(F.lit(seed), "user", "item", "label")
