@@ -1,8 +1,7 @@
 """Batch embedding of item texts with a caller-supplied encoder.
 
 The encoder runs inside executor tasks (``mapInPandas``): each task
-builds it once from a factory and encodes Arrow batches. ``partitions``
-bounds how many tasks call the encoder at once. A batch that fails is
+builds it once from a factory and encodes Arrow batches. A batch that fails is
 retried row by row; rows that still fail are logged and returned with
 their error instead of a vector, so the caller can drop or retry them.
 Task retries may call the encoder again for the same rows.
@@ -20,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickwise.operators.features import latest_vectors
 from clickwise.session import ship_package
 
 log = logging.getLogger(__name__)
@@ -47,8 +47,12 @@ class HashingEncoder:
 
 
 def embed_texts(texts: DataFrame, encoder_factory: Callable[[], object] = HashingEncoder,
-                partitions: int = 6, batch_size: int = 64) -> DataFrame:
-    """``(cid, text)`` to ``(cid, vector, error)``; exactly one of the last two is set."""
+                partitions: int | None = None, batch_size: int = 64) -> DataFrame:
+    """``(cid, text)`` to ``(cid, vector, error)``; exactly one of the last two is set.
+
+    ``partitions`` limits the number of tasks that call the encoder, for one
+    that can't serve the whole cluster at once.
+    """
     ship_package(texts.sparkSession)
 
     def run(batches):
@@ -71,10 +75,39 @@ def embed_texts(texts: DataFrame, encoder_factory: Callable[[], object] = Hashin
                             errors.append(f"{type(exc).__name__}: {exc}")
                 yield pd.DataFrame({"cid": chunk["cid"].to_numpy(), "vector": vectors, "error": errors})
 
-    return texts.select("cid", "text").repartition(partitions).mapInPandas(
+    texts = texts.select("cid", "text")
+    return (texts.repartition(partitions) if partitions else texts.repartition("cid")).mapInPandas(
         run, "cid bigint, vector array<double>, error string")
 
 
+def vector_status(embeddings: DataFrame, items: DataFrame) -> DataFrame:
+    """``cid, ItemId, status`` of each catalog item's saved vector.
+
+    'missing': no delivery for the item; 'invalid': deliveries, but no valid
+    vector; 'stale': the vector is older than the item's latest export; 'kept'
+    otherwise.
+    """
+    delivered = embeddings.select("ItemId").distinct().withColumn("_delivered", F.lit(True))
+    valid = latest_vectors(embeddings).select("ItemId", "embedded_at")
+    status = (F.when(F.col("_delivered").isNull(), "missing").when(F.col("embedded_at").isNull(), "invalid")
+              .when(F.col("embedded_at") < F.col("Exported").cast("timestamp"), "stale").otherwise("kept"))
+    return items.select("cid", "ItemId", "Exported").join(delivered, "ItemId", "left").join(valid, "ItemId", "left").select(
+        "cid", "ItemId", status.alias("status"))
+
+
+def refresh_vectors(embeddings: DataFrame, status: DataFrame, texts: DataFrame, model: str,
+                    encoder_factory: Callable[[], object] = HashingEncoder) -> DataFrame:
+    """New deliveries for items that are not 'kept': ``ItemId, model, vector, embedded_at, error``.
+
+    Only their texts reach the encoder. Rows that fail have an error and no vector.
+    """
+    due = status.where(F.col("status") != "kept")
+    found = embed_texts(texts.join(due.select("cid"), "cid", "left_semi"), encoder_factory)
+    return found.join(due.select("cid", "ItemId"), "cid").select(
+        "ItemId", F.lit(model).alias("model"), F.col("vector").cast("array<float>").alias("vector"),
+        F.current_timestamp().alias("embedded_at"), "error")
+
+
 def split_embeddings(embedded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Vectors of the rows that worked, and the failed rows with their errors."""
     return (embedded.where(F.col("error").isNull()).select("cid", "vector"),

@@ -29,6 +29,27 @@ def encode_ids(clean: DataFrame, user_col: str = "UserId", item_col: str = "Cont
             .select("kind", "value", (F.col("_pos") - F.col("_start")).alias("code")))
 
 
+def new_ids(clean: DataFrame, known: DataFrame | None = None, user_col: str = "UserId", item_col: str = "ContentItemId") -> DataFrame:
+    """Codes for values that ``known`` lacks: ``(kind, value, code, first_date)``.
+
+    Values are taken up in order of the first day on which they occur, then of
+    their text, and get the next free codes of their kind. So days can be added
+    one by one or together, and adding a day again gives no rows.
+    """
+    day = F.to_date("EventTimestamp").alias("_day")
+    values = (clean.select(F.lit("user").alias("kind"), F.col(user_col).alias("value"), day)
+              .unionByName(clean.select(F.lit("item").alias("kind"), F.col(item_col).alias("value"), day))
+              .where(F.col("value").isNotNull()).groupBy("kind", "value").agg(F.min("_day").alias("first_date")))
+    if known is not None:
+        values = values.join(known.select("kind", "value"), ["kind", "value"], "left_anti")
+    numbered = with_global_position(values, ["kind", "first_date", "value"], "_pos")
+    starts = numbered.groupBy("kind").agg(F.min("_pos").alias("_start"))
+    if known is not None:
+        taken = known.groupBy("kind").agg((F.max("code") + 1).alias("_free"))
+        starts = starts.join(taken, "kind", "left").select("kind", (F.col("_start") - F.coalesce("_free", F.lit(0))).alias("_start"))
+    return numbered.join(F.broadcast(starts), "kind").select("kind", "value", (F.col("_pos") - F.col("_start")).alias("code"), "first_date")
+
+
 def dictionary(codes: DataFrame, kind: str, value_name: str, code_name: str) -> DataFrame:
     """One kind of :func:`encode_ids` as a two-column lookup table."""
     return codes.where(F.col("kind") == kind).select(

@@ -119,8 +119,8 @@ def dense_tfidf(weights: DataFrame, vocabulary: DataFrame, items: DataFrame) ->
         .otherwise(F.array_repeat(F.lit(0.0), size)).alias("vector"))
 
 
-def item_vectors(embeddings: DataFrame, items: DataFrame) -> DataFrame:
-    """One valid precomputed vector per catalog item, as doubles.
+def latest_vectors(embeddings: DataFrame) -> DataFrame:
+    """One valid vector per ItemId, with its ``embedded_at`` and ``model``.
 
     Valid: not null, of the most common length, without null entries.
     Per ItemId the latest embedded_at wins, ties by model descending.
@@ -131,9 +131,13 @@ def item_vectors(embeddings: DataFrame, items: DataFrame) -> DataFrame:
     common = lengths.orderBy(F.desc("_n"), F.asc("_len")).limit(1)
     valid = valid.join(F.broadcast(common.select("_len")), F.size("vector") == F.col("_len"), "left_semi")
     best = valid.groupBy("ItemId").agg(F.max(F.struct("embedded_at", "model", "vector")).alias("_b"))
-    return best.join(items.select("ItemId", "cid"), "ItemId").select(
-        "cid", F.col("_b.model").alias("model"),
-        F.col("_b.vector").cast("array<double>").alias("vector"))
+    return best.select("ItemId", "_b.*")
+
+
+def item_vectors(embeddings: DataFrame, items: DataFrame) -> DataFrame:
+    """The valid vector (see :func:`latest_vectors`) of each of ``items``: ``cid, model, vector``."""
+    return latest_vectors(embeddings).join(items.select("ItemId", "cid"), "ItemId").select(
+        "cid", "model", F.col("vector").cast("array<double>").alias("vector"))
 
 
 def normalize_vectors(vectors: DataFrame, method: str | None = "none") -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwise.functions.ordering import with_global_position
@@ -30,6 +30,25 @@ def build_requests(test_rows: DataFrame) -> DataFrame:
         F.slice(items, pos.cast("int"), (F.size("_all") - pos + 1).cast("int")).alias("future_resp"))
 
 
+def weekly_requests(interactions: DataFrame) -> DataFrame:
+    """One request per browser and week (from Monday) in which it has a row.
+
+    ``prev_resp`` lists the items of all earlier weeks, ``future_resp`` those of
+    the week, both by (Date, cid) with repeats. The earlier lists of a browser
+    are prefixes of one sequence.
+    """
+    rows = interactions.select("uid", "cid", "Date", F.date_trunc("week", "Date").cast("date").alias("week"))
+    lists = rows.groupBy("uid").agg(F.array_sort(F.collect_list(F.struct("Date", "cid"))).alias("_all"))
+    earlier = Window.partitionBy("uid").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    weeks = rows.groupBy("uid", "week").agg(F.count(F.lit(1)).cast("int").alias("_n")).withColumn(
+        "_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).cast("int"))
+    items = F.transform("_all", lambda s: s["cid"])
+    return weeks.join(lists, "uid").select(
+        F.concat_ws("_", "uid", "week").alias("eid"), "uid", "week",
+        F.slice(items, F.lit(1), F.col("_before")).alias("prev_resp"),
+        F.slice(items, F.col("_before") + 1, F.col("_n")).alias("future_resp"))
+
+
 def warm_requests(requests: DataFrame) -> DataFrame:
     """Requests whose browser has at least one earlier test item."""
     return requests.where(F.size("prev_resp") > 0)

@@ -95,16 +95,19 @@ def _segments(warm):
     return F.explode(F.when(warm, F.array(F.lit("all"), F.lit("warm"))).otherwise(F.array(F.lit("all"))))
 
 
-def evaluation_report(metrics: DataFrame, recs: DataFrame, model: str, ks=DEFAULT_KS) -> DataFrame:
+def evaluation_report(metrics: DataFrame, recs: DataFrame, model: str, ks=DEFAULT_KS, by: str | None = None) -> DataFrame:
     """Precision, recall, MRR, MAP, hit rate and coverage per segment and k.
 
     precision = hits / (requests x k); recall = hits / total future length;
     mrr = mean rr; map = mean of rr / future length; hit_rate = share of
     requests with a hit; coverage = distinct items ranked within k over
     distinct items in the segment's full lists. Empty denominators give null.
+    ``by`` names a column of ``metrics`` whose values each get a report of
+    their own.
     """
+    own = [by] if by else []
     seg = metrics.select("*", _segments(F.col("warm")).alias("segment"))
-    quality = seg.groupBy("segment", "k").agg(
+    quality = seg.groupBy(*own, "segment", "k").agg(
         F.count(F.lit(1)).alias("requests"),
         F.sum("num_correct").alias("_hits"),
         F.sum("future_len").alias("_future"),
@@ -112,21 +115,41 @@ def evaluation_report(metrics: DataFrame, recs: DataFrame, model: str, ks=DEFAUL
         F.avg(F.try_divide(F.col("rr"), F.col("future_len"))).alias("map"),
         F.avg((F.col("num_correct") > 0).cast("double")).alias("hit_rate"))
     first_k = min(int(k) for k in ks)
-    warm = metrics.where(F.col("k") == first_k).select("eid", "warm")
-    best = (recs.join(warm, "eid").select("cid", "rank", _segments(F.col("warm")).alias("segment"))
-            .groupBy("segment", "cid").agg(F.min("rank").alias("_best")))
-    cover = (best.select("segment", "_best", F.explode(F.array(*[F.lit(int(k)) for k in ks])).alias("k"))
-             .groupBy("segment", "k").agg(
+    warm = metrics.where(F.col("k") == first_k).select("eid", "warm", *own)
+    best = (recs.join(warm, "eid").select(*own, "cid", "rank", _segments(F.col("warm")).alias("segment"))
+            .groupBy(*own, "segment", "cid").agg(F.min("rank").alias("_best")))
+    cover = (best.select(*own, "segment", "_best", F.explode(F.array(*[F.lit(int(k)) for k in ks])).alias("k"))
+             .groupBy(*own, "segment", "k").agg(
                  F.try_divide(F.count_if(F.col("_best") <= F.col("k")).cast("double"),
                               F.count(F.lit(1)).cast("double")).alias("coverage")))
-    return (quality.join(cover, ["segment", "k"], "left")
-            .select(F.lit(model).alias("model"), "segment", F.col("k").cast("int").alias("k"),
+    return (quality.join(cover, [*own, "segment", "k"], "left")
+            .select(*own, F.lit(model).alias("model"), "segment", F.col("k").cast("int").alias("k"),
                     F.col("requests").cast("bigint").alias("requests"),
                     F.try_divide(F.col("_hits").cast("double"), F.col("requests") * F.col("k")).alias("precision"),
                     F.try_divide(F.col("_hits").cast("double"), F.col("_future").cast("double")).alias("recall"),
                     "mrr", "map", "hit_rate", "coverage"))
 
 
+def with_empty_segments(report: DataFrame, ks=DEFAULT_KS, by: str | None = None, model: str | None = None) -> DataFrame:
+    """Add rows with 0 requests and null metrics for segments of a report that no request belongs to."""
+    keys = [by or "model", "segment", "k"]
+    groups = report.select(by).distinct() if by else report.sparkSession.createDataFrame([(model,)], "model string")
+    grid = groups.select("*", F.explode(F.array(F.lit("all"), F.lit("warm"))).alias("segment")).select(
+        "*", F.explode(F.array(*[F.lit(int(k)) for k in ks])).alias("k"))
+    return grid.join(report, keys, "left").withColumn("requests", F.coalesce("requests", F.lit(0).cast("bigint"))).select(*report.columns)
+
+
+def request_coverage(requests: DataFrame, recs: DataFrame, ks=DEFAULT_KS) -> DataFrame:
+    """How many requests of each segment have at least k distinct recommended items."""
+    found = recs.groupBy("eid").agg(F.count_distinct("cid").alias("_items"))
+    rows = requests.select("eid", (F.size("prev_resp") > 0).alias("_warm")).join(found, "eid", "left")
+    counts = rows.agg(*[F.struct(F.count_if(inside).alias("requests"), *[F.count_if(inside & (F.col("_items") >= k)).alias(f"full{k}") for k in ks]).alias(name)
+                        for name, inside in (("all", F.lit(True)), ("warm", F.col("_warm")))])
+    flat = F.explode(F.array(*[F.struct(F.lit(name).alias("segment"), F.lit(int(k)).alias("k"), F.col(f"{name}.requests").alias("requests"),
+                                        F.col(f"{name}.full{k}").alias("full")) for name in ("all", "warm") for k in ks])).alias("row")
+    return counts.select(flat).select("row.*").withColumn("share", F.try_divide(F.col("full").cast("double"), F.col("requests")))
+
+
 def target_position(requests: DataFrame, collected: DataFrame) -> DataFrame:
     """0-based position of each request's own item in its list, null if absent."""
     joined = requests.select("eid", "cid").join(collected, "eid")

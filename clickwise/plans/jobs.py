@@ -28,7 +28,7 @@ from clickwise.plans.cache import load_or_build
 from clickwise.plans.pipeline import PAIR_SCORES, Pipeline
 from clickwise.session import tables_root
 from clickwise.sources import readers
-from clickwise.sources.tables import load_table, save_table, write_requests_text
+from clickwise.sources.tables import append_rows, appended_rows, load_table, save_table, write_requests_text
 from clickwise.streaming import clicks as streaming
 
 log = logging.getLogger(__name__)
@@ -101,6 +101,17 @@ def encode_ids(spark: SparkSession, input_dir: str) -> DataFrame:
     return p.codes()
 
 
+def daily_id_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Add the codes of new browsers and items to the saved dictionaries; existing codes never change.
+
+    The dictionaries persist across runs in the stage folder. A run on the same
+    events adds nothing.
+    """
+    p = pipeline(spark, input_dir)
+    path = f"{p.folder}/dictionaries_current/{hashlib.sha256(p.input_dir.encode()).hexdigest()[:16]}"
+    return append_rows(encoding.new_ids(p.clean(), appended_rows(spark, path)), path)
+
+
 def bucket_rare(spark: SparkSession, input_dir: str) -> DataFrame:
     """Country values of the clean clicks with their top-30 bucket and row count."""
     return encoding.bucket_report(pipeline(spark, input_dir).clean(), "Country", 30)
@@ -228,6 +239,20 @@ def embed_items(spark: SparkSession, input_dir: str) -> DataFrame:
     return good
 
 
+def refresh_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Embed items whose saved vector is missing, invalid or stale; the status of each item before that.
+
+    Writes the refreshed deliveries, and the items that failed with their error.
+    """
+    p = pipeline(spark, input_dir)
+    saved = p.raw("item_embeddings")
+    status = p.table("vector_status", lambda: embedding.vector_status(saved, p.items()))
+    new = p.table("new_vectors", lambda: embedding.refresh_vectors(saved, status, p.item_text(), "hashing-64"), encoder="hashing-64")
+    p.table("refresh_failures", lambda: new.where(F.col("error").isNotNull()).select("ItemId", "error"), encoder="hashing-64")
+    p.table("refreshed_embeddings", lambda: saved.unionByName(new.where(F.col("error").isNull()).drop("error")), encoder="hashing-64")
+    return status
+
+
 def normalize_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
     """Item vectors divided by their Euclidean norm."""
     return features.normalize_vectors(pipeline(spark, input_dir).embeddings(), "l2")
@@ -350,6 +375,27 @@ def approx_item_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:
     return approx.approx_item_neighbours(pipeline(spark, input_dir).vectors("embedding"), 10)
 
 
+def item_popularity(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Clicks per item and day, and each day's ranking of the catalog."""
+    return pipeline(spark, input_dir).popularity()
+
+
+def popularity_evaluation_run(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Whole baseline run: the most clicked items before each request's day, and their report (written)."""
+    return pipeline(spark, input_dir).popularity_run()
+
+
+def weekly_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Embedding recommendations from all earlier weeks' clicks, judged week by week (written)."""
+    return pipeline(spark, input_dir).weekly_backtest()
+
+
+def request_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Share of requests with a full list of unseen items at each cut-off (one-hot lists)."""
+    p = pipeline(spark, input_dir)
+    return metrics.request_coverage(p.requests(), p.content_recommendations("onehot", seen="drop"))
+
+
 # -- factorization ------------------------------------------------------------------------
 def rating_matrix(spark: SparkSession, input_dir: str, **sizes: int) -> DataFrame:
     """Mean scaled engagement per browser and item over development rows."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickwise.operators import (catalog, encoding, events, factorization, features, history,
-                                 interactions, metrics, models, recommend, sampling, splits)
+                                 interactions, metrics, models, popularity, recommend, sampling, splits)
 from clickwise.plans.cache import input_version, load_or_build
 from clickwise.session import apply_runtime_conf, work_path
 from clickwise.sources import readers, schemas
@@ -189,6 +189,25 @@ class Pipeline:
         recs = self.content_recommendations(model, k)
         return self.report(model, self.requests(), recs, ks, k=k)
 
+    def popularity(self) -> DataFrame:
+        return self.table("item_popularity", lambda: popularity.item_popularity(self.clean(), self.codes(), self.catalog_cids()))
+
+    def popularity_run(self, k: int = DEFAULT_K, ks=metrics.DEFAULT_KS) -> DataFrame:
+        recs = self.table("recommendations_popularity", lambda: popularity.popularity_recommend(
+            self.requests(), self.popularity(), self.catalog_cids(), k), k=k, n_test=self.n_test)
+        return metrics.with_empty_segments(self.report("popularity", self.requests(), recs, ks, k=k), ks, model="popularity")
+
+    def weekly_backtest(self, k: int = DEFAULT_K, ks=metrics.DEFAULT_KS) -> DataFrame:
+        requests = self.table("weekly_requests", lambda: history.weekly_requests(self.interactions()))
+        recs = self.table("recommendations_weekly", lambda: recommend.content_recommend(
+            requests, self.vectors("embedding"), k, "mask", histories="prefix"), k=k)
+
+        def build():
+            per_request = metrics.request_metrics(requests, recs, ks).join(requests.select("eid", "week"), "eid").checkpoint()
+            report = metrics.evaluation_report(per_request, recs, "embedding", ks, by="week").drop("model")
+            return metrics.with_empty_segments(report, ks, by="week")
+        return self.table("report_weekly", build, k=k, ks=list(ks))
+
     # -- factorization ----------------------------------------------------------
     def dev_interactions(self) -> DataFrame:
         return self.dev().select("eid").join(self.interactions(), "eid")

@@ -114,6 +114,25 @@ def load_table(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(record["location"])
 
 
+def append_rows(df: DataFrame, path: str) -> DataFrame:
+    """Add rows to the table at ``path`` without touching its files, and return the whole table.
+
+    The rows land in a folder of their own; the new marker lists all folders.
+    """
+    spark, record = df.sparkSession, committed(df.sparkSession, path)
+    attempt = f"{path}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(attempt)
+    parts = [*(record["meta"]["parts"] if record else []), attempt]
+    commit(spark, path, attempt, {"parts": parts})
+    return appended_rows(spark, path)
+
+
+def appended_rows(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table that :func:`append_rows` keeps at ``path``, or None when there is none."""
+    record = committed(spark, path)
+    return spark.read.option("basePath", path).parquet(*record["meta"]["parts"]).drop("attempt") if record else None
+
+
 def write_requests_text(requests: DataFrame, path: str) -> None:
     """Write requests as CSV with a header; list cells become JSON arrays."""
     (requests.select(
