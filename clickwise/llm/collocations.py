@@ -31,7 +31,7 @@ _BLANKS = _ENDS.copy()
 _BLANKS[list(b" \t")] = True
 _FACTOR = 0xD6E8FEB86659FD93
 NEVER = 255
-BATCH_BYTES = 1 << 23
+BATCH_BYTES = 1 << 21
 COUNTS = "key binary, start int, n long, lang string, word string"
 
 
@@ -44,7 +44,7 @@ def _slots(keys: np.ndarray, size: int) -> np.ndarray:
 
 
 def _short_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
-    """Languages and texts in portions of some 8 MB; a longer text is cut where a piece ends."""
+    """Languages and texts in portions of some 2 MB; a longer text is cut where a piece ends."""
     for batch in pieces(batches, limit=BATCH_BYTES):
         lang, text = batch.column("lang"), batch.column("text")
         if len(batch) == 1 and len(data := byte_buffer(text)[0]) > BATCH_BYTES:
