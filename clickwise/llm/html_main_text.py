@@ -41,6 +41,8 @@ FOREIGN = re.compile(r"(?<![a-z])(comments?|disqus|discussion|repl(y|ies)|respon
 NAMED = re.compile(r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|cookies?|consent|footer|masthead|menu|modal|nav|navbar|navigation|"
                    r"newsletter|notices?|notification|popup|promo\w*|search|shar(e|ing)|signup|skip|social|sponsor\w*|subscribe|toolbar|"
                    r"topbar|contentinfo|complementary|dialog|alert)(?![a-z])")
+#: Names that tell how a page is laid out or whether comments are open, not what an element holds.
+STATES = re.compile(r"(?<!\S)(?:(?:no|has|with|without)-\S+|\S+-(?:open|closed|enabled|disabled))(?!\S)")
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|</?[!?a-zA-Z][^>]*>", re.S)
 NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
@@ -94,10 +96,11 @@ def branches(html: str) -> list[tuple[int, int, str]]:
         if tag in ("article", "main") or "articlebody" in names:
             excluded = excluded if excluded == 2 else 0
             container = max(container, 1 if tag == "main" else 2)
-        if names and FOREIGN.search(names) or tag == "aside":
+        told = "" if tag in ("html", "body") else STATES.sub("", names)
+        if told and FOREIGN.search(told) or tag == "aside":
             excluded = 2
         elif not excluded and (tag in FURNITURE and not (tag == "header" and container == 2)
-                               or names and tag not in ("html", "body", "article", "main") and NAMED.search(names)
+                               or told and tag not in ("article", "main") and NAMED.search(told)
                                or found[3] and HIDDEN.search(found[3])):
             excluded = 1
         if tag in RAW:

@@ -173,3 +173,9 @@ def test_shards_are_as_small_as_possible(spark, monkeypatch, pieces):
     with_texts = {r["doc_id"]: r["shard"] for r in assign_shards(docs, 6).collect()}
     assert with_texts == {r["doc_id"]: r["shard"] for r in got}
     assert shard_documents(docs.limit(0), 6).count() == 0 and assign_shards(docs.limit(2), 6).count() == 2
+
+
+@pytest.mark.parametrize("body,wrapper,article", [("single no-sidebar", "x", "post"), ("comments", "x", "post"), ("x", "has-sidebar", "post"), ("x", "x", "post comments-open")])
+def test_layout_names_do_not_hide_the_article(spark, body, wrapper, article):
+    page = f'<body class="{body}"><div class="{wrapper}"><article class="{article}"><p>Real text.</p></article></div><div class="sidebar"><p>More</p></div></body>'
+    assert main_text(spark.createDataFrame([(1, "http://a/", page)], "page_id long, url string, html string")).first()["text"] == "Real text."
