@@ -19,42 +19,50 @@ from clickwise.llm.toxicity import fit_toxicity, score_documents
 from clickwise.session import fresh_path
 
 
-def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with a row_key of their own each, as ids can be null or repeated; written, so that keys stay the same."""
-    path = fresh_path(spark, "row-keys")
-    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a key of their own each, as ids can be null or repeated, and the name of its column.
+
+    They are written, so that keys stay the same. No column of the documents has that name.
+    """
+    path, key = fresh_path(spark, "row-keys"), "row_key"
+    while key in {c.lower() for c in docs.columns}:
+        key += "_"
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path), key
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents that a model trained on the labelled ones finds harmless."""
+    """Keep documents that a model trained on the labelled ones finds harmless.
+
+    Null and empty texts are harmless. Repeated rows share their fate.
+    """
     model = fit_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return score_documents(docs, model, keep=True)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates: the one with the smallest id, a null id only if there is no other."""
-    rows = with_row_keys(spark, docs)
-    groups = near_duplicates(rows, id_column="row_key").select(F.col("doc_id").alias("row_key"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
-    kept = groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(first.alias("first")).select("first.row_key")
-    return rows.join(kept, "row_key", "left_semi").select(*docs.columns)
+    rows, key = with_row_keys(spark, docs)
+    groups = near_duplicates(rows, id_column=key).select(F.col("doc_id").alias(key), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key))
+    kept = groups.join(rows.select(key, "doc_id"), key).groupBy("component_id").agg(first.alias("first")).select(f"first.{key}")
+    return rows.join(kept, key, "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents without any passage of a benchmark item."""
-    rows = with_row_keys(spark, docs)
-    found = benchmark_passages(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), id_column="row_key")
-    return rows.join(found.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(*docs.columns)
+    rows, key = with_row_keys(spark, docs)
+    found = benchmark_passages(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), id_column=key)
+    return rows.join(found.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Read every document once and those of small sources up to twice."""
+    """Read every document once and those of small sources up to twice; null is a source of its own."""
     return mix_sources(docs).select(*docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add the number of one of 24 shards of near-equal size."""
+    """Add the number of one of 24 shards of near-equal size; null and empty texts are spread like others."""
     return assign_shards(docs)
 
 
@@ -68,7 +76,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the folder's documents."""
+    """Apply all stages to the folder's documents; an empty table gives an empty result."""
     docs, root = spark.read.parquet(f"{folder}/documents.parquet"), fresh_path(spark, "corpus")
     for name, stage in STAGES:
         stage(spark, docs, folder).write.parquet(f"{root}/{name}")
