@@ -92,12 +92,27 @@ def subsequences(coded: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
 
 
 def lengths(coded: np.ndarray) -> np.ndarray:
-    """Norm of each word's subsequence weights, by its number of characters."""
+    """Norm of each word's subsequence weights if none occurs twice; a quick lower limit for all words."""
     n = np.arange(coded.shape[1] + 1)
     total = sum(np.maximum(n - s, 0) * (s - 1) * DECAY ** (2 * (s - 2)) for s in range(2, SPAN))
     return np.sqrt(np.maximum(total, 1e-9))[(coded > 0).sum(axis=1)]
 
 
+def true_lengths(coded: np.ndarray) -> np.ndarray:
+    """Norm of each word's subsequence weights; "haha" and the like have one subsequence in several places."""
+    found = list(subsequences(coded))
+    if not found:
+        return lengths(coded)
+    which = np.column_stack([w for w, _ in found])
+    order = np.argsort(which, axis=1, kind="stable")
+    which = np.take_along_axis(which, order, axis=1)
+    weight = np.where(which > 0, np.array([w for _, w in found])[order], 0)
+    new = np.ones(which.shape, bool)
+    new[:, 1:] = which[:, 1:] != which[:, :-1]
+    sums = np.add.reduceat(weight.ravel(), np.flatnonzero(new))
+    return np.sqrt(np.maximum(np.bincount(np.nonzero(new)[0], sums ** 2, len(coded)), 1e-9))
+
+
 def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Kernel features of some words, one row a subsequence, and each subsequence's row (0 if no word has it)."""
     coded = codes(words)
@@ -109,13 +124,14 @@ def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     for which, weight in subsequences(coded):
         out[place[which], at] += weight
     out[0] = 0
-    return out / lengths(coded).astype(np.float32), place
+    return out / true_lengths(coded).astype(np.float32), place
 
 
 def weigh(words: list[str], table: np.ndarray, place: np.ndarray | None = None) -> np.ndarray:
     """Dot product of each word's features with a table of subsequence weights.
 
     ``place`` gives the table's row for each subsequence; without it the table has all.
+    A table of one column is a sieve, for which quick lengths suffice: they let more words pass.
     """
     out = np.zeros(len(words) if table.ndim == 1 else (len(words), table.shape[1]), table.dtype)
     order = sorted(range(len(words)), key=lambda i: len(words[i]))
@@ -126,8 +142,7 @@ def weigh(words: list[str], table: np.ndarray, place: np.ndarray | None = None)
             total = np.zeros(out[part].shape, table.dtype)
             for which, weight in subsequences(coded):
                 total += table[which if place is None else place[which]] * weight
-            norm = lengths(coded)
-            out[part] = total / (norm if table.ndim == 1 else norm[:, None])
+            out[part] = total / (lengths(coded) if table.ndim == 1 else true_lengths(coded)[:, None])
     return out
 
 
