@@ -6,14 +6,17 @@ fingerprints. Five blocks of each fingerprint are looked up in tables of the
 items whose block differs in at most three bits. By the pigeonhole principle
 that finds every item within 19 bits, which covers weighted similarities of
 0.8 with a margin of three standard deviations. An exact weighted similarity
-of the shingle sets then decides. A shingle weighs one divided by the number
-of items that contain it, so phrases shared by many items count less.
+of the shingle sets then decides. An item's shingle weighs one divided by the
+number of different item texts that contain it, so phrases shared by many
+items count less. A passage's other shingles weigh what the item's own do on
+average, so an edit counts the same however often the item is listed.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,21 +37,33 @@ def fingerprints(sums: np.ndarray) -> np.ndarray:
     return ((sums > 0).astype(np.uint64) << BIT).sum(axis=1, dtype=np.uint64)
 
 
-def votes(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Running sums of each shingle's weighted votes for the 64 bits."""
-    signs = ((hashes[:, None] >> BIT) & np.uint64(1)).astype(np.float64) * 2 - 1
-    return np.concatenate([np.zeros((1, 64)), np.cumsum(signs * weights[:, None], axis=0)])
+def votes(hashes: np.ndarray) -> np.ndarray:
+    """Running sums of the shingles' votes for the 64 bits."""
+    signs = ((hashes[:, None] >> BIT) & np.uint64(1)).astype(np.int32) * 2 - 1
+    return np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(signs, axis=0, dtype=np.int32)])
+
+
+def item_shingles(width: int):
+    """Map item texts to their different shingles."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            hashes, _, row = shingles(words(batch.column("text")), width, whole=True)
+            own = [np.unique(hashes[a:b]) for a, b in pairwise(np.searchsorted(row, np.arange(len(batch) + 1)))]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(own).view(np.int64))], ["shingle"])
+    return run
 
 
 class ItemIndex:
     """Shingles and fingerprints of some benchmark items."""
 
-    def __init__(self, ids: list[int], texts: list[str | None], width: int):
+    def __init__(self, ids: list[int], texts: list[str | None], width: int, common: dict[int, int]):
+        """``common``: number of different item texts with a shingle, where several have it."""
         found = words(pa.array(texts, pa.string()))
         hashes, _, row = shingles(found, width, whole=True)
         self.ids, self.width = ids, width
         self.sets = {i: np.unique(hashes[row == i]) for i in np.unique(row)}
-        self.known, self.items_with = np.unique(np.concatenate([*self.sets.values(), np.zeros(0, np.uint64)]), return_counts=True)
+        self.known = np.unique(np.concatenate([*self.sets.values(), np.zeros(0, np.uint64)]))
+        self.weights = 1.0 / np.array([common.get(h, 1) for h in self.known.view(np.int64).tolist()])
         sizes, self.by_size = np.diff(found.first), defaultdict(list)
         lengths = defaultdict(set)
         for i, own in self.sets.items():
@@ -56,7 +71,7 @@ class ItemIndex:
             for s in np.searchsorted(self.known, own):
                 lengths[int(s)].add(int(sizes[i]))
         self.lengths = [sorted(lengths[s]) for s in range(len(self.known))]
-        self.prints = {n: np.concatenate([fingerprints(votes(h := hashes[row == i], self.weights(h))[-1:]) for i in items])
+        self.prints = {n: np.concatenate([fingerprints(votes(hashes[row == i])[-1:]) for i in items])
                        for n, items in self.by_size.items()}
         # For each size and block: the items near a block's value, filled in when the value is first asked for.
         self.tables = {n: [{} for _ in BLOCK_BITS] for n in self.prints}
@@ -68,10 +83,6 @@ class ItemIndex:
         at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
         return np.where(self.known[at] == hashes, at, -1)
 
-    def weights(self, hashes: np.ndarray) -> np.ndarray:
-        at = self.places(hashes)
-        return np.where(at >= 0, 1.0 / self.items_with[at], 1.0) if len(self.known) else np.ones(len(hashes))
-
     def near(self, size: int, value: int) -> np.ndarray:
         """Items of one size within RADIUS bits of a fingerprint."""
         prints, found, shift = self.prints[size], np.zeros(len(self.prints[size]), bool), 0
@@ -87,8 +98,10 @@ class ItemIndex:
     def similarity(self, item: int, window: np.ndarray) -> float:
         """Weight of the shared shingles divided by the weight of all."""
         own, window = self.sets[item], np.unique(window)
-        shared = self.weights(np.intersect1d(own, window, assume_unique=True)).sum()
-        return float(shared / (self.weights(own).sum() + self.weights(window).sum() - shared))
+        weights = self.weights[np.searchsorted(self.known, own)]
+        both = np.isin(own, window, assume_unique=True)
+        foreign = (len(window) - both.sum()) * weights.mean()
+        return float(weights[both].sum() / (weights.sum() + foreign))
 
     def passages(self, hashes: np.ndarray, threshold: float) -> Iterator[tuple[int, int, int, float]]:
         """(item, first shingle, number of shingles, similarity) of each passage in one document."""
@@ -100,7 +113,7 @@ class ItemIndex:
                 by_length[n].append(hit)
         if not by_length:
             return
-        total = votes(hashes, self.weights(hashes))
+        total = votes(hashes)
         for length, own_hits in by_length.items():
             m = min(max(length - self.width + 1, 1), len(hashes))
             starts = np.unique(np.clip(np.array(own_hits)[:, None] - np.arange(m), 0, len(hashes) - m))
@@ -157,10 +170,13 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     ship_package(spark)
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     items = benchmark.select(F.col(item_column).cast("long").alias("id"), F.col(item_text_column).alias("text"))
+    # Counted over the whole benchmark, so that its size and repeated items change no verdict.
+    counts = items.select("text").distinct().mapInArrow(item_shingles(width), "shingle long").groupBy("shingle").count()
+    common = dict(counts.filter("count > 1").toArrow().to_pandas().itertuples(index=False, name=None))
     parts, found = -(-items.count() // (ITEMS_AT_ONCE // 2)) or 1, None
     for part in range(parts):
         own = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).collect()
-        index = ItemIndex([r["id"] for r in own], [r["text"] for r in own], width)
+        index = ItemIndex([r["id"] for r in own], [r["text"] for r in own], width, common)
         rows = docs.mapInArrow(scan(index, threshold),
                                "doc_id long, item_id long, first_word long, begin long, end long, similarity double")
         found = rows if found is None else found.unionByName(rows)
