@@ -102,14 +102,17 @@ def mix_sources(docs: DataFrame, source_column: str = "source", id_column: str =
         F.col("source").alias("_source"), "weight", "reads", "whole", F.coalesce("end", F.lit(0.0)).alias("end"))
     plan.write.parquet(f"{root}/plan")
     plan = spark.read.parquet(f"{root}/plan")
-    key = F.col(id_column)
-    joined = docs.join(plan, F.col(source_column).cast("string").eqNullSafe(F.col("_source")))
+    # The documents' own columns stay in one struct until the end, where no name can clash with the plan's.
+    held = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("_doc"), F.col(source_column).cast("string").alias("_own_source"),
+                       F.col(id_column).alias("_id"), count.alias("_tokens"))
+    key = F.col("_id")
+    joined = held.join(plan, F.col("_own_source").eqNullSafe(F.col("_source")))
     copies = F.col("whole") + F.when(place(seed, F.col("whole"), key) < F.col("end"), 1).otherwise(0)
     out = joined.withColumn("_copies", copies).filter("_copies > 0").withColumn(
         "mix_turn", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1)))
-    return out.select(*[docs[c] for c in docs.columns], "mix_turn",
+    return out.select("_doc.*", "mix_turn",
                       F.least(F.lit(1.0), (F.col("mix_turn") + place(seed, F.col("mix_turn"), key)) / F.col("reads")).alias("mix_position"),
-                      F.col("weight").alias("mix_weight"), count.alias("mix_tokens"))
+                      F.col("weight").alias("mix_weight"), F.col("_tokens").alias("mix_tokens"))
 
 
 def last_pass_ends(sizes: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:

@@ -13,7 +13,7 @@ from clickwise.llm.decontamination import benchmark_passages
 from clickwise.llm.html_main_text import main_text
 from clickwise.llm.mixing import mix_sources
 from clickwise.llm.sharding import assign_shards, shard_documents
-from clickwise.llm.toxicity import fit_toxicity, score_documents
+from clickwise.llm.toxicity import features, fit_toxicity, score_documents, weigh
 from clickwise.llm.url_filter import filter_urls
 
 SCHEMA = "doc_id long, text string, source string, key string, score int"
@@ -46,6 +46,32 @@ def test_benchmark_passages_are_found_where_they_stand(spark):
     assert benchmark_passages(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_edited_passages_are_found_however_often_the_item_is_listed(spark, monkeypatch):
+    draw = random.Random(3)
+    items = [invented(draw, 50) for _ in range(12)]
+    edited = items[0].split()
+    edited[25] = "changed"
+    docs = documents(spark, [f"{invented(draw, 80)} {' '.join(edited)} {invented(draw, 80)}", invented(draw, 200)])
+    almost = f"{items[0]} more"
+    results = []
+    for own in (items, [items[0], items[0], *items], [almost, *items]):
+        for at_once in (10_000, 6):
+            monkeypatch.setattr("clickwise.llm.decontamination.ITEMS_AT_ONCE", at_once)
+            benchmark = spark.createDataFrame([(i if t != items[0] else 0, t) for i, t in enumerate(own, 100)], "item_id long, text string")
+            got = benchmark_passages(docs, benchmark).filter("item_id = 0").select("doc_id", "first_word", F.round("similarity", 3)).distinct().collect()
+            results.append([tuple(r) for r in got])
+    assert len(results[0]) == 1 and all(r == results[0] for r in results[:4])
+    assert all(len(r) == 1 for r in results)
+
+
+def test_kernel_of_repeated_letters_stays_within_one():
+    # "haha" and long runs of a letter hold the same subsequence many times.
+    words = ["a" * 24, "ha" * 12, "banana", "idiot", "ab", "lalala"]
+    table, place = features(words)
+    similarity = weigh(words, table, place)
+    assert similarity.max() < 1.0001 and all(abs(similarity[i, i] - 1) < 1e-3 for i in (0, 1, 2, 3, 5))
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     truth = spark.read.parquet(f"{folder}/labels.parquet").filter("toxic is not null")
@@ -141,6 +167,15 @@ def test_mixture_meets_weights_and_keeps_every_document(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mixture_keeps_columns_named_like_its_own_steps(spark):
+    names = ["weight", "reads", "whole", "end", "id", "tokens", "_source"]
+    docs = documents(spark, ["a b c", "d e", None, ""], lambda i: f"s{i % 2}").select("*", *[F.concat(F.lit(f"{n} "), "doc_id").alias(n) for n in names])
+    got = mix_sources(docs).filter("mix_turn = 0")
+    assert got.columns[:len(docs.columns)] == docs.columns
+    order = lambda df: sorted(map(tuple, df.select(*docs.columns).collect()), key=str)
+    assert order(got) == order(docs)
+
+
 def smallest_capacity(sizes, shards):
     low, high = max(sizes), sum(sizes)
     while low < high:

@@ -29,6 +29,9 @@ def test_documents_with_null_and_repeated_ids_are_judged_one_by_one(spark, scrat
     rows = [(None, text("a")), (None, text("b")), (5, text("c")), (5, text("c")), (5, text("d")), (None, text("e")), (4, text("e")), (9, text("e")),
             (None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
+    named = docs.selectExpr("*", "'own' as row_key", "1 as component_id")
+    again = corpus_pipeline.drop_near_duplicates(spark, named, scratch)
+    assert again.columns == named.columns and {r["row_key"] for r in again.collect()} == {"own"}
     order = lambda found: sorted(found, key=str)
     kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, scratch).collect()]
     assert order(kept) == order([rows[i] for i in (0, 1, 2, 4, 6, 8)])
