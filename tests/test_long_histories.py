@@ -26,3 +26,17 @@ def test_mean_profiles_from_running_sums(spark, requests):
     for r in rows:
         seen = [vectors[c] for c in set(r.prev_resp) if c in vectors]
         assert np.allclose(got[r.eid], np.mean(seen, axis=0) if seen else np.zeros(5))
+
+
+def test_event_history_of_a_busy_browser_in_shares(spark):
+    # Made-up events: one browser with 50 rows, some without an item, and one with a single row.
+    start = datetime.datetime(2024, 3, 1)
+    rows = [("busy", None if i % 7 == 0 else f"item{i % 9}", start + datetime.timedelta(minutes=i // 2)) for i in range(50)]
+    rows = sorted(set(rows), key=lambda r: (r[2], r[1] or "")) + [("new", "item1", start)]
+    events = spark.createDataFrame(rows, "UserId string, ContentItemId string, EventTimestamp timestamp")
+    got = sorted((r.UserId, len(r["items"]), r.RecId, r["items"]) for r in history.event_history(events, share=8).collect())
+    want = []
+    for at, (user, item, time) in enumerate(rows):
+        earlier = [r[1] for r in rows[:at] if r[0] == user and r[1]]
+        want.append((user, len(earlier), "_".join(x for x in (user, item, str(time)) if x), earlier))
+    assert got == sorted(want)
