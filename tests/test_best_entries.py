@@ -18,3 +18,13 @@ def test_best_entries_equal_a_full_sort(k):
         got = columns[rows == r]
         assert np.array_equal(got if k else np.sort(got), want if k else np.arange(3000))
         assert np.array_equal(picked[rows == r], rounded[r][got])
+
+
+def test_all_pairs_are_returned_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "ALL_PAIRS_SIDE", 5)
+    vectors = np.random.default_rng(4).normal(size=(23, 3))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "cid bigint, vector array<double>")
+    pairs = scoring.top_k_scores(table.withColumnRenamed("cid", "qkey"), table, None, metric="dot")
+    got = {(r.qkey, r.cid): r.score for r in pairs.collect()}
+    assert len(got) == 23 * 23
+    assert all(abs(s - vectors[a] @ vectors[b]) < 1e-8 for (a, b), s in got.items())
