@@ -1,6 +1,9 @@
 """The best entries of score matrices."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from clickwise.operators import scoring
@@ -28,3 +31,18 @@ def test_all_pairs_are_returned_in_small_tasks(spark, monkeypatch):
     got = {(r.qkey, r.cid): r.score for r in pairs.collect()}
     assert len(got) == 23 * 23
     assert all(abs(s - vectors[a] @ vectors[b]) < 1e-8 for (a, b), s in got.items())
+
+
+def test_item_vectors_are_copied_once():
+    vectors = np.random.default_rng(3).random((4000, 200))
+    lists = [None if i == 7 else v for i, v in enumerate(vectors)]
+    column = pa.chunked_array([pa.array(lists[:1500]), pa.array(lists[1500:])])
+    order = np.random.default_rng(4).permutation(len(vectors))
+    tracemalloc.start()
+    got = scoring._normalize(scoring._matrix(column, 200, order))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    vectors[7] = 0
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert np.allclose(got, (vectors / np.where(lengths > 0, lengths, 1))[order])
+    assert peak < 1.6 * vectors.nbytes
